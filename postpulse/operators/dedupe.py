@@ -21,23 +21,27 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
+def _then_every_column(df: DataFrame, first: Sequence[str], key: Sequence[str]) -> list[Column]:
+    """`first` ascending, then every other column ascending: a total order, so
+    the surviving copy never depends on the order rows arrive in. Nulls sort
+    last everywhere."""
+    rest = [c for c in df.columns if c not in first and c not in key]
+    return [F.col(c).asc_nulls_last() for c in list(first) + rest]
+
+
 def feed_once_per_id(feed: DataFrame) -> DataFrame:
     """One feed row per post id: earliest `received_at`, then smallest text.
 
-    A null text sorts after every string.
+    A null text sorts after every string; remaining ties are broken by the
+    other columns.
     """
-    return first_per_key(
-        feed, ["id"], [F.col("received_at").asc_nulls_last(), F.col("text").asc_nulls_last()]
-    )
+    return first_per_key(feed, ["id"], _then_every_column(feed, ["received_at", "text"], ["id"]))
 
 
 def wishes_once_per_id(wishes: DataFrame) -> DataFrame:
-    """One stored wish per id: earliest `created_at`, then smallest text."""
-    return first_per_key(
-        wishes,
-        ["id"],
-        [F.col("created_at").asc_nulls_last(), F.col("tweet_text").asc_nulls_last()],
-    )
+    """One stored wish per id: earliest `created_at`, then smallest text,
+    remaining ties broken by the other columns."""
+    return first_per_key(wishes, ["id"], _then_every_column(wishes, ["created_at", "tweet_text"], ["id"]))
 
 
 def profiles_once_per_id(profiles: DataFrame) -> DataFrame:

@@ -59,15 +59,35 @@ def wishes_with_author(wishes: DataFrame, profiles: DataFrame) -> DataFrame:
     return with_author(wishes_once_per_id(wishes), profiles)
 
 
-def wishes_in_interval(wishes, profiles, start=None, end=None, now=None) -> DataFrame:
-    """Wishes created in [start, end), once per id, newest first, with their authors.
+def first_copies_in_interval(wishes: DataFrame, lo, hi) -> DataFrame:
+    """Stored wishes, once per id, whose first copy was created in [lo, hi).
 
-    The interval filter runs before the per-id dedup so it is pushed into the
-    scan; stored copies of one id share their creation time.
+    The first copy is the earliest, so an id qualifies when its earliest
+    copy at or after `lo` is before `hi` and no copy precedes `lo`. Both
+    scans carry a bare `created_at` bound, which reaches Parquet; the second
+    reads only ids and times.
     """
+    recent = wishes_once_per_id(wishes.where(F.col("created_at") >= F.lit(lo))).where(
+        F.col("created_at") < F.lit(hi)
+    )
+    earlier = wishes.where(F.col("created_at") < F.lit(lo)).select("id")
+    return recent.join(earlier, "id", "left_anti")
+
+
+def first_copies_where(wishes: DataFrame, predicate: Column) -> DataFrame:
+    """Stored wishes, once per id, whose first copy satisfies `predicate`.
+
+    Candidate ids come from a filtered scan; all copies of just those ids
+    are deduplicated before the predicate is applied again.
+    """
+    ids = wishes.where(predicate).select("id").distinct()
+    return wishes_once_per_id(wishes.join(ids, "id", "left_semi")).where(predicate)
+
+
+def wishes_in_interval(wishes, profiles, start=None, end=None, now=None) -> DataFrame:
+    """Wishes created in [start, end), once per id, newest first, with their authors."""
     lo, hi = resolve_interval(start, end, now)
-    picked = wishes_once_per_id(wishes.where(in_interval("created_at", lo, hi)))
-    return with_author(picked, profiles).orderBy(*newest_first())
+    return with_author(first_copies_in_interval(wishes, lo, hi), profiles).orderBy(*newest_first())
 
 
 def latest_wishes(wishes, profiles, count) -> DataFrame:
@@ -120,7 +140,7 @@ def wish_hashtags(hashtag_links, hashtags, wish_id) -> DataFrame:
 def user_wishes(wishes, profiles, user_id) -> DataFrame:
     """Every wish one user wrote, no time limit."""
     i = check_id(user_id)
-    return with_author(wishes_once_per_id(wishes.where(F.col("author") == F.lit(i))), profiles)
+    return with_author(first_copies_where(wishes, F.col("author") == F.lit(i)), profiles)
 
 
 def user_mentioned_in(wishes, profiles, mention_links, user_id) -> DataFrame:

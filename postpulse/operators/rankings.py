@@ -13,16 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
-from postpulse.functions.time import in_interval, resolve_interval
-from postpulse.operators.dedupe import profiles_once_per_id, wishes_once_per_id
-from postpulse.operators.lookups import check_count
+from postpulse.functions.time import resolve_interval
+from postpulse.operators.dedupe import profiles_once_per_id
+from postpulse.operators.lookups import check_count, first_copies_in_interval
 
 
 def _qualifying_ids(wishes: DataFrame, start, end, now) -> DataFrame:
+    """Ids of stored wishes whose first copy was created in the interval."""
     lo, hi = resolve_interval(start, end, now)
-    return wishes_once_per_id(
-        wishes.where(in_interval("created_at", lo, hi)).select("id", "created_at", "tweet_text")
-    ).select(F.col("id").alias("tweet_id"))
+    return first_copies_in_interval(wishes, lo, hi).select(F.col("id").alias("tweet_id"))
 
 
 def hashtag_counts(wishes, hashtag_links, hashtags, start=None, end=None, now=None) -> DataFrame:

@@ -216,3 +216,210 @@ def parse_raw_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, rejects = rawsrc.parse_raw_statuses(Tables(spark, tables_dir).raw_statuses)
     return rejects
+
+
+# DuckDB statements of what the jobs above return with their default
+# parameters, over the tables registered as views under their own names.
+
+_WISH_ROWS = """
+wish_rows AS (
+  SELECT * FROM post_feed
+  WHERE lang = 'en' AND (contains(text, 'wish') OR contains(text, 'hope') OR contains(text, 'pray'))
+),
+wish_once AS (
+  SELECT * FROM wish_rows
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at ASC NULLS LAST, text ASC NULLS LAST,
+    created_at ASC NULLS LAST, lang ASC NULLS LAST, "user" ASC NULLS LAST, retweeted_id ASC NULLS LAST,
+    mentions ASC NULLS LAST, hashtags ASC NULLS LAST) = 1
+)"""
+
+FILTER_LANGUAGE_SQL = "SELECT * FROM post_feed WHERE lang = 'en'"
+
+FILTER_KEYWORDS_SQL = """
+SELECT * FROM post_feed WHERE contains(text, 'wish') OR contains(text, 'hope') OR contains(text, 'pray')
+"""
+
+FILTER_INTERVAL_SQL = """
+WITH b AS (SELECT max(created_at) + INTERVAL 1 SECOND AS hi FROM post_feed)
+SELECT f.* FROM post_feed f, b WHERE f.created_at >= b.hi - INTERVAL 7 DAY AND f.created_at < b.hi
+"""
+
+RETWEET_ORIGIN_SQL = """
+SELECT id, retweeted_id IS NOT NULL AS is_retweet, coalesce(retweeted_id, id) AS retweet_tweet_id FROM post_feed
+"""
+
+UTC_SECONDS_SQL = """
+SELECT id, received_at, date_trunc('second', received_at) AS received_second,
+       strftime(date_trunc('second', received_at), '%Y-%m-%d %H:%M:%S') AS received_text
+FROM post_feed
+"""
+
+KEYWORD_SHARE_BY_LANGUAGE_SQL = """
+SELECT lang, count(*) AS posts,
+       count(*) FILTER (WHERE contains(text, 'wish') OR contains(text, 'hope') OR contains(text, 'pray')) AS matches,
+       count(*) FILTER (WHERE contains(text, 'wish') OR contains(text, 'hope') OR contains(text, 'pray'))
+         / count(*) AS match_share
+FROM post_feed GROUP BY lang
+"""
+
+PROJECT_AUTHORS_SQL = f"""
+WITH {_WISH_ROWS}
+SELECT "user".id AS id, "user".name AS username, "user".profile_image_url AS profile_picture_url FROM wish_rows
+"""
+
+PROJECT_MENTIONED_USERS_SQL = f"""
+WITH {_WISH_ROWS}
+SELECT m.id AS id, m.name AS username, '' AS profile_picture_url
+FROM (SELECT unnest(mentions) AS m FROM wish_rows)
+"""
+
+USER_CANDIDATES_SQL = f"""
+WITH {_WISH_ROWS}
+SELECT "user".id AS id, "user".name AS username, "user".profile_image_url AS profile_picture_url,
+       'author' AS source FROM wish_rows
+UNION ALL
+SELECT m.id, m.name, '', 'mention' FROM (SELECT unnest(mentions) AS m FROM wish_rows)
+"""
+
+_DISTINCT_USERS = f"""
+{_WISH_ROWS},
+cand AS (
+  SELECT "user".id AS id, "user".name AS username, "user".profile_image_url AS profile_picture_url,
+         0 AS src, created_at, id AS post, received_at FROM wish_rows
+  UNION ALL
+  SELECT m.id, m.name, '', 1, created_at, post, received_at
+  FROM (SELECT unnest(mentions) AS m, created_at, id AS post, received_at FROM wish_rows)
+),
+distinct_users AS (
+  SELECT id, username, profile_picture_url FROM cand WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY src, created_at, post, received_at) = 1
+)"""
+
+DISTINCT_USERS_SQL = f"WITH {_DISTINCT_USERS} SELECT * FROM distinct_users"
+
+NEW_USERS_SQL = f"""
+WITH {_DISTINCT_USERS}
+SELECT * FROM distinct_users WHERE id NOT IN (SELECT id FROM profiles WHERE id IS NOT NULL)
+"""
+
+_DISTINCT_HASHTAGS = f"""
+{_WISH_ROWS},
+tags AS (
+  SELECT DISTINCT lower(h) AS hashtag FROM (SELECT unnest(hashtags) AS h FROM wish_rows) WHERE h IS NOT NULL
+)"""
+
+DISTINCT_HASHTAGS_SQL = f"WITH {_DISTINCT_HASHTAGS} SELECT hashtag FROM tags"
+
+NEW_HASHTAGS_SQL = f"""
+WITH {_DISTINCT_HASHTAGS}
+SELECT hashtag FROM tags WHERE hashtag NOT IN (SELECT hashtag FROM hashtags)
+"""
+
+DEDUPE_REDELIVERIES_SQL = """
+SELECT * FROM post_feed WHERE id NOT IN (SELECT id FROM wishes WHERE id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at ASC NULLS LAST, text ASC NULLS LAST,
+  created_at ASC NULLS LAST, lang ASC NULLS LAST, "user" ASC NULLS LAST, retweeted_id ASC NULLS LAST,
+  mentions ASC NULLS LAST, hashtags ASC NULLS LAST) = 1
+"""
+
+EXPLODE_MENTIONS_SQL = f"""
+WITH {_WISH_ROWS}
+SELECT id AS tweet_id, m.id AS user_id FROM (SELECT id, unnest(mentions) AS m FROM wish_once)
+"""
+
+EXPLODE_HASHTAGS_SQL = f"""
+WITH {_WISH_ROWS}
+SELECT tweet_id, hashtag FROM (SELECT id AS tweet_id, unnest(hashtags) AS hashtag FROM wish_once)
+WHERE hashtag IS NOT NULL
+"""
+
+NORMALIZE_HASHTAG_SQL = "SELECT tweet_id, hashtag, lower(hashtag) AS normalized FROM hashtag_links"
+
+WISH_LOG_LINES_SQL = f"""
+WITH {_WISH_ROWS}
+SELECT id, 'ID: ' || CAST(id AS VARCHAR) || chr(10) || 'USER: ' || coalesce("user".name, 'null')
+       || chr(10) || 'TWEET: ' || text || chr(10) || 'RETWEETED: '
+       || CASE WHEN retweeted_id IS NOT NULL THEN 'true' ELSE 'false' END AS line
+FROM wish_rows
+"""
+
+APPROX_DISTINCT_AUTHORS_SQL = """
+SELECT date_trunc('hour', created_at) AS hour, count(DISTINCT "user".id) AS authors FROM post_feed GROUP BY 1
+"""
+
+LATE_POST_REPORT_SQL = """
+WITH seen AS (
+  SELECT id, created_at, received_at,
+         max(created_at) OVER (ORDER BY epoch_us(received_at)
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM post_feed
+)
+SELECT id, created_at, received_at,
+       to_timestamp(((epoch(created_at)::BIGINT - 20) // 40) * 40 + 60) AS window_end,
+       (epoch_us(before) - epoch_us(created_at)) // 1000000 - 120 AS lateness_seconds
+FROM seen WHERE epoch_us(before) - epoch_us(created_at) > 120000000
+"""
+
+_SENTENCES = f"""
+{_WISH_ROWS},
+split AS (
+  SELECT id, list_filter(
+           list_transform(
+             string_split_regex(regexp_replace(text, '([.!?]+)\\s+', '\\1' || chr(10), 'g'), '\\r\\n|\\r|\\n'),
+             lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')),
+           lambda p: length(p) > 0) AS sents
+  FROM wish_once
+),
+sentences AS (
+  SELECT id, CAST(pos - 1 AS INTEGER) AS pos, sents[pos] AS sentence, CAST(length(sents[pos]) AS INTEGER) AS n_chars
+  FROM (SELECT id, sents, unnest(range(1, len(sents) + 1)) AS pos FROM split)
+)"""
+
+SPLIT_SENTENCES_SQL = f"WITH {_SENTENCES} SELECT id, pos, sentence, n_chars FROM sentences"
+
+_CLASSES = f"""
+{_SENTENCES},
+lexicon AS (
+  SELECT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) AS word, max(polarity) AS polarity,
+         bool_or(negator) AS negator
+  FROM polarity_words GROUP BY 1
+),
+words AS (
+  SELECT id, pos, w, i FROM (
+    SELECT id, pos, ws, unnest(range(1, len(ws) + 1)) AS i
+    FROM (SELECT id, pos, regexp_extract_all(lower(sentence), '[a-z'']+') AS ws FROM sentences)
+  ), LATERAL (SELECT ws[i] AS w)
+),
+flagged AS (
+  SELECT w.id, w.pos, w.i, coalesce(l.polarity, 0) AS p, coalesce(l.negator, false) AS neg
+  FROM words w LEFT JOIN lexicon l ON l.word = w.w
+),
+signed AS (
+  SELECT id, pos,
+         CASE WHEN bool_or(neg) OVER (PARTITION BY id, pos ORDER BY i ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+              THEN -p ELSE p END AS sp
+  FROM flagged
+),
+classes AS (
+  SELECT s.id, s.pos, s.n_chars,
+         CAST(least(greatest(2 + coalesce(t.total, 0), 0), 4) AS INTEGER) AS class
+  FROM sentences s LEFT JOIN (SELECT id, pos, sum(sp) AS total FROM signed GROUP BY 1, 2) t
+    ON t.id = s.id AND t.pos = s.pos
+)"""
+
+CLASSIFY_SENTENCES_SQL = f"WITH {_CLASSES} SELECT id, pos, class FROM classes"
+
+SCORE_SENTIMENT_SQL = f"""
+WITH {_CLASSES},
+scores AS (SELECT id, sum(class * n_chars) / sum(n_chars) AS sentiment FROM classes GROUP BY id)
+SELECT o.id, s.sentiment FROM wish_once o LEFT JOIN scores s ON s.id = o.id
+"""
+
+DISTINCT_WISHES_SQL = f"""
+WITH {_CLASSES},
+scores AS (SELECT id, sum(class * n_chars) / sum(n_chars) AS sentiment FROM classes GROUP BY id)
+SELECT o.id, o."user".id AS author, o.text AS tweet_text, date_trunc('second', o.created_at) AS created_at,
+       o.retweeted_id IS NOT NULL AS is_retweet, coalesce(o.retweeted_id, o.id) AS retweet_tweet_id,
+       s.sentiment
+FROM wish_once o LEFT JOIN scores s ON s.id = o.id
+"""

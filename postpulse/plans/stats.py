@@ -151,3 +151,47 @@ def compact_table(spark: SparkSession, source_path: str, out_dir: str, target_fi
     table = VersionedTable(spark, out_dir)
     table.publish(data, files=files, sort_within=order)
     return table.read()
+
+
+# DuckDB statements of what the jobs above return with their default
+# parameters, over the tables registered as views under their own names.
+# Rollup buckets are (end - length, end]: a label exactly on a bucket end
+# belongs to that bucket.
+
+ROLLUP_STATS_20M_SQL = """
+SELECT to_timestamp(ceil((epoch_us(datetime) - 60000000) / 1200000000.0) * 1200 + 60) AS datetime,
+       sum(tweets_total) AS tweets_total, sum(tweets_english) AS tweets_english,
+       sum(wishes_total) AS wishes_total, avg(sentiment_average) AS sentiment_average
+FROM stats_40s GROUP BY 1
+"""
+
+ROLLUP_STATS_1D_SQL = """
+SELECT to_timestamp(ceil((epoch_us(datetime) - 120000000) / 86400000000.0) * 86400 + 120) AS datetime,
+       sum(tweets_total) AS tweets_total, sum(tweets_english) AS tweets_english,
+       sum(wishes_total) AS wishes_total, avg(sentiment_average) AS sentiment_average
+FROM stats_20m GROUP BY 1
+"""
+
+EXPIRE_STATS_40S_SQL = """
+SELECT * FROM stats_40s WHERE datetime >= (SELECT max(datetime) FROM stats_40s) - INTERVAL 1 HOUR
+"""
+
+EXPIRE_STATS_20M_SQL = """
+SELECT * FROM stats_20m WHERE datetime >= (SELECT max(datetime) FROM stats_20m) - INTERVAL 3 DAY
+"""
+
+STATS_SERIES_SQL = """
+WITH b AS (SELECT max(datetime) + INTERVAL 1 SECOND AS hi FROM stats_40s)
+SELECT s.* FROM stats_40s s, b WHERE s.datetime >= b.hi - INTERVAL 7 DAY AND s.datetime < b.hi
+ORDER BY s.datetime
+"""
+
+CHART_SERIES_SQL = """
+SELECT datetime, series, value FROM (
+  SELECT datetime, 'tweets_total' AS series, CAST(tweets_total AS DOUBLE) AS value FROM stats_40s
+  UNION ALL SELECT datetime, 'tweets_english', CAST(tweets_english AS DOUBLE) FROM stats_40s
+  UNION ALL SELECT datetime, 'wishes_total', CAST(wishes_total AS DOUBLE) FROM stats_40s
+  UNION ALL SELECT datetime, 'sentiment_average',
+         CAST(round(CAST(sentiment_average AS DECIMAL(38, 18)), 1) AS DOUBLE) FROM stats_40s
+) WHERE value IS NOT NULL
+"""

@@ -204,3 +204,272 @@ def export_stats_documents(spark: SparkSession, tables_dir: str, density: str =
 def wish_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stored wish ids (used to pick parameters in examples)."""
     return Tables(spark, tables_dir).wishes.select(F.col("id"))
+
+
+# DuckDB statements of what the jobs above return with their default
+# parameters, over the tables registered as views under their own names.
+
+_STORED_ONCE = """
+stored AS (
+  SELECT * FROM wishes
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at ASC NULLS LAST, tweet_text ASC NULLS LAST,
+    author ASC NULLS LAST, is_retweet ASC NULLS LAST, retweet_tweet_id ASC NULLS LAST, sentiment ASC NULLS LAST) = 1
+),
+prof AS (
+  SELECT * FROM profiles
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY username ASC NULLS LAST, profile_picture_url ASC NULLS LAST) = 1
+),
+bounds AS (
+  SELECT max(created_at) + INTERVAL 1 SECOND AS hi, max(created_at) + INTERVAL 1 SECOND - INTERVAL 7 DAY AS lo FROM wishes
+)"""
+
+_WITH_AUTHOR_COLUMNS = """s.id, s.author, p.username, p.profile_picture_url, s.tweet_text, s.created_at,
+       s.is_retweet, s.retweet_tweet_id, s.sentiment"""
+
+WISHES_WITH_AUTHOR_SQL = f"""
+WITH {_STORED_ONCE}
+SELECT {_WITH_AUTHOR_COLUMNS}
+FROM stored s JOIN prof p ON s.author = p.id
+"""
+
+WISHES_IN_INTERVAL_SQL = f"""
+WITH {_STORED_ONCE},
+inside AS (
+  SELECT s.* FROM stored s, bounds b WHERE s.created_at >= b.lo AND s.created_at < b.hi
+)
+SELECT {_WITH_AUTHOR_COLUMNS}
+FROM inside s JOIN prof p ON s.author = p.id
+ORDER BY s.created_at DESC NULLS LAST, s.id DESC
+"""
+
+LATEST_WISHES_SQL = f"""
+WITH {_STORED_ONCE}
+SELECT {_WITH_AUTHOR_COLUMNS}
+FROM stored s JOIN prof p ON s.author = p.id
+ORDER BY s.created_at DESC NULLS LAST, s.id DESC
+LIMIT 20
+"""
+
+LIST_USERS_SQL = """
+SELECT id, username, profile_picture_url FROM profiles ORDER BY id, username NULLS LAST
+"""
+
+USER_WISHES_SQL = f"""
+WITH {_STORED_ONCE},
+busiest AS (
+  SELECT author FROM wishes WHERE author IS NOT NULL GROUP BY author ORDER BY count(*) DESC, author LIMIT 1
+)
+SELECT {_WITH_AUTHOR_COLUMNS}
+FROM stored s JOIN prof p ON s.author = p.id
+WHERE s.author = (SELECT author FROM busiest)
+"""
+
+USER_BY_ID_SQL = f"""
+WITH {_STORED_ONCE},
+busiest AS (
+  SELECT author FROM wishes WHERE author IS NOT NULL GROUP BY author ORDER BY count(*) DESC, author LIMIT 1
+)
+SELECT id, username, profile_picture_url FROM prof WHERE id = (SELECT author FROM busiest)
+"""
+
+USER_MENTIONED_IN_SQL = f"""
+WITH {_STORED_ONCE},
+target AS (
+  SELECT user_id FROM mention_links GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1
+)
+SELECT {_WITH_AUTHOR_COLUMNS}
+FROM stored s JOIN prof p ON s.author = p.id
+WHERE s.id IN (SELECT tweet_id FROM mention_links WHERE user_id = (SELECT user_id FROM target))
+"""
+
+HASHTAG_WISHES_SQL = f"""
+WITH {_STORED_ONCE},
+target AS (
+  SELECT lower(hashtag) AS h FROM hashtag_links GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+)
+SELECT {_WITH_AUTHOR_COLUMNS}
+FROM stored s JOIN prof p ON s.author = p.id
+WHERE s.id IN (SELECT tweet_id FROM hashtag_links WHERE lower(hashtag) = (SELECT h FROM target))
+"""
+
+WISH_BY_ID_SQL = f"""
+WITH {_STORED_ONCE},
+target AS (
+  SELECT tweet_id FROM hashtag_links WHERE tweet_id IN (SELECT id FROM wishes)
+  GROUP BY tweet_id ORDER BY count(*) DESC, tweet_id LIMIT 1
+)
+SELECT {_WITH_AUTHOR_COLUMNS}
+FROM stored s JOIN prof p ON s.author = p.id
+WHERE s.id = (SELECT tweet_id FROM target)
+"""
+
+WISH_MENTIONS_SQL = f"""
+WITH {_STORED_ONCE},
+target AS (
+  SELECT tweet_id FROM mention_links WHERE tweet_id IN (SELECT id FROM wishes)
+  GROUP BY tweet_id ORDER BY count(*) DESC, tweet_id LIMIT 1
+)
+SELECT id, username, profile_picture_url FROM prof
+WHERE id IN (SELECT user_id FROM mention_links WHERE tweet_id = (SELECT tweet_id FROM target))
+"""
+
+WISH_HASHTAGS_SQL = """
+WITH target AS (
+  SELECT tweet_id FROM hashtag_links WHERE tweet_id IN (SELECT id FROM wishes)
+  GROUP BY tweet_id ORDER BY count(*) DESC, tweet_id LIMIT 1
+)
+SELECT DISTINCT h.hashtag FROM hashtags h
+WHERE lower(h.hashtag) IN (
+  SELECT lower(hashtag) FROM hashtag_links WHERE tweet_id = (SELECT tweet_id FROM target)
+)
+"""
+
+SEARCH_WISHES_SQL = f"""
+WITH {_STORED_ONCE},
+m AS (SELECT tweet_id, list_sort(list_distinct(list(user_id))) AS ids FROM mention_links GROUP BY tweet_id),
+t AS (SELECT tweet_id, list_sort(list_distinct(list(lower(hashtag)))) AS tags FROM hashtag_links GROUP BY tweet_id)
+SELECT {_WITH_AUTHOR_COLUMNS},
+       coalesce(m.ids, []::BIGINT[]) AS mentioned_user_ids,
+       coalesce(t.tags, []::VARCHAR[]) AS hashtags
+FROM stored s JOIN prof p ON s.author = p.id
+LEFT JOIN m ON m.tweet_id = s.id
+LEFT JOIN t ON t.tweet_id = s.id
+ORDER BY s.id
+"""
+
+_QUALIFYING = """
+qualifying AS (
+  SELECT s.id FROM stored s, bounds b WHERE s.created_at >= b.lo AND s.created_at < b.hi
+)"""
+
+HASHTAG_COUNTS_SQL = f"""
+WITH {_STORED_ONCE}, {_QUALIFYING},
+per_tag AS (
+  SELECT lower(l.hashtag) AS hashtag, count(*) AS count
+  FROM hashtag_links l WHERE l.tweet_id IN (SELECT id FROM qualifying) GROUP BY 1
+)
+SELECT h.hashtag, p.count FROM hashtags h JOIN per_tag p ON p.hashtag = h.hashtag
+ORDER BY p.count DESC, h.hashtag
+"""
+
+TOP_HASHTAGS_SQL = HASHTAG_COUNTS_SQL + "LIMIT 6\n"
+
+MENTION_COUNTS_SQL = f"""
+WITH {_STORED_ONCE}, {_QUALIFYING},
+per_user AS (
+  SELECT user_id, count(*) AS mention_count
+  FROM mention_links WHERE tweet_id IN (SELECT id FROM qualifying) GROUP BY 1
+)
+SELECT u.user_id, p.username, p.profile_picture_url, u.mention_count
+FROM per_user u JOIN prof p ON p.id = u.user_id
+ORDER BY u.mention_count DESC, u.user_id
+"""
+
+TOP_MENTIONS_SQL = MENTION_COUNTS_SQL + "LIMIT 6\n"
+
+SENTIMENT_LABEL_SQL = """
+SELECT id, sentiment,
+  CASE WHEN sentiment IS NULL OR isnan(sentiment) THEN 'neutral'
+       WHEN sentiment <= 1 THEN 'very negative'
+       WHEN sentiment < 2 THEN 'negative'
+       WHEN sentiment = 2 THEN 'neutral'
+       WHEN sentiment < 3 THEN 'positive'
+       ELSE 'very positive' END AS label
+FROM wishes
+"""
+
+UNESCAPE_QUOTES_SQL = """
+SELECT id, replace(tweet_text, '&quot;', '"') AS tweet_text FROM wishes
+"""
+
+OPINION_BY_HASHTAG_SQL = f"""
+WITH {_STORED_ONCE},
+carried AS (SELECT DISTINCT tweet_id AS id, lower(hashtag) AS hashtag FROM hashtag_links),
+j AS (SELECT c.hashtag, s.sentiment, (s.sentiment IS NOT NULL AND NOT isnan(s.sentiment)) AS ok
+      FROM carried c JOIN stored s ON s.id = c.id)
+SELECT hashtag, count(*) AS wishes, count(*) FILTER (WHERE ok) AS scored,
+       avg(sentiment) FILTER (WHERE ok) AS sentiment_average,
+       count(*) FILTER (WHERE ok AND sentiment > 2) AS positive,
+       count(*) FILTER (WHERE ok AND sentiment < 2) AS negative
+FROM j GROUP BY hashtag
+"""
+
+SENTIMENT_BY_HOUR_SQL = f"""
+WITH {_STORED_ONCE},
+j AS (SELECT date_trunc('hour', created_at) AS hour, sentiment,
+             (sentiment IS NOT NULL AND NOT isnan(sentiment)) AS ok
+      FROM stored WHERE created_at IS NOT NULL)
+SELECT hour, count(*) AS wishes, avg(sentiment) FILTER (WHERE ok) AS sentiment_average,
+       count(*) FILTER (WHERE ok AND sentiment <= 1) AS very_negative,
+       count(*) FILTER (WHERE ok AND sentiment > 1 AND sentiment < 2) AS negative,
+       count(*) FILTER (WHERE NOT ok OR sentiment = 2) AS neutral,
+       count(*) FILTER (WHERE ok AND sentiment > 2 AND sentiment < 3) AS positive,
+       count(*) FILTER (WHERE ok AND sentiment >= 3) AS very_positive
+FROM j GROUP BY hour
+"""
+
+DAILY_MEAN_SENTIMENT_SQL = f"""
+WITH {_STORED_ONCE},
+j AS (SELECT CAST(created_at AS DATE) AS day, sentiment,
+             (sentiment IS NOT NULL AND NOT isnan(sentiment)) AS ok
+      FROM stored WHERE created_at IS NOT NULL)
+SELECT day, count(*) AS wishes, count(*) FILTER (WHERE ok) AS scored,
+       coalesce(avg(sentiment) FILTER (WHERE ok), 2.0) AS sentiment_average
+FROM j GROUP BY day
+"""
+
+HASHTAG_DAILY_TREND_SQL = f"""
+WITH {_STORED_ONCE},
+c AS (
+  SELECT CAST(s.created_at AS DATE) AS day, lower(l.hashtag) AS hashtag, count(*) AS count
+  FROM hashtag_links l JOIN stored s ON s.id = l.tweet_id
+  WHERE s.created_at IS NOT NULL GROUP BY 1, 2
+)
+SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY count DESC, hashtag) AS rank FROM c
+) WHERE rank <= 10
+"""
+
+TOP_RETWEETED_ORIGINS_SQL = f"""
+WITH {_STORED_ONCE}
+SELECT retweet_tweet_id AS origin_id, count(*) AS retweets,
+       coalesce(retweet_tweet_id IN (SELECT id FROM wishes), false) AS origin_stored
+FROM stored WHERE is_retweet GROUP BY 1
+ORDER BY retweets DESC, origin_id LIMIT 20
+"""
+
+AUTHOR_ACTIVITY_SQL = f"""
+WITH {_STORED_ONCE}
+SELECT author, count(*) AS wishes, count(*) FILTER (WHERE is_retweet) AS retweets,
+       min(created_at) AS first_at, max(created_at) AS last_at,
+       avg(sentiment) FILTER (WHERE sentiment IS NOT NULL AND NOT isnan(sentiment)) AS sentiment_average
+FROM stored GROUP BY author
+"""
+
+INTEGRITY_AUDIT_SQL = """
+SELECT 'pk_profiles' AS rule, 'profiles' AS table_name,
+       (SELECT count(*) - count(DISTINCT id) FROM profiles WHERE id IS NOT NULL) AS n
+UNION ALL SELECT 'pk_wishes', 'wishes', (SELECT count(*) - count(DISTINCT id) FROM wishes WHERE id IS NOT NULL)
+UNION ALL SELECT 'pk_hashtags', 'hashtags',
+       (SELECT count(*) - count(DISTINCT hashtag) FROM hashtags WHERE hashtag IS NOT NULL)
+UNION ALL SELECT 'fk_wishes_author', 'wishes',
+       (SELECT count(*) FROM wishes w WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE p.id = w.author))
+UNION ALL SELECT 'fk_mention_tweet', 'mention_links',
+       (SELECT count(*) FROM mention_links m WHERE NOT EXISTS (SELECT 1 FROM wishes w WHERE w.id = m.tweet_id))
+UNION ALL SELECT 'fk_hashtag_tweet', 'hashtag_links',
+       (SELECT count(*) FROM hashtag_links l WHERE NOT EXISTS (SELECT 1 FROM wishes w WHERE w.id = l.tweet_id))
+UNION ALL SELECT 'fk_mention_user', 'mention_links',
+       (SELECT count(*) FROM mention_links m WHERE NOT EXISTS (SELECT 1 FROM profiles p WHERE p.id = m.user_id))
+UNION ALL SELECT 'fk_hashtag_tag', 'hashtag_links',
+       (SELECT count(*) FROM hashtag_links l
+        WHERE NOT EXISTS (SELECT 1 FROM hashtags h WHERE lower(h.hashtag) = lower(l.hashtag)))
+UNION ALL SELECT 'nn_required', 'all',
+       (SELECT count(*) FILTER (WHERE id IS NULL) + count(*) FILTER (WHERE username IS NULL) FROM profiles)
+     + (SELECT count(*) FILTER (WHERE id IS NULL) + count(*) FILTER (WHERE author IS NULL) FROM wishes)
+     + (SELECT count(*) FILTER (WHERE tweet_id IS NULL) + count(*) FILTER (WHERE user_id IS NULL) FROM mention_links)
+     + (SELECT count(*) FILTER (WHERE tweet_id IS NULL) + count(*) FILTER (WHERE hashtag IS NULL) FROM hashtag_links)
+UNION ALL SELECT 'len_username', 'profiles', (SELECT count(*) FROM profiles WHERE length(username) > 140)
+UNION ALL SELECT 'len_hashtag', 'hashtags', (SELECT count(*) FROM hashtags WHERE length(hashtag) > 140)
+UNION ALL SELECT 'len_link_hashtag', 'hashtag_links',
+       (SELECT count(*) FROM hashtag_links WHERE length(hashtag) > 140)
+"""
