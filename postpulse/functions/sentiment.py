@@ -96,45 +96,54 @@ class Lexicon:
             frozenset(r.word for r in rows if r.negator),
         )
 
-    def sentence_class(self, sentence: str | Column) -> Column:
-        """Integer class 0-4: 2 plus the sum of (possibly negated) polarities."""
-        ws = words(sentence)
-        if self.polarity:
-            pol_map = F.create_map(
-                *[x for k, v in sorted(self.polarity.items()) for x in (F.lit(k), F.lit(v))]
-            )
-        else:
-            pol_map = None
+    def _maps(self):
+        pol_map = (
+            F.create_map(*[x for k, v in sorted(self.polarity.items()) for x in (F.lit(k), F.lit(v))])
+            if self.polarity
+            else None
+        )
+        negs = sorted(self.negators)
+        neg_arr = F.array(*[F.lit(w) for w in negs]) if negs else None
+        return pol_map, neg_arr
 
+    def class_of_words(self, ws: Column) -> Column:
+        """Class of a sentence given its word array (evaluated once per sentence)."""
+        pol_map, neg_arr = self._maps()
         if pol_map is None:
-            total = F.lit(0)
+            return F.lit(NEUTRAL_CLASS)
+        pols = F.transform(ws, lambda w: F.coalesce(F.try_element_at(pol_map, w), F.lit(0)))
+        if neg_arr is None:
+            total = F.aggregate(pols, F.lit(0), lambda a, b: a + b)
         else:
-            negs = sorted(self.negators)
-            neg_arr = F.array(*[F.lit(w) for w in negs]) if negs else None
+            flags = F.transform(ws, lambda w: F.array_contains(neg_arr, w))
 
-            def contribution(w: Column, i: Column) -> Column:
-                p = F.coalesce(F.try_element_at(pol_map, w), F.lit(0))
-                if neg_arr is None:
-                    return p
+            def signed(p: Column, i: Column) -> Column:
                 before = F.slice(
-                    ws,
+                    flags,
                     F.greatest(i - (NEGATION_REACH - 1), F.lit(1)),
                     F.least(i, F.lit(NEGATION_REACH)),
                 )
-                negated = F.exists(before, lambda x: F.array_contains(neg_arr, x))
-                return F.when(negated, -p).otherwise(p)
+                return F.when(F.array_contains(before, True), -p).otherwise(p)
 
-            total = F.aggregate(F.transform(ws, contribution), F.lit(0), lambda a, b: a + b)
+            total = F.aggregate(F.transform(pols, signed), F.lit(0), lambda a, b: a + b)
         return F.least(F.greatest(total + NEUTRAL_CLASS, F.lit(0)), F.lit(MAX_CLASS))
 
+    def sentence_class(self, sentence: str | Column) -> Column:
+        """Integer class 0-4: 2 plus the sum of (possibly negated) polarities."""
+        return self._with_words(F.array(_col(sentence)), lambda x: self.class_of_words(x["w"]))[0]
+
+    @staticmethod
+    def _with_words(sents: Column, f):
+        # Words are extracted once per sentence and passed on as a lambda
+        # variable, so later steps never re-run the regular expression.
+        prepared = F.transform(sents, lambda s: F.struct(F.length(s).cast("long").alias("n"), words(s).alias("w")))
+        return F.transform(prepared, f)
+
     def score(self, text: str | Column) -> Column:
         """Length-weighted mean sentence class; null when there is no sentence."""
-        parts = F.transform(
+        parts = self._with_words(
             sentences(text),
-            lambda s: F.struct(
-                F.length(s).cast("long").alias("n"),
-                self.sentence_class(s).cast("long").alias("c"),
-            ),
+            lambda x: F.struct(x["n"].alias("n"), self.class_of_words(x["w"]).cast("long").alias("c")),
         )
         num = F.aggregate(parts, F.lit(0).cast("long"), lambda a, x: a + x["n"] * x["c"])
         den = F.aggregate(parts, F.lit(0).cast("long"), lambda a, x: a + x["n"])

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from postpulse.functions import sentiment as sn
 from postpulse.functions import text as tx
 from postpulse.operators import analytics, approx, lateness, normalize, stats
+from postpulse.operators.partitioning import spread_if_narrow
 from postpulse.plans import params
 from postpulse.sources import raw as rawsrc
 from postpulse.tables import Tables
 
 
-def scored(df: DataFrame, polarity_words: DataFrame, text: str = "text") -> DataFrame:
-    """Adds `sentiment` from the lexicon (inline when it fits, joined otherwise)."""
-    return sn.score_column_or_join(df, polarity_words, text)
+def scored(df: DataFrame, polarity_words: DataFrame, text: str = "text", source: DataFrame | None = None) -> DataFrame:
+    """Adds `sentiment` from the lexicon (inline when it fits, joined otherwise).
+
+    `source` is the scan `df` derives from; when it is narrower than the
+    cores, rows are spread before the CPU-heavy scoring.
+    """
+    return sn.score_column_or_join(spread_if_narrow(df, source), polarity_words, text)
 
 
 def filter_language(spark: SparkSession, tables_dir: str, lang: str = tx.WISH_LANG) -> DataFrame:
@@ -107,12 +112,12 @@ def normalize_hashtag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_wishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return normalize.project_wishes(scored(normalize.wish_rows(t.post_feed), t.polarity_words))
+    return normalize.project_wishes(scored(normalize.wish_rows(t.post_feed), t.polarity_words, source=t.post_feed))
 
 
 def distinct_wishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return normalize.project_wishes(scored(normalize.wishes_once(t.post_feed), t.polarity_words))
+    return normalize.project_wishes(scored(normalize.wishes_once(t.post_feed), t.polarity_words, source=t.post_feed))
 
 
 def wish_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +141,7 @@ def classify_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return scored(normalize.wishes_once(t.post_feed), t.polarity_words).select("id", "sentiment")
+    return scored(normalize.wishes_once(t.post_feed), t.polarity_words, source=t.post_feed).select("id", "sentiment")
 
 
 def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +170,7 @@ def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_batch_counts(spark: SparkSession, tables_dir: str, zero_is_neutral: bool = False) -> DataFrame:
     t = Tables(spark, tables_dir)
-    feed = t.post_feed
+    feed = spread_if_narrow(t.post_feed)
     lex = sn.Lexicon.from_table(t.polarity_words)
     wish = tx.is_wish()
     if lex is not None:
@@ -187,7 +192,7 @@ def topic_tracking(spark: SparkSession, tables_dir: str, topics=None) -> DataFra
         hit = tx.contains_any("text", terms)
         any_topic = hit if any_topic is None else any_topic | hit
     # Only posts matching some topic are scored.
-    return analytics.topic_tracking(scored(posts.where(any_topic), t.polarity_words), topics)
+    return analytics.topic_tracking(scored(posts.where(any_topic), t.polarity_words, source=t.post_feed), topics)
 
 
 def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +205,7 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return approx.sentiment_quantiles(scored(normalize.wishes_once(t.post_feed), t.polarity_words))
+    return approx.sentiment_quantiles(scored(normalize.wishes_once(t.post_feed), t.polarity_words, source=t.post_feed))
 
 
 def late_post_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import sentiment as sn
 from postpulse.functions.time import hour_start
 from postpulse.operators import learned, normalize
+from postpulse.operators.partitioning import spread_if_narrow
 from postpulse.operators.dedupe import wishes_once_per_id
 from postpulse.session import new_run_dir
 from postpulse.tables import Tables
@@ -44,7 +45,7 @@ def apply_sentiment_model(spark: SparkSession, tables_dir: str, model_dir: str |
     model = LinearRegressionModel.load(model_dir)
     t = Tables(spark, tables_dir)
     wishes = normalize.wishes_once(t.post_feed).select("id", "text")
-    sents = sn.sentence_rows(wishes)
+    sents = sn.sentence_rows(spread_if_narrow(wishes, t.post_feed))
     classes = learned.predicted_class(model, sents).withColumnRenamed("predicted", "class")
     scores = sn.weighted_score(classes)
     return wishes.select("id").join(scores, "id", "left").select("id", "sentiment")

@@ -18,6 +18,7 @@ from postpulse import schemas
 from postpulse.functions import text as tx
 from postpulse.functions.sentiment import Lexicon
 from postpulse.operators import stats
+from postpulse.operators.partitioning import spread_if_narrow
 from postpulse.plans import params
 from postpulse.plans.feed import scored
 from postpulse.session import new_run_dir
@@ -118,9 +119,9 @@ def feed_stats_40s(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _scored_feed(t: Tables) -> DataFrame:
     """Every feed row, with a score on wish rows only."""
     lex = Lexicon.from_table(t.polarity_words)
+    feed = spread_if_narrow(t.post_feed)
     if lex is not None:
-        return t.post_feed.withColumn("sentiment", F.when(tx.is_wish(), lex.score("text")))
-    feed = t.post_feed
+        return feed.withColumn("sentiment", F.when(tx.is_wish(), lex.score("text")))
     others = feed.where(~tx.is_wish()).withColumn("sentiment", F.lit(None).cast("double"))
     return others.unionByName(scored(feed.where(tx.is_wish()), t.polarity_words))
 

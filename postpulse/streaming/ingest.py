@@ -24,6 +24,7 @@ from postpulse.functions import text as tx
 from postpulse.functions.sentiment import Lexicon
 from postpulse.functions.time import stats_window_end
 from postpulse.operators import normalize, stats
+from postpulse.operators.partitioning import spread_if_narrow
 from postpulse.sources.store import BatchStore
 from postpulse.streaming.windows import WindowedPartials
 
@@ -100,7 +101,7 @@ class WishIngest:
         )
 
     def process(self, posts: DataFrame, batch_id: int) -> None:
-        posts = posts.persist(StorageLevel.MEMORY_AND_DISK)
+        posts = spread_if_narrow(posts).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._entities(posts, batch_id)
             if self.stats is not None:
