@@ -97,7 +97,7 @@ def cluster_terms(clustered: DataFrame, docs: DataFrame, text: str = "tweet_text
         .agg(F.count(F.lit(1)).alias("n"))
     )
     w = Window.partitionBy("cluster").orderBy(F.col("n").desc(), F.col("term").asc())
-    return terms.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return terms.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top).select("cluster", "rank", "term", "n")
 
 
 # Subject categories and the word stems that signal them, matched at the start

@@ -67,3 +67,9 @@ def extractive_summaries(spark: SparkSession, tables_dir: str, top: int = 3) ->
     posts = normalize.wishes_once(Tables(spark, tables_dir).post_feed)
     with_hour = posts.select("id", "text", hour_start("created_at").alias("hour"))
     return learned.summarize_by_hour(sn.sentence_rows(with_hour, "id", "text", keep=("hour",)), top)
+
+
+def cluster_terms(spark: SparkSession, tables_dir: str, k: int = 8, top: int = 5) -> DataFrame:
+    """(cluster, rank, term, n): the words that name each text cluster."""
+    wishes = wishes_once_per_id(Tables(spark, tables_dir).wishes)
+    return learned.cluster_terms(learned.cluster_texts(wishes, k), wishes, top=top)
