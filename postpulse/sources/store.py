@@ -47,14 +47,21 @@ class BatchStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
-    def appended(self, name: str, before_batch: int | None = None, schema=None) -> DataFrame:
-        """Rows appended by this store's batches (optionally only earlier ones)."""
+    def appended(self, name: str, before_batch: int | None = None, schema=None, dates=None) -> DataFrame:
+        """Rows appended by this store's batches (optionally only earlier ones,
+        and for tables written by event date, only dates in `dates` = (lo, hi))."""
         schema = schema or schemas.TABLES[name]
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
         if before_batch is not None:
             df = df.where(F.col(BATCH) < F.lit(before_batch))
+        if dates is not None:
+            lo, hi = dates
+            if lo is not None:
+                df = df.where(F.col(EVENT_DATE) >= F.lit(lo))
+            if hi is not None:
+                df = df.where(F.col(EVENT_DATE) <= F.lit(hi))
         return df.select(*[f.name for f in schema.fields])
 
     def read(self, name: str, before_batch: int | None = None) -> DataFrame:
@@ -65,12 +72,18 @@ class BatchStore:
         base = self.spark.read.schema(schemas.TABLES[name]).parquet(table_path(self.base_dir, name))
         return base.unionByName(added)
 
-    def write_batch(self, name: str, df: DataFrame, batch_id: int, by_event_date: bool = False) -> None:
-        """Writes one batch's rows; rewriting the same batch replaces them."""
+    def write_batch(
+        self, name: str, df: DataFrame, batch_id: int, by_event_date: bool = False, date_of: str = "created_at"
+    ) -> None:
+        """Writes one batch's rows; rewriting the same batch replaces them.
+
+        With `by_event_date`, rows are also partitioned by the UTC date of
+        `date_of`, so readers filtering on time skip whole days.
+        """
         out = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         parts = [BATCH]
         if by_event_date:
-            out = out.withColumn(EVENT_DATE, utc_date("created_at"))
+            out = out.withColumn(EVENT_DATE, utc_date(date_of))
             parts = [EVENT_DATE, BATCH]
         (
             out.write.mode("overwrite")

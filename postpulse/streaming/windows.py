@@ -25,7 +25,8 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("emitted_upto", T.TimestampType()),
     ]
 )
-FAR_FUTURE = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
+# Naive, like the times collected from the session (whose zone it shares).
+FAR_FUTURE = dt.datetime(9999, 1, 1)
 
 
 class WindowedPartials:
@@ -59,13 +60,21 @@ class WindowedPartials:
         row = prog.agg(F.max("max_event"), F.max("emitted_upto")).first()
         return row[0], row[1]
 
-    def partials(self, upto_batch: int | None = None) -> DataFrame:
+    def partials(self, upto_batch: int | None = None, lo=None, hi=None) -> DataFrame:
+        """Partials of batches up to `upto_batch`; with bounds, only the event
+        dates that can hold window ends in (lo, hi] are read."""
         before = None if upto_batch is None else upto_batch + 1
-        return self.store.appended(f"{self.name}_partials", before, self.partial_schema)
+        dates = None
+        if lo is not None or hi is not None:
+            dates = (
+                None if lo is None else (lo - dt.timedelta(days=1)).date(),
+                None if hi is None or hi >= FAR_FUTURE else (hi + dt.timedelta(days=1)).date(),
+            )
+        return self.store.appended(f"{self.name}_partials", before, self.partial_schema, dates)
 
     def add_batch(self, partial: DataFrame, batch_max_event: dt.datetime | None, batch_id: int) -> None:
         """Stores one batch's partials and emits the windows it closes."""
-        self.store.write_batch(f"{self.name}_partials", partial, batch_id)
+        self.store.write_batch(f"{self.name}_partials", partial, batch_id, by_event_date=True, date_of=self.end_col)
         seen, emitted = self._progress(batch_id)
         if batch_max_event is not None:
             seen = batch_max_event if seen is None else max(seen, batch_max_event)
@@ -97,7 +106,7 @@ class WindowedPartials:
             window = end <= F.lit(hi)
             if lo is not None:
                 window = window & (end > F.lit(lo))
-            rows = self.finish(self.partials(batch_id).where(window))
+            rows = self.finish(self.partials(batch_id, lo, hi).where(window))
         else:
             rows = self.finish(self.partials(batch_id).where(F.lit(False)))
         self.store.write_batch(self.name, rows, batch_id)
