@@ -187,13 +187,11 @@ def _finish_rollup(partials: DataFrame) -> DataFrame:
     ).select(*schemas.STATS_COLUMNS)
 
 
-def stream_rollup_20m(spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keeps the 20-minute tier current from the 40-second rows as they land;
-    each bucket is appended once, after the watermark passes its end."""
+def _stream_rollup(spark, tables_dir, store_dir, source: str, target: str, bucket, max_files_per_trigger):
     root = _root(spark, store_dir, "rollup")
     store = BatchStore(spark, os.path.join(root, "tables"))
-    windows = WindowedPartials(spark, store, "stats_20m", ROLLUP_PARTIALS, _finish_rollup, ROLLUP_DELAY, end_col="datetime")
-    length, start = stats.ROLLUP_20M
+    windows = WindowedPartials(spark, store, target, ROLLUP_PARTIALS, _finish_rollup, ROLLUP_DELAY, end_col="datetime")
+    length, start = bucket
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         shifted = F.col("datetime") - F.expr("INTERVAL 1 MICROSECOND")
@@ -207,12 +205,23 @@ def stream_rollup_20m(spark: SparkSession, tables_dir: str, store_dir: str | Non
         latest = rows.agg(F.max("datetime")).first()[0]
         windows.add_batch(partial, latest, batch_id)
 
-    rows = read_stream(spark, tables_dir, "stats_40s", max_files_per_trigger)
+    rows = read_stream(spark, tables_dir, source, max_files_per_trigger)
     run_stream(rows, handle, os.path.join(root, "checkpoint"))
     windows.flush()
     return windows.emitted(schemas.STATS)
 
 
+def stream_rollup_20m(spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keeps the 20-minute tier current from the 40-second rows as they land;
+    each bucket is appended once, after the watermark passes its end."""
+    return _stream_rollup(spark, tables_dir, store_dir, "stats_40s", "stats_20m", stats.ROLLUP_20M, max_files_per_trigger)
+
+
+def stream_rollup_1d(spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keeps the daily tier current from the 20-minute rows as they land."""
+    return _stream_rollup(spark, tables_dir, store_dir, "stats_20m", "stats_1d", stats.ROLLUP_1D, max_files_per_trigger)
+
+
 def stream_log_lines(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
     """Writes one log line per wish to a text sink as the stream runs."""
     posts = read_stream(spark, tables_dir, "post_feed")

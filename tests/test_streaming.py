@@ -61,7 +61,8 @@ def _landing(spark, scratch):
 
 
 def _bag(df):
-    return sorted(tuple(r) for r in df.collect())
+    """Sorted rows, floats rounded (sums in another order differ in the last bits)."""
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
 
 
 def test_ingest_stream_matches_batch_and_survives_restart(spark, scratch):
@@ -160,3 +161,22 @@ def test_stream_rollup_equals_batch_rollup(spark, scratch):
     tables = write_tables(spark, os.path.join(scratch, "tables"), stats_40s=rows)
     got = jobs.stream_rollup_20m(spark, tables, os.path.join(scratch, "r"))
     assert _bag(got) == _bag(stats.rollup_20m(rows))
+
+
+def test_stream_daily_rollup_equals_batch_rollup(spark, scratch):
+    day = 86400
+    rows = stats_df(spark, [(at(s), 3, 2, 1, 2.0 + (s % 7) / 10) for s in range(-3 * day, 3 * day, 1200)])
+    tables = write_tables(spark, os.path.join(scratch, "tables"), stats_20m=rows)
+    got = jobs.stream_rollup_1d(spark, tables, os.path.join(scratch, "r"))
+    assert _bag(got) == _bag(stats.rollup_1d(rows))
+
+
+def test_log_lines_stream_to_text(spark, scratch):
+    tables, feed = _landing(spark, scratch)
+    out = os.path.join(scratch, "log")
+    jobs.stream_log_lines(spark, tables, out, os.path.join(scratch, "ck"))
+    text = "\n".join(r.value for r in spark.read.text(out).collect())
+    expected = normalize.log_lines(normalize.wish_rows(feed)).collect()
+    for r in expected:
+        assert r.line in text
+    assert "ID: %d\nUSER: Ann\nTWEET: I wish it was good\nRETWEETED: false" % (B + 1) in text
