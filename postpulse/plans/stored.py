@@ -19,6 +19,14 @@ from postpulse.session import new_run_dir
 from postpulse.tables import Tables
 
 
+# Ids that no stored row carries: a lookup on an empty table returns no rows.
+NO_ID = -1
+
+
+def _or_none(value, fallback):
+    return fallback if value is None else value
+
+
 def _interval(t: Tables, start, end, now):
     if start is None and end is None and now is None:
         return params.report_interval(t.wishes)
@@ -44,21 +52,21 @@ def latest_wishes(spark: SparkSession, tables_dir: str, count: int = 20) -> Data
 def wish_by_id(spark: SparkSession, tables_dir: str, wish_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     if wish_id is None:
-        wish_id = params.busiest_wish(t.wishes, t.hashtag_links)
+        wish_id = _or_none(params.busiest_wish(t.wishes, t.hashtag_links), NO_ID)
     return lookups.wish_by_id(t.wishes, t.profiles, wish_id)
 
 
 def wish_mentions(spark: SparkSession, tables_dir: str, wish_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     if wish_id is None:
-        wish_id = params.busiest_wish(t.wishes, t.mention_links)
+        wish_id = _or_none(params.busiest_wish(t.wishes, t.mention_links), NO_ID)
     return lookups.wish_mentions(t.mention_links, t.profiles, wish_id)
 
 
 def wish_hashtags(spark: SparkSession, tables_dir: str, wish_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     if wish_id is None:
-        wish_id = params.busiest_wish(t.wishes, t.hashtag_links)
+        wish_id = _or_none(params.busiest_wish(t.wishes, t.hashtag_links), NO_ID)
     return lookups.wish_hashtags(t.hashtag_links, t.hashtags, wish_id)
 
 
@@ -69,28 +77,28 @@ def list_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_by_id(spark: SparkSession, tables_dir: str, user_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     if user_id is None:
-        user_id = params.most_frequent(t.wishes, "author")
+        user_id = _or_none(params.most_frequent(t.wishes, "author"), NO_ID)
     return lookups.user_by_id(t.profiles, user_id)
 
 
 def user_wishes(spark: SparkSession, tables_dir: str, user_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     if user_id is None:
-        user_id = params.most_frequent(t.wishes, "author")
+        user_id = _or_none(params.most_frequent(t.wishes, "author"), NO_ID)
     return lookups.user_wishes(t.wishes, t.profiles, user_id)
 
 
 def user_mentioned_in(spark: SparkSession, tables_dir: str, user_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     if user_id is None:
-        user_id = params.most_frequent(t.mention_links, "user_id")
+        user_id = _or_none(params.most_frequent(t.mention_links, "user_id"), NO_ID)
     return lookups.user_mentioned_in(t.wishes, t.profiles, t.mention_links, user_id)
 
 
 def hashtag_wishes(spark: SparkSession, tables_dir: str, tag: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     if tag is None:
-        tag = params.most_used_tag(t.hashtag_links).upper()
+        tag = _or_none(params.most_used_tag(t.hashtag_links), "").upper()
     return lookups.hashtag_wishes(t.wishes, t.profiles, t.hashtag_links, tag)
 
 
@@ -201,11 +209,6 @@ def export_stats_documents(spark: SparkSession, tables_dir: str, density: str =
     return _export(spark, export.stats_documents(t.read(tier)), f"stats_{density}", out_dir)
 
 
-def wish_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stored wish ids (used to pick parameters in examples)."""
-    return Tables(spark, tables_dir).wishes.select(F.col("id"))
-
-
 # DuckDB statements of what the jobs above return with their default
 # parameters, over the tables registered as views under their own names.
 

@@ -130,6 +130,14 @@ class WishIngest:
         finally:
             fresh.unpersist()
 
+    def process_stats(self, posts: DataFrame, batch_id: int) -> None:
+        """Statistics only (no entity tables) for one micro-batch."""
+        posts = spread_if_narrow(posts).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.add_stats(posts, batch_id)
+        finally:
+            posts.unpersist()
+
     def add_stats(self, posts: DataFrame, batch_id: int) -> None:
         wish = tx.is_wish("lang", "text", self.lang, self.terms)
         scored = posts.withColumn("sentiment", F.when(wish, self.lexicon.score("text")))

@@ -67,7 +67,7 @@ def stats_40s_stream(
     store = BatchStore(spark, os.path.join(root, "tables"))
     job = WishIngest(spark, store, _lexicon(spark, tables_dir))
     posts = read_stream(spark, tables_dir, "post_feed", max_files_per_trigger)
-    run_stream(posts, job.add_stats, os.path.join(root, "checkpoint"))
+    run_stream(posts, job.process_stats, os.path.join(root, "checkpoint"))
     job.flush()
     return job.final_stats()
 
