@@ -213,7 +213,7 @@ def late_post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_raw_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed statuses of the raw lines (rejects are in `parse_raw_lines`)."""
+    """Typed statuses of the raw lines (rejects are in `raw_line_rejects`)."""
     posts, _ = rawsrc.parse_raw_statuses(Tables(spark, tables_dir).raw_statuses)
     return posts
 

@@ -141,8 +141,8 @@ def test_batch_mean_fallbacks(spark):
     assert stats.batch_counts(zeros, zero_is_neutral=True).first().sentiment_average == 2.0
 
 
-# The 40-second and 20-minute statistics seeded by the original API tests,
-# relative to T0 = 2024-01-15 12:00:00 UTC.
+# Four made-up 40-second rows and four 20-minute rows, at offsets in seconds
+# from T0 = 2024-01-15 12:00:00 UTC.
 S40 = [(-160, 164, 19, 0, 2.0), (-120, 184, 22, 1, 1.58), (-80, 156, 24, 2, 3.45), (-40, 175, 27, 0, 2.0)]
 S20 = [(-4800, 32045, 8262, 152, 1.86), (-3600, 34105, 8451, 121, 1.58), (-2400, 18812, 9571, 114, 2.45), (-1200, 28411, 8225, 163, 2.25)]
 
