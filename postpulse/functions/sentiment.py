@@ -205,14 +205,29 @@ def weighted_score(classes: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def score_column_or_join(df: DataFrame, polarity_words: DataFrame, text: str, key: str = "id"):
-    """Adds `sentiment` to `df`, inline when the lexicon fits, by joins otherwise."""
-    lex = Lexicon.from_table(polarity_words)
+def score_column_or_join(
+    df: DataFrame, polarity_words: DataFrame, text: str, key: str = "id", max_inline: int = MAX_INLINE_LEXICON
+):
+    """Adds `sentiment` to `df`, inline when the lexicon fits, by joins otherwise.
+
+    The join path keys sentences by the row key and a 64-bit hash of the
+    text, so repeated deliveries of one id with different texts keep their
+    own scores.
+    """
+    lex = Lexicon.from_table(polarity_words, max_inline)
     if lex is not None:
         return df.withColumn("sentiment", lex.score(text))
     scorer = LexiconJoinScorer(polarity_words)
-    sents = sentence_rows(df, key, text)
-    classes = scorer.sentence_classes(sents.select(key, "pos", "sentence")).join(
-        sents.select(key, "pos", "n_chars"), [key, "pos"]
+    keyed = df.withColumn("_th", F.xxhash64(text))
+    # Each distinct text is scored once; repeated rows share its score.
+    sents = sentence_rows(keyed.select(key, "_th", text).distinct(), key, text, keep=("_th",))
+    classes = scorer.sentence_classes(sents.select(key, "_th", "pos", "sentence")).join(
+        sents.select(key, "_th", "pos", "n_chars"), [key, "_th", "pos"]
+    )
+    scores = classes.groupBy(key, "_th").agg(
+        F.try_divide(
+            F.sum(F.col("class").cast("long") * F.col("n_chars")).cast("double"),
+            F.sum("n_chars").cast("double"),
+        ).alias("sentiment")
     )
-    return df.join(weighted_score(classes, key), key, "left")
+    return keyed.join(scores, [key, "_th"], "left").drop("_th")

@@ -287,3 +287,17 @@ def test_audit_catches_planted_faults(spark):
         "len_hashtag": 1,
         "len_link_hashtag": 0,
     }
+
+
+def test_join_scorer_equals_inline_scorer(spark):
+    from postpulse.functions.sentiment import score_column_or_join
+    from tests.conftest import data_dir
+
+    feed = spark.read.parquet(data_dir("sf0.01") + "/post_feed.parquet")
+    words = spark.read.parquet(data_dir("sf0.01") + "/polarity_words.parquet")
+    posts = normalize.wish_rows(feed).select("id", "text")
+    inline = score_column_or_join(posts, words, "text")
+    joined = score_column_or_join(posts, words, "text", max_inline=0)
+    a = sorted((r.id, r.text, None if r.sentiment is None else round(r.sentiment, 9)) for r in inline.collect())
+    b = sorted((r.id, r.text, None if r.sentiment is None else round(r.sentiment, 9)) for r in joined.collect())
+    assert a == b
