@@ -100,14 +100,21 @@ class WishIngest:
             else None
         )
 
+    def _scored(self, posts: DataFrame) -> DataFrame:
+        """The batch with a score on wish rows, computed once and kept, so new
+        wishes and the statistics share one scoring pass."""
+        wish = tx.is_wish("lang", "text", self.lang, self.terms)
+        scored = spread_if_narrow(posts).withColumn("sentiment", F.when(wish, self.lexicon.score("text")))
+        return scored.persist(StorageLevel.MEMORY_AND_DISK)
+
     def process(self, posts: DataFrame, batch_id: int) -> None:
-        posts = spread_if_narrow(posts).persist(StorageLevel.MEMORY_AND_DISK)
+        scored = self._scored(posts)
         try:
-            self._entities(posts, batch_id)
+            self._entities(scored, batch_id)
             if self.stats is not None:
-                self.add_stats(posts, batch_id)
+                self.add_stats(scored, batch_id)
         finally:
-            posts.unpersist()
+            scored.unpersist()
 
     def _entities(self, posts: DataFrame, batch_id: int) -> None:
         store = self.store
@@ -123,7 +130,7 @@ class WishIngest:
                 store.read("hashtags", before_batch=batch_id), "hashtag", "left_anti"
             )
             store.write_batch("hashtags", tags, batch_id)
-            wishes = normalize.project_wishes(fresh.withColumn("sentiment", self.lexicon.score("text")))
+            wishes = normalize.project_wishes(fresh)
             store.write_batch("wishes", wishes, batch_id, by_event_date=True)
             store.write_batch("mention_links", normalize.explode_mentions(fresh), batch_id)
             store.write_batch("hashtag_links", normalize.explode_hashtags(fresh), batch_id)
@@ -132,16 +139,15 @@ class WishIngest:
 
     def process_stats(self, posts: DataFrame, batch_id: int) -> None:
         """Statistics only (no entity tables) for one micro-batch."""
-        posts = spread_if_narrow(posts).persist(StorageLevel.MEMORY_AND_DISK)
+        scored = self._scored(posts)
         try:
-            self.add_stats(posts, batch_id)
+            self.add_stats(scored, batch_id)
         finally:
-            posts.unpersist()
+            scored.unpersist()
 
-    def add_stats(self, posts: DataFrame, batch_id: int) -> None:
-        wish = tx.is_wish("lang", "text", self.lang, self.terms)
-        scored = posts.withColumn("sentiment", F.when(wish, self.lexicon.score("text")))
-        latest = posts.agg(F.max("created_at")).first()[0]
+    def add_stats(self, scored: DataFrame, batch_id: int) -> None:
+        """Statistics partials of a batch whose wish rows carry `sentiment`."""
+        latest = scored.agg(F.max("created_at")).first()[0]
         self.stats.add_batch(stats_partials(scored, self.lang, self.terms), latest, batch_id)
 
     def flush(self) -> None:
