@@ -19,11 +19,21 @@ ONE_SECOND = dt.timedelta(seconds=1)
 REPORT_SPAN = dt.timedelta(days=7)
 
 
-def latest_time(df: DataFrame, column: str) -> dt.datetime | None:
-    value = df.select(F.max(column)).first()[0]
-    if value is None:
+def from_micros(us: int | None) -> dt.datetime | None:
+    """An aware UTC datetime from epoch microseconds (no local-zone guessing)."""
+    if us is None:
         return None
-    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=us)
+
+
+def latest_time(df: DataFrame, column: str) -> dt.datetime | None:
+    """The latest time in a column, read as epoch microseconds."""
+    return from_micros(df.select(F.max(F.unix_micros(column))).first()[0])
+
+
+def time_range(df: DataFrame, column: str) -> tuple[dt.datetime | None, dt.datetime | None]:
+    row = df.select(F.min(F.unix_micros(column)), F.max(F.unix_micros(column))).first()
+    return from_micros(row[0]), from_micros(row[1])
 
 
 def data_now(df: DataFrame, column: str = "created_at") -> dt.datetime:

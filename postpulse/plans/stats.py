@@ -130,9 +130,9 @@ def fill_empty_intervals(spark: SparkSession, tables_dir: str, start=None, end=N
     """40-second statistics of the feed for every window ending in (start, end]."""
     t = Tables(spark, tables_dir)
     if start is None or end is None:
-        row = t.post_feed.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
-        start = start if start is not None else row.lo - dt.timedelta(seconds=40)
-        end = end if end is not None else row.hi + dt.timedelta(seconds=40)
+        lo, hi = params.time_range(t.post_feed, "created_at")
+        start = start if start is not None else lo - dt.timedelta(seconds=40)
+        end = end if end is not None else hi + dt.timedelta(seconds=40)
     return stats.fill_empty_intervals(spark, stats.stats_40s(_scored_feed(t)), start, end)
 
 
