@@ -226,7 +226,7 @@ def raw_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements of what the jobs above return with their default
 # parameters, over the tables registered as views under their own names.
 
-_WISH_ROWS = """
+WISH_ROWS_CTE = """
 wish_rows AS (
   SELECT * FROM post_feed
   WHERE lang = 'en' AND (contains(text, 'wish') OR contains(text, 'hope') OR contains(text, 'pray'))
@@ -268,18 +268,18 @@ FROM post_feed GROUP BY lang
 """
 
 PROJECT_AUTHORS_SQL = f"""
-WITH {_WISH_ROWS}
+WITH {WISH_ROWS_CTE}
 SELECT "user".id AS id, "user".name AS username, "user".profile_image_url AS profile_picture_url FROM wish_rows
 """
 
 PROJECT_MENTIONED_USERS_SQL = f"""
-WITH {_WISH_ROWS}
+WITH {WISH_ROWS_CTE}
 SELECT m.id AS id, m.name AS username, '' AS profile_picture_url
 FROM (SELECT unnest(mentions) AS m FROM wish_rows)
 """
 
 USER_CANDIDATES_SQL = f"""
-WITH {_WISH_ROWS}
+WITH {WISH_ROWS_CTE}
 SELECT "user".id AS id, "user".name AS username, "user".profile_image_url AS profile_picture_url,
        'author' AS source FROM wish_rows
 UNION ALL
@@ -287,7 +287,7 @@ SELECT m.id, m.name, '', 'mention' FROM (SELECT unnest(mentions) AS m FROM wish_
 """
 
 _DISTINCT_USERS = f"""
-{_WISH_ROWS},
+{WISH_ROWS_CTE},
 cand AS (
   SELECT "user".id AS id, "user".name AS username, "user".profile_image_url AS profile_picture_url,
          0 AS src, created_at, id AS post, received_at FROM wish_rows
@@ -308,7 +308,7 @@ SELECT * FROM distinct_users WHERE id NOT IN (SELECT id FROM profiles WHERE id I
 """
 
 _DISTINCT_HASHTAGS = f"""
-{_WISH_ROWS},
+{WISH_ROWS_CTE},
 tags AS (
   SELECT DISTINCT lower(h) AS hashtag FROM (SELECT unnest(hashtags) AS h FROM wish_rows) WHERE h IS NOT NULL
 )"""
@@ -328,12 +328,12 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at ASC NULLS LAST,
 """
 
 EXPLODE_MENTIONS_SQL = f"""
-WITH {_WISH_ROWS}
+WITH {WISH_ROWS_CTE}
 SELECT id AS tweet_id, m.id AS user_id FROM (SELECT id, unnest(mentions) AS m FROM wish_once)
 """
 
 EXPLODE_HASHTAGS_SQL = f"""
-WITH {_WISH_ROWS}
+WITH {WISH_ROWS_CTE}
 SELECT tweet_id, hashtag FROM (SELECT id AS tweet_id, unnest(hashtags) AS hashtag FROM wish_once)
 WHERE hashtag IS NOT NULL
 """
@@ -341,7 +341,7 @@ WHERE hashtag IS NOT NULL
 NORMALIZE_HASHTAG_SQL = "SELECT tweet_id, hashtag, lower(hashtag) AS normalized FROM hashtag_links"
 
 WISH_LOG_LINES_SQL = f"""
-WITH {_WISH_ROWS}
+WITH {WISH_ROWS_CTE}
 SELECT id, 'ID: ' || CAST(id AS VARCHAR) || chr(10) || 'USER: ' || coalesce("user".name, 'null')
        || chr(10) || 'TWEET: ' || text || chr(10) || 'RETWEETED: '
        || CASE WHEN retweeted_id IS NOT NULL THEN 'true' ELSE 'false' END AS line
@@ -366,7 +366,7 @@ FROM seen WHERE epoch_us(before) - epoch_us(created_at) > 120000000
 """
 
 _SENTENCES = f"""
-{_WISH_ROWS},
+{WISH_ROWS_CTE},
 split AS (
   SELECT id, list_filter(
            list_transform(
@@ -428,3 +428,143 @@ SELECT o.id, o."user".id AS author, o.text AS tweet_text, date_trunc('second', o
        s.sentiment
 FROM wish_once o LEFT JOIN scores s ON s.id = o.id
 """
+
+
+def text_scores_cte(source: str) -> str:
+    """CTEs scoring every distinct text of `source` (a view or CTE with a
+    `text` column) into `text_scores(text, sentiment)`."""
+    return f"""
+lexicon AS (
+  SELECT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) AS word, max(polarity) AS polarity,
+         bool_or(negator) AS negator
+  FROM polarity_words GROUP BY 1
+),
+t_split AS (
+  SELECT text, list_filter(
+           list_transform(
+             string_split_regex(regexp_replace(text, '([.!?]+)\\s+', '\\1' || chr(10), 'g'), '\\r\\n|\\r|\\n'),
+             lambda p: regexp_replace(p, '^\\s+|\\s+$', '', 'g')),
+           lambda p: length(p) > 0) AS sents
+  FROM (SELECT DISTINCT text FROM {source} WHERE text IS NOT NULL)
+),
+t_sent AS (
+  SELECT text, pos, sents[pos] AS sentence, length(sents[pos]) AS n_chars
+  FROM (SELECT text, sents, unnest(range(1, len(sents) + 1)) AS pos FROM t_split)
+),
+t_words AS (
+  SELECT text, pos, ws[i] AS w, i FROM (
+    SELECT text, pos, ws, unnest(range(1, len(ws) + 1)) AS i
+    FROM (SELECT text, pos, regexp_extract_all(lower(sentence), '[a-z'']+') AS ws FROM t_sent)
+  )
+),
+t_signed AS (
+  SELECT w.text, w.pos,
+         CASE WHEN bool_or(coalesce(l.negator, false)) OVER (
+                PARTITION BY w.text, w.pos ORDER BY w.i ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+              THEN -coalesce(l.polarity, 0) ELSE coalesce(l.polarity, 0) END AS sp
+  FROM t_words w LEFT JOIN lexicon l ON l.word = w.w
+),
+t_class AS (
+  SELECT s.text, s.pos, s.n_chars, least(greatest(2 + coalesce(t.total, 0), 0), 4) AS class
+  FROM t_sent s LEFT JOIN (SELECT text, pos, sum(sp) AS total FROM t_signed GROUP BY 1, 2) t
+    ON t.text = s.text AND t.pos = s.pos
+),
+text_scores AS (
+  SELECT text, sum(class * n_chars) / sum(n_chars) AS sentiment FROM t_class GROUP BY text
+)"""
+
+
+IS_WISH_SQL = "(lang = 'en' AND (contains(text, 'wish') OR contains(text, 'hope') OR contains(text, 'pray')))"
+
+PROJECT_WISHES_SQL = f"""
+WITH {WISH_ROWS_CTE}, {text_scores_cte("wish_rows")}
+SELECT r.id, r."user".id AS author, r.text AS tweet_text, date_trunc('second', r.created_at) AS created_at,
+       r.retweeted_id IS NOT NULL AS is_retweet, coalesce(r.retweeted_id, r.id) AS retweet_tweet_id, s.sentiment
+FROM wish_rows r LEFT JOIN text_scores s ON s.text = r.text
+"""
+
+FEED_SCORED_CTE = f"""
+{WISH_ROWS_CTE}, {text_scores_cte("wish_rows")},
+scored AS (
+  SELECT f.created_at, f.lang, f.wish, CASE WHEN f.wish THEN s.sentiment END AS sentiment
+  FROM (SELECT created_at, lang, text, coalesce({IS_WISH_SQL}, false) AS wish FROM post_feed) f
+  LEFT JOIN text_scores s ON s.text = f.text
+)"""
+
+FEED_BATCH_COUNTS_SQL = f"""
+WITH {FEED_SCORED_CTE}
+SELECT count(*) AS tweets_total, count(*) FILTER (WHERE lang = 'en') AS tweets_english,
+       count(*) FILTER (WHERE wish) AS wishes_total,
+       coalesce(avg(sentiment) FILTER (WHERE wish), 2.0) AS sentiment_average
+FROM scored
+"""
+
+TOPIC_TRACKING_SQL = f"""
+WITH english AS (
+  SELECT * FROM post_feed WHERE lang = 'en'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at ASC NULLS LAST, text ASC NULLS LAST,
+    created_at ASC NULLS LAST, lang ASC NULLS LAST, "user" ASC NULLS LAST, retweeted_id ASC NULLS LAST,
+    mentions ASC NULLS LAST, hashtags ASC NULLS LAST) = 1
+),
+matching AS (
+  SELECT * FROM english WHERE contains(text, 'wish') OR contains(text, 'hope') OR contains(text, 'pray')
+),
+{text_scores_cte("matching")}
+SELECT date_trunc('hour', m.created_at) AS hour, 'wishes' AS topic, count(*) AS posts,
+       coalesce(avg(s.sentiment), 2.0) AS sentiment_average
+FROM matching m LEFT JOIN text_scores s ON s.text = m.text GROUP BY 1
+"""
+
+SCORER_AGREEMENT_SQL = """
+WITH lexicon AS (
+  SELECT lower(regexp_replace(word, '^\\s+|\\s+$', '', 'g')) AS word, max(polarity) AS polarity,
+         bool_or(negator) AS negator
+  FROM polarity_words GROUP BY 1
+),
+words AS (
+  SELECT sentence_id, ws[i] AS w, i FROM (
+    SELECT sentence_id, ws, unnest(range(1, len(ws) + 1)) AS i
+    FROM (SELECT sentence_id, regexp_extract_all(lower(sentence), '[a-z'']+') AS ws FROM sentence_labels)
+  )
+),
+signed AS (
+  SELECT w.sentence_id,
+         CASE WHEN bool_or(coalesce(l.negator, false)) OVER (
+                PARTITION BY w.sentence_id ORDER BY w.i ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+              THEN -coalesce(l.polarity, 0) ELSE coalesce(l.polarity, 0) END AS sp
+  FROM words w LEFT JOIN lexicon l ON l.word = w.w
+),
+classes AS (
+  SELECT s.label, least(greatest(2 + coalesce(t.total, 0), 0), 4) AS class
+  FROM sentence_labels s LEFT JOIN (SELECT sentence_id, sum(sp) AS total FROM signed GROUP BY 1) t
+    ON t.sentence_id = s.sentence_id
+)
+SELECT label, count(*) AS n, count(*) FILTER (WHERE class = label) AS agree,
+       count(*) FILTER (WHERE abs(class - label) <= 1) AS within_one,
+       count(*) FILTER (WHERE class = label) / count(*) AS agree_share
+FROM classes GROUP BY label
+"""
+
+INCREMENTAL_DIMENSIONS_SQL = f"""
+WITH wish_rows AS (
+  SELECT * FROM post_feed
+  WHERE {IS_WISH_SQL} AND id NOT IN (SELECT id FROM wishes WHERE id IS NOT NULL)
+),
+cand AS (
+  SELECT "user".id AS id, "user".name AS username, "user".profile_image_url AS profile_picture_url,
+         0 AS src, created_at, id AS post, received_at FROM wish_rows
+  UNION ALL
+  SELECT m.id, m.name, '', 1, created_at, post, received_at
+  FROM (SELECT unnest(mentions) AS m, created_at, id AS post, received_at FROM wish_rows)
+),
+users AS (
+  SELECT id, username, profile_picture_url FROM cand WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY src, created_at, post, received_at) = 1
+)
+SELECT 'user' AS kind, CAST(id AS VARCHAR) AS key_text, id, username AS name, profile_picture_url AS picture
+FROM users WHERE id NOT IN (SELECT id FROM profiles WHERE id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'hashtag', lower(h), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)
+FROM (SELECT unnest(hashtags) AS h FROM wish_rows)
+WHERE h IS NOT NULL AND lower(h) NOT IN (SELECT hashtag FROM hashtags)
+"""

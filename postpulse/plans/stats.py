@@ -20,7 +20,7 @@ from postpulse.functions.sentiment import Lexicon
 from postpulse.operators import stats
 from postpulse.operators.partitioning import spread_if_narrow
 from postpulse.plans import params
-from postpulse.plans.feed import scored
+from postpulse.plans.feed import FEED_SCORED_CTE, scored
 from postpulse.session import new_run_dir
 from postpulse.sources.store import BatchStore, VersionedTable
 from postpulse.tables import Tables
@@ -196,3 +196,31 @@ SELECT datetime, series, value FROM (
          CAST(round(CAST(sentiment_average AS DECIMAL(38, 18)), 1) AS DOUBLE) FROM stats_40s
 ) WHERE value IS NOT NULL
 """
+
+FILL_EMPTY_INTERVALS_SQL = f"""
+WITH {FEED_SCORED_CTE},
+per_window AS (
+  SELECT to_timestamp(((epoch(created_at)::BIGINT - 20) // 40) * 40 + 60) AS datetime,
+         count(*) AS tweets_total, count(*) FILTER (WHERE lang = 'en') AS tweets_english,
+         count(*) FILTER (WHERE wish) AS wishes_total,
+         coalesce(avg(sentiment) FILTER (WHERE wish), 2.0) AS sentiment_average
+  FROM scored GROUP BY 1
+),
+b AS (SELECT epoch(min(created_at))::BIGINT - 40 AS lo, epoch(max(created_at))::BIGINT + 40 AS hi FROM post_feed),
+grid AS (
+  SELECT to_timestamp(e) AS datetime
+  FROM (SELECT unnest(range(lo - ((lo - 20) % 40) + 40, hi + 1, 40)) AS e FROM b)
+)
+SELECT g.datetime, coalesce(w.tweets_total, 0) AS tweets_total, coalesce(w.tweets_english, 0) AS tweets_english,
+       coalesce(w.wishes_total, 0) AS wishes_total, coalesce(w.sentiment_average, 2.0) AS sentiment_average
+FROM grid g LEFT JOIN per_window w ON w.datetime = g.datetime
+"""
+
+FEED_STATS_40S_SQL = f"""
+WITH {FEED_SCORED_CTE}
+SELECT to_timestamp(((epoch(created_at)::BIGINT - 20) // 40) * 40 + 60) AS datetime,
+       count(*) AS tweets_total, count(*) FILTER (WHERE lang = 'en') AS tweets_english,
+       count(*) FILTER (WHERE wish) AS wishes_total,
+       coalesce(avg(sentiment) FILTER (WHERE wish), 2.0) AS sentiment_average
+FROM scored GROUP BY 1
+"""

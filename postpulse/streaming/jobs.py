@@ -20,6 +20,8 @@ from postpulse.functions import text as tx
 from postpulse.functions.sentiment import Lexicon
 from postpulse.operators import analytics, normalize, stats
 from postpulse.operators.dedupe import first_per_key
+from postpulse.plans.feed import WISH_ROWS_CTE, text_scores_cte
+from postpulse.plans.stats import FEED_STATS_40S_SQL
 from postpulse.session import new_run_dir
 from postpulse.sources import raw as rawsrc
 from postpulse.sources.feed import read_stream
@@ -263,3 +265,19 @@ def append_batch_tables(spark: SparkSession, tables_dir: str, store_dir: str | N
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# DuckDB statements of what the jobs above return over the landed tables
+# (one bounded run from an empty store), registered as views by name.
+
+BACKFILL_WISH_TABLES_SQL = f"""
+WITH {WISH_ROWS_CTE}, {text_scores_cte("wish_once")}
+SELECT o.id, o."user".id AS author, o.text AS tweet_text, date_trunc('second', o.created_at) AS created_at,
+       o.retweeted_id IS NOT NULL AS is_retweet, coalesce(o.retweeted_id, o.id) AS retweet_tweet_id, s.sentiment
+FROM wish_once o LEFT JOIN text_scores s ON s.text = o.text
+WHERE o.id NOT IN (SELECT id FROM wishes WHERE id IS NOT NULL)
+"""
+
+INGEST_WISH_STREAM_SQL = BACKFILL_WISH_TABLES_SQL
+
+STATS_40S_STREAM_SQL = FEED_STATS_40S_SQL

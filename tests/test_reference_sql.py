@@ -4,6 +4,7 @@ run by DuckDB over the same tables."""
 import pytest
 
 from postpulse.plans import feed, stats, stored
+from postpulse.streaming import jobs
 from tests.compare import duck, duck_rows, same_bag, spark_rows
 from tests.conftest import data_dir
 
@@ -62,6 +63,16 @@ CASES = {
     "expire_stats_20m": (stats.expire_stats_20m, stats.EXPIRE_STATS_20M_SQL),
     "stats_series": (stats.stats_series, stats.STATS_SERIES_SQL),
     "chart_series": (stats.chart_series, stats.CHART_SERIES_SQL),
+    "project_wishes": (feed.project_wishes, feed.PROJECT_WISHES_SQL),
+    "feed_batch_counts": (feed.feed_batch_counts, feed.FEED_BATCH_COUNTS_SQL),
+    "feed_stats_40s": (stats.feed_stats_40s, stats.FEED_STATS_40S_SQL),
+    "topic_tracking": (feed.topic_tracking, feed.TOPIC_TRACKING_SQL),
+    "scorer_agreement": (feed.scorer_agreement, feed.SCORER_AGREEMENT_SQL),
+    "incremental_dimensions": (feed.incremental_dimensions, feed.INCREMENTAL_DIMENSIONS_SQL),
+    "fill_empty_intervals": (stats.fill_empty_intervals, stats.FILL_EMPTY_INTERVALS_SQL),
+    "backfill_wish_tables": (jobs.backfill_wish_tables, jobs.BACKFILL_WISH_TABLES_SQL),
+    "ingest_wish_stream": (jobs.ingest_wish_stream, jobs.INGEST_WISH_STREAM_SQL),
+    "stats_40s_stream": (jobs.stats_40s_stream, jobs.STATS_40S_STREAM_SQL),
 }
 
 
