@@ -96,36 +96,36 @@ class Lexicon:
             frozenset(r.word for r in rows if r.negator),
         )
 
-    def _maps(self):
-        pol_map = (
-            F.create_map(*[x for k, v in sorted(self.polarity.items()) for x in (F.lit(k), F.lit(v))])
-            if self.polarity
-            else None
-        )
-        negs = sorted(self.negators)
-        neg_arr = F.array(*[F.lit(w) for w in negs]) if negs else None
-        return pol_map, neg_arr
+    def _polarity_of(self, w: Column) -> Column:
+        """A word's polarity: one set-membership test per polarity value."""
+        by_value: dict[int, list[str]] = {}
+        for word, p in self.polarity.items():
+            by_value.setdefault(p, []).append(word)
+        expr = None
+        for p, group in sorted(by_value.items()):
+            test = w.isin(*sorted(group))
+            expr = F.when(test, F.lit(p)) if expr is None else expr.when(test, F.lit(p))
+        return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
 
     def class_of_words(self, ws: Column) -> Column:
-        """Class of a sentence given its word array (evaluated once per sentence)."""
-        pol_map, neg_arr = self._maps()
-        if pol_map is None:
+        """Class of a sentence given its word array, in one pass over the words.
+
+        The accumulator carries the running sum and the distance (in words)
+        back to the last negator; a word within NEGATION_REACH words after a
+        negator counts with the opposite sign.
+        """
+        if not self.polarity:
             return F.lit(NEUTRAL_CLASS)
-        pols = F.transform(ws, lambda w: F.coalesce(F.try_element_at(pol_map, w), F.lit(0)))
-        if neg_arr is None:
-            total = F.aggregate(pols, F.lit(0), lambda a, b: a + b)
-        else:
-            flags = F.transform(ws, lambda w: F.array_contains(neg_arr, w))
-
-            def signed(p: Column, i: Column) -> Column:
-                before = F.slice(
-                    flags,
-                    F.greatest(i - (NEGATION_REACH - 1), F.lit(1)),
-                    F.least(i, F.lit(NEGATION_REACH)),
-                )
-                return F.when(F.array_contains(before, True), -p).otherwise(p)
-
-            total = F.aggregate(F.transform(pols, signed), F.lit(0), lambda a, b: a + b)
+        negs = sorted(self.negators)
+        start = F.struct(F.lit(0).alias("t"), F.lit(NEGATION_REACH + 1).alias("d"))
+
+        def step(acc: Column, w: Column) -> Column:
+            p = self._polarity_of(w)
+            signed = F.when(acc["d"] <= NEGATION_REACH, -p).otherwise(p)
+            after = F.when(w.isin(*negs), F.lit(1)).otherwise(acc["d"] + 1) if negs else acc["d"] + 1
+            return F.struct((acc["t"] + signed).alias("t"), after.alias("d"))
+
+        total = F.aggregate(ws, start, step, lambda acc: acc["t"])
         return F.least(F.greatest(total + NEUTRAL_CLASS, F.lit(0)), F.lit(MAX_CLASS))
 
     def sentence_class(self, sentence: str | Column) -> Column:
