@@ -281,3 +281,35 @@ WHERE o.id NOT IN (SELECT id FROM wishes WHERE id IS NOT NULL)
 INGEST_WISH_STREAM_SQL = BACKFILL_WISH_TABLES_SQL
 
 STATS_40S_STREAM_SQL = FEED_STATS_40S_SQL
+
+# Each post falls in the 15 ten-minute windows whose ends are the first end
+# after it (ends lie 20 s past multiples of 40 s) and the 14 that follow.
+_TREND_ENDS = """
+ends AS (
+  SELECT key, unnest(range(first_end, first_end + 600, 40)) AS e
+  FROM (SELECT key, s - ((s - 20) % 40) + 40 AS first_end FROM items)
+),
+counts AS (SELECT to_timestamp(e) AS window_end, key, count(*) AS count FROM ends GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY count DESC, key) AS rank FROM counts
+)"""
+
+SLIDING_TREND_HASHTAGS_SQL = f"""
+WITH {WISH_ROWS_CTE},
+items AS (
+  SELECT epoch(created_at)::BIGINT AS s, lower(h) AS key
+  FROM (SELECT created_at, unnest(hashtags) AS h FROM wish_once) WHERE h IS NOT NULL
+),
+{_TREND_ENDS}
+SELECT window_end, CAST(rank AS INTEGER) AS rank, key AS hashtag, count FROM ranked WHERE rank <= 6
+"""
+
+SLIDING_TREND_MENTIONS_SQL = f"""
+WITH {WISH_ROWS_CTE},
+items AS (
+  SELECT epoch(created_at)::BIGINT AS s, m.id AS key
+  FROM (SELECT created_at, unnest(mentions) AS m FROM wish_once) WHERE m.id IS NOT NULL
+),
+{_TREND_ENDS}
+SELECT window_end, CAST(rank AS INTEGER) AS rank, key AS user_id, count AS mention_count FROM ranked WHERE rank <= 6
+"""

@@ -73,6 +73,8 @@ CASES = {
     "backfill_wish_tables": (jobs.backfill_wish_tables, jobs.BACKFILL_WISH_TABLES_SQL),
     "ingest_wish_stream": (jobs.ingest_wish_stream, jobs.INGEST_WISH_STREAM_SQL),
     "stats_40s_stream": (jobs.stats_40s_stream, jobs.STATS_40S_STREAM_SQL),
+    "sliding_trend_hashtags": (jobs.sliding_trend_hashtags, jobs.SLIDING_TREND_HASHTAGS_SQL),
+    "sliding_trend_mentions": (jobs.sliding_trend_mentions, jobs.SLIDING_TREND_MENTIONS_SQL),
 }
 
 
