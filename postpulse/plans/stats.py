@@ -224,3 +224,34 @@ SELECT to_timestamp(((epoch(created_at)::BIGINT - 20) // 40) * 40 + 60) AS datet
        coalesce(avg(sentiment) FILTER (WHERE wish), 2.0) AS sentiment_average
 FROM scored GROUP BY 1
 """
+
+MAINTAIN_STATS_TIERS_SQL = """
+WITH now AS (SELECT max(datetime) AS n FROM stats_40s),
+r20 AS (
+  SELECT to_timestamp(ceil((epoch_us(datetime) - 60000000) / 1200000000.0) * 1200 + 60) AS datetime,
+         sum(tweets_total) AS tweets_total, sum(tweets_english) AS tweets_english,
+         sum(wishes_total) AS wishes_total, avg(sentiment_average) AS sentiment_average
+  FROM stats_40s GROUP BY 1
+),
+new20 AS (
+  SELECT r.* FROM r20 r, now
+  WHERE r.datetime <= now.n
+    AND ((SELECT max(datetime) FROM stats_20m) IS NULL OR r.datetime > (SELECT max(datetime) FROM stats_20m))
+),
+all20 AS (SELECT * FROM stats_20m UNION ALL SELECT * FROM new20),
+r1d AS (
+  SELECT to_timestamp(ceil((epoch_us(datetime) - 120000000) / 86400000000.0) * 86400 + 120) AS datetime,
+         sum(tweets_total) AS tweets_total, sum(tweets_english) AS tweets_english,
+         sum(wishes_total) AS wishes_total, avg(sentiment_average) AS sentiment_average
+  FROM all20 GROUP BY 1
+),
+new1d AS (
+  SELECT r.* FROM r1d r, now
+  WHERE r.datetime <= now.n
+    AND ((SELECT max(datetime) FROM stats_1d) IS NULL OR r.datetime > (SELECT max(datetime) FROM stats_1d))
+)
+SELECT '40s' AS tier, s.* FROM stats_40s s, now WHERE s.datetime >= now.n - INTERVAL 1 HOUR
+UNION ALL SELECT '20m', a.* FROM all20 a, now WHERE a.datetime >= now.n - INTERVAL 3 DAY
+UNION ALL SELECT '1d', * FROM stats_1d
+UNION ALL SELECT '1d', * FROM new1d
+"""

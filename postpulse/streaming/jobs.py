@@ -21,7 +21,7 @@ from postpulse.functions.sentiment import Lexicon
 from postpulse.operators import analytics, normalize, stats
 from postpulse.operators.dedupe import first_per_key
 from postpulse.plans.feed import WISH_ROWS_CTE, text_scores_cte
-from postpulse.plans.stats import FEED_STATS_40S_SQL
+from postpulse.plans.stats import FEED_STATS_40S_SQL, ROLLUP_STATS_1D_SQL, ROLLUP_STATS_20M_SQL
 from postpulse.session import new_run_dir
 from postpulse.sources import raw as rawsrc
 from postpulse.sources.feed import read_stream
@@ -313,3 +313,7 @@ items AS (
 {_TREND_ENDS}
 SELECT window_end, CAST(rank AS INTEGER) AS rank, key AS user_id, count AS mention_count FROM ranked WHERE rank <= 6
 """
+
+STREAM_ROLLUP_20M_SQL = ROLLUP_STATS_20M_SQL
+
+STREAM_ROLLUP_1D_SQL = ROLLUP_STATS_1D_SQL

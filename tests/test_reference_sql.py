@@ -75,6 +75,9 @@ CASES = {
     "stats_40s_stream": (jobs.stats_40s_stream, jobs.STATS_40S_STREAM_SQL),
     "sliding_trend_hashtags": (jobs.sliding_trend_hashtags, jobs.SLIDING_TREND_HASHTAGS_SQL),
     "sliding_trend_mentions": (jobs.sliding_trend_mentions, jobs.SLIDING_TREND_MENTIONS_SQL),
+    "stream_rollup_20m": (jobs.stream_rollup_20m, jobs.STREAM_ROLLUP_20M_SQL),
+    "stream_rollup_1d": (jobs.stream_rollup_1d, jobs.STREAM_ROLLUP_1D_SQL),
+    "maintain_stats_tiers": (stats.maintain_stats_tiers, stats.MAINTAIN_STATS_TIERS_SQL),
 }
 
 
