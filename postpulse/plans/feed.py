@@ -568,3 +568,38 @@ SELECT DISTINCT 'hashtag', lower(h), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR)
 FROM (SELECT unnest(hashtags) AS h FROM wish_rows)
 WHERE h IS NOT NULL AND lower(h) NOT IN (SELECT hashtag FROM hashtags)
 """
+
+PARSE_RAW_STATUSES_SQL = r"""
+WITH j AS (
+  SELECT line_id, CAST(payload AS JSON) AS d FROM raw_statuses WHERE json_valid(payload)
+),
+f AS (
+  SELECT line_id, d,
+         json_extract_string(d, '$.id') AS id_s,
+         json_extract_string(d, '$.created_at') AS ca,
+         json_extract_string(d, '$.user.id') AS uid_s
+  FROM j
+  WHERE json_type(d) = 'OBJECT' AND json_extract_string(d, '$.delete') IS NULL
+)
+SELECT line_id,
+       CAST(id_s AS BIGINT) AS id,
+       try_strptime(substr(ca, 5), '%b %d %H:%M:%S %z %Y') AS created_at,
+       json_extract_string(d, '$.text') AS text,
+       json_extract_string(d, '$.lang') AS lang,
+       CAST(uid_s AS BIGINT) AS user_id,
+       json_extract_string(d, '$.user.name') AS user_name,
+       json_extract_string(d, '$.user.profile_image_url_https') AS profile_image_url,
+       CASE WHEN regexp_matches(json_extract_string(d, '$.retweeted_status.id'), '^-?[0-9]{1,19}$')
+            THEN TRY_CAST(json_extract_string(d, '$.retweeted_status.id') AS BIGINT) END AS retweeted_id,
+       coalesce(list_transform(CAST(json_extract(d, '$.entities.user_mentions') AS JSON[]),
+                lambda m: {'id': CASE WHEN regexp_matches(json_extract_string(m, '$.id'), '^-?[0-9]{1,19}$')
+                                      THEN TRY_CAST(json_extract_string(m, '$.id') AS BIGINT) END,
+                           'name': json_extract_string(m, '$.name')}), []) AS mentions,
+       coalesce(list_transform(CAST(json_extract(d, '$.entities.hashtags') AS JSON[]),
+                lambda h: json_extract_string(h, '$.text')), []) AS hashtags
+FROM f
+WHERE regexp_matches(id_s, '^-?[0-9]{1,19}$') AND TRY_CAST(id_s AS BIGINT) IS NOT NULL
+  AND regexp_matches(ca, '^[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$')
+  AND try_strptime(substr(ca, 5), '%b %d %H:%M:%S %z %Y') IS NOT NULL
+  AND regexp_matches(uid_s, '^-?[0-9]{1,19}$') AND TRY_CAST(uid_s AS BIGINT) IS NOT NULL
+"""

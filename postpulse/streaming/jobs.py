@@ -20,7 +20,7 @@ from postpulse.functions import text as tx
 from postpulse.functions.sentiment import Lexicon
 from postpulse.operators import analytics, normalize, stats
 from postpulse.operators.dedupe import first_per_key
-from postpulse.plans.feed import WISH_ROWS_CTE, text_scores_cte
+from postpulse.plans.feed import IS_WISH_SQL, PARSE_RAW_STATUSES_SQL, WISH_ROWS_CTE, text_scores_cte
 from postpulse.plans.stats import FEED_STATS_40S_SQL, ROLLUP_STATS_1D_SQL, ROLLUP_STATS_20M_SQL
 from postpulse.session import new_run_dir
 from postpulse.sources import raw as rawsrc
@@ -317,3 +317,16 @@ SELECT window_end, CAST(rank AS INTEGER) AS rank, key AS user_id, count AS menti
 STREAM_ROLLUP_20M_SQL = ROLLUP_STATS_20M_SQL
 
 STREAM_ROLLUP_1D_SQL = ROLLUP_STATS_1D_SQL
+
+INGEST_RAW_STREAM_SQL = f"""
+WITH parsed AS ({PARSE_RAW_STATUSES_SQL}),
+wish_once AS (
+  SELECT * FROM parsed WHERE {IS_WISH_SQL}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY line_id) = 1
+),
+{text_scores_cte("wish_once")}
+SELECT o.id, o.user_id AS author, o.text AS tweet_text, date_trunc('second', o.created_at) AS created_at,
+       o.retweeted_id IS NOT NULL AS is_retweet, coalesce(o.retweeted_id, o.id) AS retweet_tweet_id, s.sentiment
+FROM wish_once o LEFT JOIN text_scores s ON s.text = o.text
+WHERE o.id NOT IN (SELECT id FROM wishes WHERE id IS NOT NULL)
+"""

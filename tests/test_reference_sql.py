@@ -78,6 +78,8 @@ CASES = {
     "stream_rollup_20m": (jobs.stream_rollup_20m, jobs.STREAM_ROLLUP_20M_SQL),
     "stream_rollup_1d": (jobs.stream_rollup_1d, jobs.STREAM_ROLLUP_1D_SQL),
     "maintain_stats_tiers": (stats.maintain_stats_tiers, stats.MAINTAIN_STATS_TIERS_SQL),
+    "parse_raw_statuses": (feed.parse_raw_statuses, feed.PARSE_RAW_STATUSES_SQL),
+    "ingest_raw_stream": (jobs.ingest_raw_stream, jobs.INGEST_RAW_STREAM_SQL),
 }
 
 
