@@ -603,3 +603,20 @@ WHERE regexp_matches(id_s, '^-?[0-9]{1,19}$') AND TRY_CAST(id_s AS BIGINT) IS NO
   AND try_strptime(substr(ca, 5), '%b %d %H:%M:%S %z %Y') IS NOT NULL
   AND regexp_matches(uid_s, '^-?[0-9]{1,19}$') AND TRY_CAST(uid_s AS BIGINT) IS NOT NULL
 """
+
+# The heavy-hitter job counts exactly, so its result is stated exactly here.
+APPROX_TOP_HASHTAGS_SQL = f"""
+WITH {WISH_ROWS_CTE},
+occ AS (SELECT lower(h) AS hashtag FROM (SELECT unnest(hashtags) AS h FROM wish_once) WHERE h IS NOT NULL),
+c AS (SELECT hashtag, count(*) AS count FROM occ GROUP BY 1)
+SELECT hashtag, count FROM c WHERE count >= (SELECT count(*) FROM occ) * CAST(0.00375 AS DOUBLE)
+"""
+
+RAW_LINE_REJECTS_SQL = f"""
+WITH statuses AS ({PARSE_RAW_STATUSES_SQL})
+SELECT line_id, landed_file, payload FROM raw_statuses
+WHERE NOT regexp_matches(payload, '^\\s*$')
+  AND NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT'
+                        AND json_extract_string(payload, '$.delete') IS NOT NULL END, false)
+  AND line_id NOT IN (SELECT line_id FROM statuses)
+"""

@@ -80,6 +80,8 @@ CASES = {
     "maintain_stats_tiers": (stats.maintain_stats_tiers, stats.MAINTAIN_STATS_TIERS_SQL),
     "parse_raw_statuses": (feed.parse_raw_statuses, feed.PARSE_RAW_STATUSES_SQL),
     "ingest_raw_stream": (jobs.ingest_raw_stream, jobs.INGEST_RAW_STREAM_SQL),
+    "approx_top_hashtags": (feed.approx_top_hashtags, feed.APPROX_TOP_HASHTAGS_SQL),
+    "raw_line_rejects": (feed.raw_line_rejects, feed.RAW_LINE_REJECTS_SQL),
 }
 
 
