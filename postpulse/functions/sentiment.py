@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 # white space is dropped) and at every line break.
 SENTENCE_BREAK = r"([.!?]+)\s+"
 LINE_BREAK = r"\r\n|\r|\n"
+AROUND_BREAK = r"\s*(?:\r\n|\r|\n)\s*"
 EDGE_SPACE = r"^\s+|\s+$"
 # Words are maximal runs of a-z and the apostrophe in the lower-cased sentence.
 WORD = r"[a-z']+"
@@ -46,11 +47,13 @@ def sentences(text: str | Column) -> Column:
     """Array of the text's sentences, trimmed, empty pieces dropped.
 
     URLs stay whole, since their dots are not followed by white space.
-    A null text gives a null array.
+    A null text gives a null array. Trimming is done on the whole text (white
+    space around every break, then at both ends), so no regular expression
+    runs per piece.
     """
     marked = F.regexp_replace(_col(text), SENTENCE_BREAK, "$1\n")
-    pieces = F.split(marked, LINE_BREAK)
-    return F.filter(F.transform(pieces, strip_space), lambda p: F.length(p) > 0)
+    joined = strip_space(F.regexp_replace(marked, AROUND_BREAK, "\n"))
+    return F.filter(F.split(joined, "\n"), lambda p: F.length(p) > 0)
 
 
 def words(sentence: str | Column) -> Column:
