@@ -118,24 +118,29 @@ class WishIngest:
 
     def _entities(self, posts: DataFrame, batch_id: int) -> None:
         store = self.store
-        wish_posts = self.first_per_id(normalize.wish_rows(posts, self.lang, self.terms))
-        fresh = anti_join_stored(wish_posts, store.read("wishes", before_batch=batch_id), "id")
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        keep = StorageLevel.MEMORY_AND_DISK
+        # Intermediates read twice (key probe, then the anti-join) are kept
+        # for the batch and released at its end.
+        held = []
         try:
-            users = anti_join_stored(
-                normalize.distinct_users(fresh), store.read("profiles", before_batch=batch_id), "id"
-            )
+            wish_posts = self.first_per_id(normalize.wish_rows(posts, self.lang, self.terms)).persist(keep)
+            held.append(wish_posts)
+            fresh = anti_join_stored(wish_posts, store.read("wishes", before_batch=batch_id), "id").persist(keep)
+            held.append(fresh)
+            candidates = normalize.distinct_users(fresh).persist(keep)
+            held.append(candidates)
+            users = anti_join_stored(candidates, store.read("profiles", before_batch=batch_id), "id")
             store.write_batch("profiles", users.select(*[f.name for f in schemas.PROFILES.fields]), batch_id)
             tags = normalize.distinct_hashtags(fresh).join(
                 store.read("hashtags", before_batch=batch_id), "hashtag", "left_anti"
             )
             store.write_batch("hashtags", tags, batch_id)
-            wishes = normalize.project_wishes(fresh)
-            store.write_batch("wishes", wishes, batch_id, by_event_date=True)
+            store.write_batch("wishes", normalize.project_wishes(fresh), batch_id, by_event_date=True)
             store.write_batch("mention_links", normalize.explode_mentions(fresh), batch_id)
             store.write_batch("hashtag_links", normalize.explode_hashtags(fresh), batch_id)
         finally:
-            fresh.unpersist()
+            for df in held:
+                df.unpersist()
 
     def process_stats(self, posts: DataFrame, batch_id: int) -> None:
         """Statistics only (no entity tables) for one micro-batch."""
