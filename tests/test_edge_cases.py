@@ -301,3 +301,24 @@ def test_join_scorer_equals_inline_scorer(spark):
     a = sorted((r.id, r.text, None if r.sentiment is None else round(r.sentiment, 9)) for r in inline.collect())
     b = sorted((r.id, r.text, None if r.sentiment is None else round(r.sentiment, 9)) for r in joined.collect())
     assert a == b
+
+
+def test_search_filters_orders_and_pages(spark):
+    from tests.conftest import data_dir
+
+    tables = data_dir("sf0.01")
+    from postpulse.plans import stored
+
+    everything = stored.search_wishes(spark, tables).collect()
+    author = everything[0].author
+    got = stored.search_wishes(
+        spark,
+        tables,
+        where=F.col("author") == author,
+        order_by=[F.col("created_at").desc(), F.col("id").desc()],
+        offset=1,
+        limit=2,
+    ).collect()
+    mine = sorted((r for r in everything if r.author == author), key=lambda r: (r.created_at, r.id), reverse=True)
+    assert [r.id for r in got] == [r.id for r in mine[1:3]]
+    assert all(r.mentioned_user_ids == sorted(set(r.mentioned_user_ids)) for r in everything)
