@@ -246,7 +246,7 @@ SELECT * FROM post_feed WHERE contains(text, 'wish') OR contains(text, 'hope') O
 
 FILTER_INTERVAL_SQL = """
 WITH b AS (SELECT max(created_at) + INTERVAL 1 SECOND AS hi FROM post_feed)
-SELECT f.* FROM post_feed f, b WHERE f.created_at >= b.hi - INTERVAL 7 DAY AND f.created_at < b.hi
+SELECT f.* FROM post_feed f, b WHERE f.created_at >= b.hi - INTERVAL 168 HOUR AND f.created_at < b.hi
 """
 
 RETWEET_ORIGIN_SQL = """
@@ -255,7 +255,7 @@ SELECT id, retweeted_id IS NOT NULL AS is_retweet, coalesce(retweeted_id, id) AS
 
 UTC_SECONDS_SQL = """
 SELECT id, received_at, date_trunc('second', received_at) AS received_second,
-       strftime(date_trunc('second', received_at), '%Y-%m-%d %H:%M:%S') AS received_text
+       strftime(timezone('UTC', date_trunc('second', received_at)), '%Y-%m-%d %H:%M:%S') AS received_text
 FROM post_feed
 """
 
@@ -349,7 +349,7 @@ FROM wish_rows
 """
 
 APPROX_DISTINCT_AUTHORS_SQL = """
-SELECT date_trunc('hour', created_at) AS hour, count(DISTINCT "user".id) AS authors FROM post_feed GROUP BY 1
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', created_at))) AS hour, count(DISTINCT "user".id) AS authors FROM post_feed GROUP BY 1
 """
 
 LATE_POST_REPORT_SQL = """
@@ -510,7 +510,7 @@ matching AS (
   SELECT * FROM english WHERE contains(text, 'wish') OR contains(text, 'hope') OR contains(text, 'pray')
 ),
 {text_scores_cte("matching")}
-SELECT date_trunc('hour', m.created_at) AS hour, 'wishes' AS topic, count(*) AS posts,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', m.created_at))) AS hour, 'wishes' AS topic, count(*) AS posts,
        coalesce(avg(s.sentiment), 2.0) AS sentiment_average
 FROM matching m LEFT JOIN text_scores s ON s.text = m.text GROUP BY 1
 """

@@ -178,12 +178,12 @@ SELECT * FROM stats_40s WHERE datetime >= (SELECT max(datetime) FROM stats_40s)
 """
 
 EXPIRE_STATS_20M_SQL = """
-SELECT * FROM stats_20m WHERE datetime >= (SELECT max(datetime) FROM stats_20m) - INTERVAL 3 DAY
+SELECT * FROM stats_20m WHERE datetime >= (SELECT max(datetime) FROM stats_20m) - INTERVAL 72 HOUR
 """
 
 STATS_SERIES_SQL = """
 WITH b AS (SELECT max(datetime) + INTERVAL 1 SECOND AS hi FROM stats_40s)
-SELECT s.* FROM stats_40s s, b WHERE s.datetime >= b.hi - INTERVAL 7 DAY AND s.datetime < b.hi
+SELECT s.* FROM stats_40s s, b WHERE s.datetime >= b.hi - INTERVAL 168 HOUR AND s.datetime < b.hi
 ORDER BY s.datetime
 """
 
@@ -251,7 +251,7 @@ new1d AS (
     AND ((SELECT max(datetime) FROM stats_1d) IS NULL OR r.datetime > (SELECT max(datetime) FROM stats_1d))
 )
 SELECT '40s' AS tier, s.* FROM stats_40s s, now WHERE s.datetime >= now.n - INTERVAL 1 HOUR
-UNION ALL SELECT '20m', a.* FROM all20 a, now WHERE a.datetime >= now.n - INTERVAL 3 DAY
+UNION ALL SELECT '20m', a.* FROM all20 a, now WHERE a.datetime >= now.n - INTERVAL 72 HOUR
 UNION ALL SELECT '1d', * FROM stats_1d
 UNION ALL SELECT '1d', * FROM new1d
 """

@@ -223,7 +223,7 @@ prof AS (
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY username ASC NULLS LAST, profile_picture_url ASC NULLS LAST) = 1
 ),
 bounds AS (
-  SELECT max(created_at) + INTERVAL 1 SECOND AS hi, max(created_at) + INTERVAL 1 SECOND - INTERVAL 7 DAY AS lo FROM wishes
+  SELECT max(created_at) + INTERVAL 1 SECOND AS hi, max(created_at) + INTERVAL 1 SECOND - INTERVAL 168 HOUR AS lo FROM wishes
 )"""
 
 _WITH_AUTHOR_COLUMNS = """s.id, s.author, p.username, p.profile_picture_url, s.tweet_text, s.created_at,
@@ -399,7 +399,7 @@ FROM j GROUP BY hashtag
 
 SENTIMENT_BY_HOUR_SQL = f"""
 WITH {_STORED_ONCE},
-j AS (SELECT date_trunc('hour', created_at) AS hour, sentiment,
+j AS (SELECT timezone('UTC', date_trunc('hour', timezone('UTC', created_at))) AS hour, sentiment,
              (sentiment IS NOT NULL AND NOT isnan(sentiment)) AS ok
       FROM stored WHERE created_at IS NOT NULL)
 SELECT hour, count(*) AS wishes, avg(sentiment) FILTER (WHERE ok) AS sentiment_average,
@@ -413,7 +413,7 @@ FROM j GROUP BY hour
 
 DAILY_MEAN_SENTIMENT_SQL = f"""
 WITH {_STORED_ONCE},
-j AS (SELECT CAST(created_at AS DATE) AS day, sentiment,
+j AS (SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, sentiment,
              (sentiment IS NOT NULL AND NOT isnan(sentiment)) AS ok
       FROM stored WHERE created_at IS NOT NULL)
 SELECT day, count(*) AS wishes, count(*) FILTER (WHERE ok) AS scored,
@@ -424,7 +424,7 @@ FROM j GROUP BY day
 HASHTAG_DAILY_TREND_SQL = f"""
 WITH {_STORED_ONCE},
 c AS (
-  SELECT CAST(s.created_at AS DATE) AS day, lower(l.hashtag) AS hashtag, count(*) AS count
+  SELECT CAST(timezone('UTC', s.created_at) AS DATE) AS day, lower(l.hashtag) AS hashtag, count(*) AS count
   FROM hashtag_links l JOIN stored s ON s.id = l.tweet_id
   WHERE s.created_at IS NOT NULL GROUP BY 1, 2
 )

@@ -15,9 +15,9 @@ TABLES = [
 ]
 
 
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(tables_dir: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

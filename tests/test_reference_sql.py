@@ -96,3 +96,15 @@ def test_job_matches_sql(spark, name, folder):
     ok, why = same_bag(got, want)
     assert ok, f"{name} on {folder}: {why}"
     assert got, f"{name} on {folder} returned no rows"
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_sql_does_not_depend_on_the_duckdb_time_zone(spark, name):
+    """The statements name UTC explicitly, so a DST zone changes nothing."""
+    job, sql = CASES[name]
+    tables = data_dir("sf0.001")
+    df = job(spark, tables)
+    got = spark_rows(df)
+    want = duck_rows(duck(tables, "America/New_York"), sql, df.columns)
+    ok, why = same_bag(got, want)
+    assert ok, f"{name}: {why}"
