@@ -108,3 +108,34 @@ def test_sql_does_not_depend_on_the_duckdb_time_zone(spark, name):
     want = duck_rows(duck(tables, "America/New_York"), sql, df.columns)
     ok, why = same_bag(got, want)
     assert ok, f"{name}: {why}"
+
+
+ZONE_SENSITIVE = [
+    "utc_seconds",
+    "sentiment_by_hour",
+    "daily_mean_sentiment",
+    "hashtag_daily_trend",
+    "rollup_stats_1d",
+    "feed_stats_40s",
+    "late_post_report",
+    "topic_tracking",
+    "wishes_in_interval",
+    "maintain_stats_tiers",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_jobs_do_not_depend_on_the_session_time_zone(spark, name):
+    """Hours, days and texts are UTC whatever the session's zone."""
+    job, sql = CASES[name]
+    tables = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = job(spark, tables)
+        got = spark_rows(df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = duck_rows(duck(tables), sql, df.columns)
+    ok, why = same_bag(got, want)
+    assert ok, f"{name}: {why}"
