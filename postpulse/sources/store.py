@@ -13,6 +13,7 @@ see a partial or doubled table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,18 +43,44 @@ class BatchStore:
         return os.path.join(self.root, name)
 
     def _exists(self, name: str) -> bool:
+        return self._exists_path(self.path(name))
+
+    def _date_folders(self, name: str, lo, hi) -> list[str] | None:
+        """Existing `event_date=` folders of a table for dates in [lo, hi], or
+        None when the range is open (then the whole table is listed)."""
+        if lo is None or hi is None:
+            return None
+        folders = []
+        day = lo
+        while day <= hi:
+            folder = os.path.join(self.path(name), f"{EVENT_DATE}={day.isoformat()}")
+            if self._exists_path(folder):
+                folders.append(folder)
+            day += dt.timedelta(days=1)
+        return folders
+
+    def _exists_path(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def appended(self, name: str, before_batch: int | None = None, schema=None, dates=None) -> DataFrame:
         """Rows appended by this store's batches (optionally only earlier ones,
-        and for tables written by event date, only dates in `dates` = (lo, hi))."""
+        and for tables written by event date, only dates in `dates` = (lo, hi)).
+
+        A closed date range lists only those days' folders, so a long-running
+        stream does not list every batch it ever wrote.
+        """
         schema = schema or schemas.TABLES[name]
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
+        folders = self._date_folders(name, *dates) if dates is not None else None
+        if folders is not None:
+            if not folders:
+                return self.spark.createDataFrame([], schema)
+            df = self.spark.read.option("basePath", self.path(name)).parquet(*folders)
+        else:
+            df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
         if before_batch is not None:
             df = df.where(F.col(BATCH) < F.lit(before_batch))
         if dates is not None:

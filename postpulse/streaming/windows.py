@@ -54,8 +54,13 @@ class WindowedPartials:
         self.finish = finish
         self.delay = delay
         self.end_col = end_col
+        # (batch id, latest event time, emitted up to) after the last batch
+        # this process handled; a restart or replay reads the store instead.
+        self._last: tuple[int, dt.datetime | None, dt.datetime | None] | None = None
 
     def _progress(self, before: int) -> tuple[dt.datetime | None, dt.datetime | None]:
+        if self._last is not None and self._last[0] == before - 1:
+            return self._last[1], self._last[2]
         prog = self.store.appended(f"{self.name}_progress", before, PROGRESS_SCHEMA)
         row = prog.agg(F.max("max_event"), F.max("emitted_upto")).first()
         return row[0], row[1]
@@ -112,6 +117,7 @@ class WindowedPartials:
         self.store.write_batch(self.name, rows, batch_id)
         progress = self.spark.createDataFrame([(seen, hi)], PROGRESS_SCHEMA)
         self.store.write_batch(f"{self.name}_progress", progress, batch_id)
+        self._last = (batch_id, seen, hi)
 
     def emitted(self, schema: T.StructType) -> DataFrame:
         """Every emitted window row, across batches."""
