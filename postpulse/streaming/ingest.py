@@ -55,10 +55,16 @@ def anti_join_stored(batch: DataFrame, stored: DataFrame, key: str, max_probe_ke
     anti-join.
     """
     keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
-    if keys.count() <= max_probe_keys:
-        hits = stored.select(key).join(F.broadcast(keys), key, "left_semi").distinct()
+    n, lo, hi = keys.agg(F.count(F.lit(1)), F.min(key), F.max(key)).first()
+    if n == 0:
+        return batch
+    # The key range is a plain comparison, so Parquet skips row groups and
+    # files outside it (post ids grow with time).
+    in_range = stored.select(key).where((F.col(key) >= F.lit(lo)) & (F.col(key) <= F.lit(hi)))
+    if n <= max_probe_keys:
+        hits = in_range.join(F.broadcast(keys), key, "left_semi").distinct()
         return batch.join(hits, key, "left_anti")
-    return batch.join(stored.select(key), key, "left_anti")
+    return batch.join(in_range, key, "left_anti")
 
 
 def finish_stats(partials: DataFrame) -> DataFrame:
