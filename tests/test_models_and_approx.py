@@ -134,3 +134,32 @@ def test_compaction_keeps_the_multiset(spark, scratch):
     out = compact_table(spark, src, os.path.join(scratch, "compacted"))
     assert sorted(map(repr, out.collect())) == sorted(map(repr, df.drop("batch_id").collect()))
     assert len([f for f in os.listdir(os.path.join(scratch, "compacted", "v000000")) if f.endswith(".parquet")]) == 1
+
+
+def test_stats_documents_parse_back_to_the_rows(spark, scratch):
+    tables = data_dir("odd")
+    docs = stored.export_stats_documents(spark, tables, "20m", os.path.join(scratch, "s")).collect()
+    rows = spark.read.parquet(os.path.join(tables, "stats_20m.parquet")).collect()
+    parsed = sorted((
+        (d["datetime"], d["tweets_total"], d["tweets_english"], d["wishes_total"], d["sentiment_average"])
+        for d in (json.loads(r.doc) for r in docs)
+    ), key=repr)
+    expect = sorted((
+        (r.datetime.strftime("%Y-%m-%d %H:%M:%S"), r.tweets_total, r.tweets_english, r.wishes_total, r.sentiment_average)
+        for r in rows
+    ), key=repr)
+    assert parsed == expect
+    assert [r.datetime for r in docs] == sorted(r.datetime for r in docs)
+
+
+def test_wish_documents_parse_back_to_the_joined_rows(spark, scratch):
+    tables = data_dir("sf0.01")
+    docs = {r.id: json.loads(r.doc) for r in stored.export_wish_documents(spark, tables, os.path.join(scratch, "w")).collect()}
+    rows = {r.id: r for r in stored.wishes_with_author(spark, tables).collect()}
+    assert set(docs) == set(rows)
+    for i, r in list(rows.items())[:200]:
+        d = docs[i]
+        assert d["id"] == str(i) and d["author"]["id"] == str(r.author)
+        assert d["author"]["username"] == r.username
+        assert d["tweet_text"] == (None if r.tweet_text is None else r.tweet_text.replace("&quot;", '"'))
+        assert d["retweet_tweet_id"] == (None if r.retweet_tweet_id is None else str(r.retweet_tweet_id))
