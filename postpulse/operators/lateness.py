@@ -29,9 +29,9 @@ ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 4096
 
 
-def _range_bounds(feed: DataFrame) -> list[int]:
+def _range_bounds(feed: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> list[int]:
     n = feed.count()
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / ROWS_PER_RANGE)))
+    ranges = max(1, min(MAX_RANGES, math.ceil(n / rows_per_range)))
     if ranges == 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
@@ -40,10 +40,12 @@ def _range_bounds(feed: DataFrame) -> list[int]:
     return sorted({int(q) for q in qs if q is not None})
 
 
-def late_post_report(feed: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
+def late_post_report(
+    feed: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS, rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """(id, created_at, received_at, window_end, lateness_seconds) per late row."""
     rows = feed.select("id", "created_at", "received_at", F.unix_micros("received_at").alias("_r"))
-    bounds = _range_bounds(feed)
+    bounds = _range_bounds(feed, rows_per_range)
     if bounds:
         lit_bounds = F.array(*[F.lit(b) for b in bounds])
         rng = F.size(F.filter(lit_bounds, lambda b: b <= F.col("_r")))
@@ -51,17 +53,19 @@ def late_post_report(feed: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECON
         rng = F.lit(0)
     rows = rows.withColumn("_range", rng)
 
-    per_range = rows.groupBy("_range").agg(F.max("created_at").alias("_m"))
-    prefix = per_range.select(
-        "_range",
-        F.max("_m").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
-    )
     within = Window.partitionBy("_range").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("_within", F.max("created_at").over(within)).join(
+    seen = rows.withColumn("_within", F.max("created_at").over(within))
+    if bounds:
+        per_range = rows.groupBy("_range").agg(F.max("created_at").alias("_m"))
+        prefix = per_range.select(
+            "_range",
+            F.max("_m").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        )
         # One row per range: a bounded table of at most MAX_RANGES rows.
-        F.broadcast(prefix),
-        "_range",
-    )
+        seen = seen.join(F.broadcast(prefix), "_range")
+    else:
+        # A single range has no earlier range to inherit from.
+        seen = seen.withColumn("_before", F.lit(None).cast("timestamp"))
     greatest_before = F.greatest(F.col("_within"), F.col("_before"))
     gap_us = F.unix_micros(greatest_before) - F.unix_micros("created_at")
     return (

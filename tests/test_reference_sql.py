@@ -139,3 +139,15 @@ def test_jobs_do_not_depend_on_the_session_time_zone(spark, name):
     want = duck_rows(duck(tables), sql, df.columns)
     ok, why = same_bag(got, want)
     assert ok, f"{name}: {why}"
+
+
+def test_late_posts_over_many_arrival_ranges(spark):
+    """Cut into ~13 arrival ranges, the report equals the single-order SQL."""
+    from postpulse.operators.lateness import late_post_report
+
+    tables = data_dir("sf0.01")
+    df = late_post_report(spark.read.parquet(tables + "/post_feed.parquet"), rows_per_range=1000)
+    got = spark_rows(df)
+    want = duck_rows(duck(tables), feed.LATE_POST_REPORT_SQL, df.columns)
+    ok, why = same_bag(got, want)
+    assert ok and got, why
