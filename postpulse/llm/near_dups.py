@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ def _full_sets(nodes, words: int) -> object:
     @F.arrow_udf("array<bigint>")
     def full_sets(ids: pa.Array, texts: pa.Array) -> pa.Array:
         wanted = may_hold(nodes.value, ids.fill_null(0).to_numpy(zero_copy_only=False))
-        sets = shingle_sets(pa.compute.if_else(pa.array(wanted), texts, None), words)
+        sets = shingle_sets(pc.if_else(pa.array(wanted), texts, None), words)
         return pa.array([s if w else None for s, w in zip(sets, wanted)], pa.list_(pa.int64()))
 
     return full_sets

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.benchmark import match_benchmark
 from postpulse.llm.encoder import read_tokenizer
+from postpulse.llm.language import predict_language, train_language_model
 from postpulse.llm.lines import drop_common_lines
 from postpulse.llm.near_dups import near_duplicates
 from postpulse.llm.packing import pack_documents
 from postpulse.llm.repeats import drop_repeated_passages
+from postpulse.llm.rules import judge
 from postpulse.llm.token_files import read_token_files, write_token_files
+from postpulse.llm.wordpiece import piece_counts, read_pieces
 from postpulse.tables import table_path
 
 #: Closes each document in token files.
@@ -24,6 +27,28 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judges all documents by rules learned from the labelled ones; returns the base statistics, too."""
+    judged = judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return judged.select("doc_id", *[f"stats.{name}" for name in counts], "kept")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicts the language of all documents; a quarter of them are never learned from."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = train_language_model(docs.where(~held_out).select("text", "lang"))
+    done = predict_language(docs.select("doc_id", "text", held_out.alias("held_out")), *model)
+    return done.select("row.doc_id", "row.held_out", F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def word_piece_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts the greedy word pieces of all documents."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_counts(_table(spark, tables_dir, "documents"), *read_pieces(vocabulary))
+
+
 def tokenizer_file() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

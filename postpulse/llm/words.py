@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2_000_000
 
@@ -56,7 +57,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about SLICE_BYTES of text each, and one row at least."""
     if not len(texts):
         return
-    ends = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < len(texts):
         before = ends[at - 1] if at else 0
