@@ -140,7 +140,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     lists = _lists(classes, percent)
     hubs = lists.groupBy("value").agg(F.count("*").alias("size"), F.max(F.struct("weight", "node")).alias("hub"))
-    hubs = hubs.where("size > 1").select("value", F.col("hub.node").alias("hub"))
+    # Stored, so that joins with it can split the longest lists.
+    hubs = stored(hubs.where("size > 1").select("value", F.col("hub.node").alias("hub")), "hubs")
     central = (
         lists.join(hubs, "value")
         .where("node != hub")

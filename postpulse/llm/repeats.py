@@ -140,6 +140,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, filter_bits: int =
         found = texts.select("id", F.explode(_windows(lengths, window, broadcasts)("text")).alias("w"))
         found = found.select("id", "w.*")
         repeated = found.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+        repeated = stored(repeated, "repeated")  # so that the join below can split frequent windows
         if length < window:
             broadcasts.append(seen_filter(repeated.select("hash"), bits=filter_bits))
     later = found.join(repeated, "hash").where("id > first").groupBy("id").agg(F.collect_set("at").alias("starts"))
