@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.filters import FILTER_BITS, may_hold, seen_filter
+from postpulse.llm.scratch import stored
 
 
 def _key(line: bytes) -> bytes:
@@ -95,7 +96,8 @@ def drop_common_lines(
     twice = seen_filter(rows.select(F.explode(_line_hashes(F.col("row.text")))), times=2, bits=filter_bits)
     suspects = rows.select("key", F.explode(_suspects(F.col("row.text"), twice)).alias("line"))
     common = suspects.groupBy("line").agg(F.count("*").alias("n"), F.min("key").alias("first"))
-    common = common.where(F.col("n") >= min_docs).drop("n")
+    # Stored, so that the join with it can split the most frequent lines.
+    common = stored(common.where(F.col("n") >= min_docs).drop("n"), "common-lines")
     first = F.when(F.col("first") == F.col("key"), F.col("line")) if keep_first else F.lit(None).cast("binary")
     by_row = (
         suspects.join(common, "line")
