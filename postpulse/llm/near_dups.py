@@ -24,13 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
-from postpulse.llm.filters import may_hold, seen_filter
+from postpulse.llm.filters import FILTER_BITS, may_hold, seen_filter
 from postpulse.llm.scratch import stored
 from postpulse.llm.words import WHITE_SPACE_FOLDED, as_bytes, hash_windows, hash_words, text_slices
 
 SKETCH = 64
-#: Counters of sketch values, 4 MB: they only rank values, so sharing one does no harm.
-COUNTERS = 1 << 20
+#: Counters of sketch values: they only rank values, so sharing one does no harm.
+COUNTERS = 1 << 18
 #: How far, in standard deviations, a sketch may miss the true similarity.
 DEVIATIONS = 6
 
@@ -59,10 +59,11 @@ def _sketches(text: Column, words: int, size: int) -> Column:
     return sketches(text)
 
 
-def _ranked(counts, percent: int) -> object:
+def _ranked(counts, shared_values, percent: int) -> object:
     """How common a sketch's values are on average, and its rarest ones.
 
     Two similar sketches surely share one of them, as both rank values alike.
+    Values that no other sketch has are left out.
     """
     share = percent / 100
     expected = math.floor(SKETCH * share - DEVIATIONS * math.sqrt(SKETCH * share * (1 - share)))
@@ -76,6 +77,7 @@ def _ranked(counts, percent: int) -> object:
             shared = max(1, -(-n * percent // 100) if whole else expected)
             seen = counts.value[values & (COUNTERS - 1)]
             rarest = values[np.lexsort((values, seen))[: len(values) - shared + 1]]
+            rarest = rarest[may_hold(shared_values.value, rarest)]
             out.append({"weight": float(seen.mean()), "values": np.sort(rarest)})
         return pa.array(out, pa.struct({"weight": pa.float64(), "values": pa.list_(pa.int64())}))
 
@@ -92,9 +94,14 @@ def _full_sets(nodes, words: int) -> object:
     return full_sets
 
 
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose union sketch, then whose full sets, are similar enough."""
-    sketch = lambda node: classes.select(F.col("node").alias(node), F.col("sketch").alias(f"s{node}"), F.col("n").alias(f"n{node}"))
+    sketch = lambda node: classes.select(F.col("node").alias(node), F.col("sketch").alias(f"s{node}"))
     union = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, SKETCH)
     both = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
     share = percent / 100
@@ -103,11 +110,10 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
         pairs.join(sketch("a"), "a")
         .join(sketch("b"), "b")
         .where(both >= F.least(F.size(union), F.lit(SKETCH)) * share - margin)
-        .where((F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent))
         .select("a", "b")
     )
     likely = stored(likely, "likely-pairs")
-    nodes = seen_filter(likely.select(F.explode(F.array("a", "b"))))
+    nodes = seen_filter(likely.select(F.explode(F.array("a", "b"))), bits=FILTER_BITS // 2)
     sets = docs.select(F.col("doc_id").alias("id"), _full_sets(nodes, words)("doc_id", "text").alias("set"))
     sets = stored(sets.where("set is not null and size(set) > 0"), "sets")
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -134,17 +140,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = docs.select("doc_id", _sketches(F.col("text"), words, SKETCH).alias("s")).select("doc_id", "s.*")
     rows = stored(rows, "sketches")
     linkable = rows.where("n > 0 and doc_id is not null")
-    nodes = linkable.groupBy("set").agg(F.min("doc_id").alias("node"))
-    classes = linkable.join(nodes, "set").where("doc_id = node").select("node", "n", "sketch").distinct()
+    classes = linkable.groupBy("set").agg(
+        F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
+    )
     classes = stored(classes, "classes")
 
     lists = _lists(classes, percent)
-    hubs = lists.groupBy("value").agg(F.count("*").alias("size"), F.max(F.struct("weight", "node")).alias("hub"))
+    hubs = lists.groupBy("value").agg(F.count("*").alias("size"), F.max(F.struct("weight", "node", "n")).alias("hub"))
     # Stored, so that joins with it can split the longest lists.
-    hubs = stored(hubs.where("size > 1").select("value", F.col("hub.node").alias("hub")), "hubs")
+    hubs = stored(hubs.where("size > 1").select("value", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")), "hubs")
     central = (
         lists.join(hubs, "value")
-        .where("node != hub")
+        .where((F.col("node") != F.col("hub")) & _alike("n", "hub_n", percent))
         .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
         .distinct()
     )
@@ -152,7 +159,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rest = _across(lists, hubs, connected_components(links), percent)
     links = links.unionByName(_confirmed(rest, classes, docs, words, percent))
     components = connected_components(links)
-    members = nodes.join(components, "node", "left").select("set", F.coalesce("component", "node").alias("component_id"))
+    members = classes.select("set", "node").join(components, "node", "left").select("set", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("n") > 0, F.col("component_id"))
     return (
         rows.select("doc_id", "n", "set")
@@ -165,11 +172,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 def _lists(classes: DataFrame, percent: int) -> DataFrame:
     """The inverted lists: a row for each class and each of its rarest sketch values."""
+    values = classes.select(F.explode("sketch").alias("value"))
     slot = F.col("value").bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
-    seen = classes.select(F.explode("sketch").alias("value")).groupBy(slot.alias("slot")).count().toArrow()
+    seen = values.groupBy(slot.alias("slot")).count().toArrow()
     counts = np.zeros(COUNTERS, dtype=np.int64)
     counts[seen["slot"].to_numpy()] = seen["count"].to_numpy()
-    ranked = _ranked(classes.sparkSession.sparkContext.broadcast(counts), percent)
+    ranked = _ranked(classes.sparkSession.sparkContext.broadcast(counts), seen_filter(values, times=2, bits=FILTER_BITS // 2), percent)
     ranked = classes.select("node", "n", ranked("sketch", "n").alias("r")).select("node", "n", "r.*")
     return stored(ranked, "ranked").select("*", F.explode("values").alias("value"))
 
@@ -191,7 +199,7 @@ def _across(lists: DataFrame, hubs: DataFrame, components: DataFrame, percent: i
     return (
         outside.join(rows, F.col("value_a") == F.col("value"))
         .where("component_a != component and (node_a < node or component = core)")
-        .where((F.col("n_a") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("n_a") * percent))
+        .where(_alike("n_a", "n", percent))
         .where(first_shared == F.col("value"))
         .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
     )

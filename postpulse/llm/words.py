@@ -3,7 +3,7 @@
 A text is folded and cut into words byte by byte: every byte value is either a
 separator or maps to the byte it counts as. Words are maximal runs of
 non-separators. Each gets a 64-bit hash of its bytes; texts are taken in
-slices of a few MB, so memory follows the longest text, not the batch.
+slices of half a MB, so memory follows the longest text, not the batch.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _WHITE = b"\t\n\x0b\f\r "
 _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
