@@ -47,12 +47,12 @@ def resolve_interval(start=None, end=None, now=None, span: dt.timedelta = DEFAUL
     """Half-open interval bounds: `end` defaults to `now`, `start` to `now - span`.
 
     Each bound defaults on its own, so an old `end` without `start` yields an
-    empty interval. A start after the end is an error.
+    empty interval. A given start after a given end is an error.
     """
     now_t = to_datetime(now) if now is not None else dt.datetime.now(UTC)
     lo = to_datetime(start) if start is not None else now_t - span
     hi = to_datetime(end) if end is not None else now_t
-    if lo > hi:
+    if lo > hi and start is not None and end is not None:
         raise ValueError(f"start {lo} is after end {hi}")
     return lo, hi
 
@@ -70,9 +70,8 @@ def truncate_seconds(c: str | Column) -> Column:
 
 def utc_text(c: str | Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss` in UTC whatever the session time zone."""
-    return F.date_format(
-        F.to_utc_timestamp(_col(c), F.current_timezone()), "yyyy-MM-dd HH:mm:ss"
-    )
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=F.unix_seconds(_col(c)))).cast("string")
 
 
 def hour_start(c: str | Column) -> Column:

@@ -25,8 +25,6 @@ def newest_first() -> list[Column]:
 def check_count(count) -> int:
     """A row count must be a non-negative integer."""
     if isinstance(count, bool) or not isinstance(count, int):
-        if isinstance(count, str) and count.strip().isdigit():
-            return int(count.strip())
         raise ValueError(f"count must be a non-negative integer, got {count!r}")
     if count < 0:
         raise ValueError(f"count must be a non-negative integer, got {count!r}")

@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse.functions.time import utc_text
 from postpulse import schemas
 from postpulse.functions.sentiment import Lexicon
 from postpulse.operators import analytics, audit, export, lookups, normalize, rankings, stats
@@ -34,13 +35,25 @@ def test_interval_is_half_open(spark):
 def test_interval_defaults_are_independent(spark):
     w = wishes_df(spark, [wish(1, 7, "a", 0)])
     prof = spark.createDataFrame([(7, "u", "p")], schemas.PROFILES)
-    # An old end without a start means start = now - 10 minutes > end: an error.
+    # An old end without a start leaves nothing between now - 10 minutes and the end.
+    assert lookups.wishes_in_interval(w, prof, end=at(-3600), now=at(0)).count() == 0
     with pytest.raises(ValueError):
-        lookups.wishes_in_interval(w, prof, end=at(-3600), now=at(0))
+        lookups.wishes_in_interval(w, prof, start=at(0), end=at(-3600))
     assert lookups.wishes_in_interval(w, prof, now=at(1)).count() == 1
     assert lookups.wishes_in_interval(w, prof, now=at(601)).count() == 0
 
 
+def test_utc_text_on_the_day_clocks_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        first = int(dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc).timestamp())
+        hours = spark.range(24).select(utc_text(F.timestamp_seconds(F.lit(first) + F.col("id") * 3600))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[0] for r in hours] == [f"2024-03-10 {h:02d}:00:00" for h in range(24)]
+
+
 def test_every_wish_a_day_old(spark):
     w = wishes_df(spark, [wish(1, 7, "a", -86400), wish(2, 7, "b", -86400)])
     prof = spark.createDataFrame([(7, "u", "p")], schemas.PROFILES)
@@ -141,10 +154,10 @@ def test_batch_mean_fallbacks(spark):
     assert stats.batch_counts(zeros, zero_is_neutral=True).first().sentiment_average == 2.0
 
 
-# Four made-up 40-second rows and four 20-minute rows, at offsets in seconds
-# from T0 = 2024-01-15 12:00:00 UTC.
-S40 = [(-160, 164, 19, 0, 2.0), (-120, 184, 22, 1, 1.58), (-80, 156, 24, 2, 3.45), (-40, 175, 27, 0, 2.0)]
-S20 = [(-4800, 32045, 8262, 152, 1.86), (-3600, 34105, 8451, 121, 1.58), (-2400, 18812, 9571, 114, 2.45), (-1200, 28411, 8225, 163, 2.25)]
+# Made-up statistics: three 40-second rows and three 20-minute rows, at offsets
+# in seconds from T0 = 2024-01-15 12:00:00 UTC.
+S40 = [(-200, 10, 6, 1, 1.0), (-90, 20, 9, 3, 3.0), (-15, 30, 12, 0, 2.0)]
+S20 = [(-7140, 1000, 400, 5, 1.5), (-5940, 2000, 700, 10, 2.5), (-4740, 4000, 900, 20, 3.5)]
 
 
 def _tier(spark, rows):
@@ -156,18 +169,18 @@ def test_rollup_20m_of_seeded_rows(spark):
     assert len(row) == 1
     r = row[0]
     assert r.datetime == dt.datetime(2024, 1, 15, 12, 1)
-    assert (r.tweets_total, r.tweets_english, r.wishes_total) == (679, 92, 3)
-    assert r.sentiment_average == pytest.approx(2.2575)
+    assert (r.tweets_total, r.tweets_english, r.wishes_total) == (60, 27, 4)
+    assert r.sentiment_average == pytest.approx(2.0)
     weighted = stats.rollup_20m(_tier(spark, S40), weighted=True).first()
-    assert weighted.sentiment_average == pytest.approx(2.826667, abs=1e-6)
+    assert weighted.sentiment_average == pytest.approx(2.5)
 
 
 def test_rollup_1d_of_seeded_rows(spark):
     r = stats.rollup_1d(_tier(spark, S20)).collect()
     assert len(r) == 1
     assert r[0].datetime == dt.datetime(2024, 1, 16, 0, 2)
-    assert (r[0].tweets_total, r[0].tweets_english, r[0].wishes_total) == (113373, 34509, 550)
-    assert r[0].sentiment_average == pytest.approx(2.035)
+    assert (r[0].tweets_total, r[0].tweets_english, r[0].wishes_total) == (7000, 2000, 35)
+    assert r[0].sentiment_average == pytest.approx(2.5)
 
 
 def test_rollup_bucket_edges(spark):
@@ -201,9 +214,9 @@ def test_bad_arguments(spark):
     with pytest.raises(ValueError):
         lookups.latest_wishes(w, prof, -1)
     with pytest.raises(ValueError):
-        lookups.latest_wishes(w, prof, "invalid")
+        lookups.latest_wishes(w, prof, "5")
     with pytest.raises(TypeError):
-        lookups.wish_by_id(w, prof, "889977")
+        lookups.wish_by_id(w, prof, "12")
     with pytest.raises(ValueError):
         stats.stats_series({"40s": None}, "5m")
     links = spark.createDataFrame([(B + 1, "x")], schemas.HASHTAG_LINKS)
