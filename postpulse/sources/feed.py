@@ -10,6 +10,13 @@ from postpulse import schemas
 from postpulse.tables import table_path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Asks the path's own file system, which need not be a local one."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over one landed table, with its declared schema.
 
@@ -20,7 +27,7 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_t
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 

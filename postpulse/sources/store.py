@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse import schemas
 from postpulse.functions.time import utc_date
@@ -74,13 +75,17 @@ class BatchStore:
         schema = schema or schemas.TABLES[name]
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
+        # Declared, not inferred: batches without rows leave no file to infer from.
+        partitions = [T.StructField(BATCH, T.LongType()), T.StructField(EVENT_DATE, T.DateType())]
+        declared = T.StructType([*schema.fields, *[p for p in partitions if p.name not in schema.fieldNames()]])
+        reader = self.spark.read.schema(declared).option("basePath", self.path(name))
         folders = self._date_folders(name, *dates) if dates is not None else None
         if folders is not None:
             if not folders:
                 return self.spark.createDataFrame([], schema)
-            df = self.spark.read.option("basePath", self.path(name)).parquet(*folders)
+            df = reader.parquet(*folders)
         else:
-            df = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
+            df = reader.parquet(self.path(name))
         if before_batch is not None:
             df = df.where(F.col(BATCH) < F.lit(before_batch))
         if dates is not None:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from postpulse import schemas
 from postpulse.functions import text as tx
-from postpulse.functions.sentiment import Lexicon
+from postpulse.functions.sentiment import Lexicon, score_column_or_join
 from postpulse.functions.time import stats_window_end
 from postpulse.operators import normalize, stats
 from postpulse.operators.partitioning import spread_if_narrow
@@ -88,7 +88,7 @@ class WishIngest:
         self,
         spark: SparkSession,
         store: BatchStore,
-        lexicon: Lexicon,
+        lexicon: Lexicon | DataFrame,
         lang: str = tx.WISH_LANG,
         terms=tx.WISH_TERMS,
         first_per_id: Callable[[DataFrame], DataFrame] | None = None,
@@ -110,7 +110,11 @@ class WishIngest:
         """The batch with a score on wish rows, computed once and kept, so new
         wishes and the statistics share one scoring pass."""
         wish = tx.is_wish("lang", "text", self.lang, self.terms)
-        scored = spread_if_narrow(posts).withColumn("sentiment", F.when(wish, self.lexicon.score("text")))
+        scored = spread_if_narrow(posts)
+        if isinstance(self.lexicon, Lexicon):
+            scored = scored.withColumn("sentiment", F.when(wish, self.lexicon.score("text")))
+        else:
+            scored = score_column_or_join(scored, self.lexicon, "text").withColumn("sentiment", F.when(wish, F.col("sentiment")))
         return scored.persist(StorageLevel.MEMORY_AND_DISK)
 
     def process(self, posts: DataFrame, batch_id: int) -> None:

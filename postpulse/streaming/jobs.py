@@ -36,11 +36,10 @@ ROLLUP_DELAY = dt.timedelta(minutes=2)
 SEEN_IDS = T.StructType([T.StructField("id", T.LongType())])
 
 
-def _lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
-    lex = Lexicon.from_table(Tables(spark, tables_dir).polarity_words)
-    if lex is None:
-        raise ValueError("the polarity lexicon is too large to inline into a streaming scorer")
-    return lex
+def _lexicon(spark: SparkSession, tables_dir: str) -> Lexicon | DataFrame:
+    """The lexicon, or its table if it is too large to inline."""
+    words = Tables(spark, tables_dir).polarity_words
+    return Lexicon.from_table(words) or words
 
 
 def _root(spark: SparkSession, store_dir: str | None, purpose: str) -> str:
@@ -153,7 +152,7 @@ def _trend_job(spark, tables_dir, store_dir, kind: str, max_files_per_trigger):
             T.StructField("count", T.LongType()),
         ]
     )
-    return windows.emitted(out_schema)
+    return windows.result().select(*out_schema.fieldNames())
 
 
 def sliding_trend_hashtags(spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -210,7 +209,7 @@ def _stream_rollup(spark, tables_dir, store_dir, source: str, target: str, bucke
     rows = read_stream(spark, tables_dir, source, max_files_per_trigger)
     run_stream(rows, handle, os.path.join(root, "checkpoint"))
     windows.flush()
-    return windows.emitted(schemas.STATS)
+    return windows.result().select(*schemas.STATS_COLUMNS)
 
 
 def stream_rollup_20m(spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

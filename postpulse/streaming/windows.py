@@ -25,8 +25,10 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("emitted_upto", T.TimestampType()),
     ]
 )
-# Naive, like the times collected from the session (whose zone it shares).
-FAR_FUTURE = dt.datetime(9999, 1, 1)
+
+
+#: The batch number under which windows still open are stored.
+OPEN_WINDOWS = -1
 
 
 class WindowedPartials:
@@ -73,7 +75,7 @@ class WindowedPartials:
         if lo is not None or hi is not None:
             dates = (
                 None if lo is None else (lo - dt.timedelta(days=1)).date(),
-                None if hi is None or hi >= FAR_FUTURE else (hi + dt.timedelta(days=1)).date(),
+                None if hi is None else (hi + dt.timedelta(days=1)).date(),
             )
         return self.store.appended(f"{self.name}_partials", before, self.partial_schema, dates)
 
@@ -93,17 +95,23 @@ class WindowedPartials:
         return prog.agg(F.max("batch_id")).first()[0]
 
     def flush(self) -> None:
-        """Emits every window not yet emitted (the end of a bounded run).
+        """Writes the windows still open, as they stand, to a partition of their own.
 
-        Rewrites the last batch's emission with no upper bound, so windows
-        it had already emitted are written once, not twice.
+        The next flush replaces it, and progress is left alone: later files
+        can still add to these windows and close them.
         """
         last = self.last_batch()
         if last is None:
             return
-        seen, _ = self._progress(last + 1)
-        _, emitted = self._progress(last)
-        self._emit(last, emitted, FAR_FUTURE, seen)
+        _, closed = self._progress(last + 1)
+        rows = self.partials(last, closed)
+        if closed is not None:
+            rows = rows.where(F.col(self.end_col) > F.lit(closed))
+        self.store.write_batch(self.name, self.finish(rows), OPEN_WINDOWS)
+
+    def result(self) -> DataFrame:
+        """Every window over all rows so far, late ones and open windows included."""
+        return self.finish(self.partials())
 
     def _emit(self, batch_id, lo, hi, seen) -> None:
         end = F.col(self.end_col)
@@ -118,7 +126,3 @@ class WindowedPartials:
         progress = self.spark.createDataFrame([(seen, hi)], PROGRESS_SCHEMA)
         self.store.write_batch(f"{self.name}_progress", progress, batch_id)
         self._last = (batch_id, seen, hi)
-
-    def emitted(self, schema: T.StructType) -> DataFrame:
-        """Every emitted window row, across batches."""
-        return self.store.appended(self.name, None, schema)
