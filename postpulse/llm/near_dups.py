@@ -7,9 +7,10 @@ sketches as of their sets, so each class enters only the lists of its rarest
 values. Classes that share a list are compared by the sketch of their union,
 and the pairs that remain by their full sets.
 
-A list may hold a large part of the corpus. So each list is first compared with
-its most central class alone; the classes that this connects need no further
-comparison with one another. Then all pairs that are left in lists are compared.
+A list may hold a large part of the corpus. So its classes are compared where
+they meet, by a parity table of their sets, and only likely pairs leave the
+join. And each list is first compared with its most central class alone; the
+classes that this connects need no further comparison with one another.
 """
 
 from __future__ import annotations
@@ -28,11 +29,16 @@ from postpulse.llm.filters import FILTER_BITS, may_hold, seen_filter
 from postpulse.llm.scratch import stored
 from postpulse.llm.words import WHITE_SPACE_FOLDED, as_bytes, hash_windows, hash_words, text_slices
 
-SKETCH = 64
+SKETCH = 32
 #: Counters of sketch values: they only rank values, so sharing one does no harm.
 COUNTERS = 1 << 18
 #: How far, in standard deviations, a sketch may miss the true similarity.
 DEVIATIONS = 6
+#: Lists in which a class is compared with the most central class.
+HUB_LISTS = 8
+#: Bits of a parity table, in words of 64. Sets of that many shingles and more are thinned for it.
+PARITY_WORDS = 8
+PARITY = [f"p{i}" for i in range(PARITY_WORDS)]
 
 
 def shingle_sets(texts: pa.Array, words: int):
@@ -44,23 +50,40 @@ def shingle_sets(texts: pa.Array, words: int):
             yield np.unique(hash_windows(own, min(words, len(own)) or 1).view(np.int64))
 
 
-def _sketches(text: Column, words: int, size: int) -> Column:
-    kind = pa.struct({"n": pa.int64(), "set": pa.binary(), "sketch": pa.list_(pa.int64())})
+def parity_table(shingles: np.ndarray, level: int) -> np.ndarray:
+    """For each slot, whether an odd number of shingles falls into it; a 2 ** level-th of them count.
 
-    @F.arrow_udf("struct<n: bigint, set: binary, sketch: array<bigint>>")
+    Two tables differ in no more slots than there are shingles that only one set has.
+    """
+    counted = shingles[shingles & ((1 << level) - 1) == 0]
+    slots = np.bincount((counted >> 20) & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS)
+    return np.packbits((slots & 1).astype(np.uint8)).view(np.int64)
+
+
+def parity_levels(size: int, percent: int) -> list[int]:
+    """The levels at which a set of this size meets all similar ones that are no smaller, and its own first."""
+    level = lambda n: max(0, n.bit_length() - (64 * PARITY_WORDS - 1).bit_length())
+    return list(range(level(size), level(size * 100 // percent) + 1))
+
+
+def _sketches(text: Column, words: int, percent: int) -> Column:
+    parity = pa.list_(pa.struct({"level": pa.int32(), "bits": pa.list_(pa.int64())}))
+    kind = pa.struct({"n": pa.int64(), "set": pa.binary(), "sketch": pa.list_(pa.int64()), "parity": parity})
+
+    @F.arrow_udf("struct<n: bigint, set: binary, sketch: array<bigint>, parity: array<struct<level: int, bits: array<bigint>>>>")
     def sketches(texts: pa.Array) -> pa.Array:
-        sets = list(shingle_sets(texts, words))
-        parts = [np.array([len(s) for s in sets], dtype=np.int64), [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]]
-        ends = np.cumsum([0] + [min(len(s), size) for s in sets]).astype(np.int32)
-        values = np.concatenate([s[:size] for s in sets]) if sets else np.zeros(0, dtype=np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
-        return pa.StructArray.from_arrays([pa.array(parts[0]), pa.array(parts[1], pa.binary()), lists], fields=list(kind))
+        out = []
+        for own in shingle_sets(texts, words):
+            tables = [{"level": k, "bits": parity_table(own, k)} for k in parity_levels(len(own), percent)]
+            digest = xxhash.xxh3_128_digest(own.tobytes())
+            out.append({"n": len(own), "set": digest, "sketch": own[:SKETCH].copy(), "parity": tables})
+        return pa.array(out, kind)
 
     return sketches(text)
 
 
 def _ranked(counts, shared_values, percent: int) -> object:
-    """How common a sketch's values are on average, and its rarest ones.
+    """How common a sketch's values are on average, and its rarest ones, the rarest first.
 
     Two similar sketches surely share one of them, as both rank values alike.
     Values that no other sketch has are left out.
@@ -78,7 +101,7 @@ def _ranked(counts, shared_values, percent: int) -> object:
             seen = counts.value[values & (COUNTERS - 1)]
             rarest = values[np.lexsort((values, seen))[: len(values) - shared + 1]]
             rarest = rarest[may_hold(shared_values.value, rarest)]
-            out.append({"weight": float(seen.mean()), "values": np.sort(rarest)})
+            out.append({"weight": float(seen.mean()), "values": rarest})
         return pa.array(out, pa.struct({"weight": pa.float64(), "values": pa.list_(pa.int64())}))
 
     return ranked
@@ -94,9 +117,14 @@ def _full_sets(nodes, words: int) -> object:
     return full_sets
 
 
-def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough."""
-    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+def _likely(a: str, b: str, percent: int) -> Column:
+    """Whether two rows of lists can be similar enough by the sizes and the parity tables of their sets."""
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    differing = sum(F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITY)
+    level = F.col(f"{a}.level")
+    most = (n_a + n_b) * ((100 - percent) / (100 + percent)) / F.pow(F.lit(2.0), level)
+    margin = F.when(level > 0, F.sqrt(most) * DEVIATIONS).otherwise(1e-6)
+    return (n_a * 100 >= n_b * percent) & (n_b * 100 >= n_a * percent) & (differing <= most + margin)
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -137,26 +165,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     as linked, so repeated rows are kept or dropped together.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows = docs.select("doc_id", _sketches(F.col("text"), words, SKETCH).alias("s")).select("doc_id", "s.*")
+    rows = docs.select("doc_id", _sketches(F.col("text"), words, percent).alias("s")).select("doc_id", "s.*")
     rows = stored(rows, "sketches")
     linkable = rows.where("n > 0 and doc_id is not null")
     classes = linkable.groupBy("set").agg(
-        F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n", "sketch", "parity")]
     )
     classes = stored(classes, "classes")
 
-    lists = _lists(classes, percent)
-    hubs = lists.groupBy("value").agg(F.count("*").alias("size"), F.max(F.struct("weight", "node", "n")).alias("hub"))
-    # Stored, so that joins with it can split the longest lists.
-    hubs = stored(hubs.where("size > 1").select("value", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")), "hubs")
-    central = (
-        lists.join(hubs, "value")
-        .where((F.col("node") != F.col("hub")) & _alike("n", "hub_n", percent))
-        .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-        .distinct()
-    )
-    links = stored(_confirmed(central, classes, docs, words, percent), "links")
-    rest = _across(lists, hubs, connected_components(links), percent)
+    ranked = _rarest_values(classes, percent)
+    links = stored(_confirmed(_with_hubs(ranked, percent), classes, docs, words, percent), "links")
+    rest = _across(ranked, connected_components(links), percent)
     links = links.unionByName(_confirmed(rest, classes, docs, words, percent))
     components = connected_components(links)
     members = classes.select("set", "node").join(components, "node", "left").select("set", F.coalesce("component", "node").alias("component_id"))
@@ -170,36 +189,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _lists(classes: DataFrame, percent: int) -> DataFrame:
-    """The inverted lists: a row for each class and each of its rarest sketch values."""
+def _rarest_values(classes: DataFrame, percent: int) -> DataFrame:
+    """Each class with the sketch values in whose lists it belongs."""
     values = classes.select(F.explode("sketch").alias("value"))
     slot = F.col("value").bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
     seen = values.groupBy(slot.alias("slot")).count().toArrow()
     counts = np.zeros(COUNTERS, dtype=np.int64)
     counts[seen["slot"].to_numpy()] = seen["count"].to_numpy()
     ranked = _ranked(classes.sparkSession.sparkContext.broadcast(counts), seen_filter(values, times=2, bits=FILTER_BITS // 2), percent)
-    ranked = classes.select("node", "n", ranked("sketch", "n").alias("r")).select("node", "n", "r.*")
-    return stored(ranked, "ranked").select("*", F.explode("values").alias("value"))
-
-
-def _across(lists: DataFrame, hubs: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a list but no component yet, each pair once.
-
-    In each pair, one class at least is outside the component of the list's hub.
-    """
-    hub = hubs.join(components.select(F.col("node").alias("hub"), F.col("component").alias("core")), "hub", "left")
-    rows = (
-        lists.join(hub.select("value", F.coalesce("core", "hub").alias("core")), "value")
-        .join(components, "node", "left")
-        .select("value", "node", "n", "values", "core", F.coalesce("component", "node").alias("component"))
-    )
-    rows = stored(rows, "lists")
-    outside = rows.where("component != core").select([F.col(c).alias(f"{c}_a") for c in rows.columns])
-    first_shared = F.array_min(F.array_intersect("values_a", "values"))
-    return (
-        outside.join(rows, F.col("value_a") == F.col("value"))
-        .where("component_a != component and (node_a < node or component = core)")
-        .where(_alike("n_a", "n", percent))
-        .where(first_shared == F.col("value"))
-        .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
-    )
+    ranked = classes.select("node", "n", "parity", ranked("sketch", "n").alias("r")).select("node", "n", "parity", "r.*")
+    return stored(ranked, "ranked")
+
+
+def _lists(ranked: DataFrame, values: Column, *columns: str) -> DataFrame:
+    """The inverted lists: a row for each class, each of these values and each level of its parity tables."""
+    rows = ranked.select("node", "n", *columns, values.alias("values"), F.explode("parity").alias("parity"))
+    bits = [F.col("parity.bits")[i].alias(p) for i, p in enumerate(PARITY)]
+    return rows.select(F.explode("values").alias("value"), F.col("parity.level").alias("level"), "node", "n", *columns, *bits)
+
+
+def _with_hubs(ranked: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs of a class and the most central class of a list, each pair once."""
+    lists = _lists(ranked, F.slice("values", 1, HUB_LISTS), "weight")
+    hub = F.max(F.struct("weight", "node", "n", *PARITY)).alias("hub")
+    hubs = lists.groupBy("value", "level").agg(F.count("*").alias("size"), hub).where("size > 1")
+    # Stored, so that the join can split the longest lists.
+    hubs = stored(hubs.select("value", "level", "hub.*"), "hubs")
+    a, b = lists.alias("a"), hubs.alias("b")
+    same_list = (F.col("a.value") == F.col("b.value")) & (F.col("a.level") == F.col("b.level"))
+    pairs = a.join(b, same_list & (F.col("a.node") != F.col("b.node")) & _likely("a", "b", percent))
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+
+def _across(ranked: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs of classes that share a list but no component yet, each pair once."""
+    known = ranked.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    lists = _lists(stored(known.drop("weight"), "known"), F.col("values"), "component")
+    a, b = lists.alias("a"), lists.alias("b")
+    same_list = (F.col("a.value") == F.col("b.value")) & (F.col("a.level") == F.col("b.level"))
+    apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+    pairs = a.join(b, same_list & apart & _likely("a", "b", percent))
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()

@@ -2,10 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse.session import new_run_dir
 
+#: Texts go to Python workers in batches of about this size, so memory does not follow the number of rows.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(BATCH_SETTING, None)
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(BATCH_SETTING)
+        else:
+            spark.conf.set(BATCH_SETTING, before)
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Writes df once and returns the written table.
@@ -15,5 +35,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = new_run_dir(spark, purpose)
-    df.write.parquet(path)
+    with _small_batches(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,5 +1,6 @@
 """Line, passage and near-duplicate removal against plain versions over all rows."""
 
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -122,6 +123,23 @@ def test_copies_of_one_original_that_differ_among_each_other(spark):
     assert {component for _, component, _ in want.values()} == {0}
 
 
+def test_long_texts_whose_sets_are_thinned_for_comparison(spark):
+    """Made-up texts around the sizes at which parity tables take fewer shingles."""
+    rng = random.Random(5)
+    rows = []
+    for size in (470, 510, 515, 900, 1020, 1030, 2100, 4000):
+        base = [f"w{rng.randrange(3000)}" for _ in range(size)]
+        rows.append((len(rows), " ".join(base)))
+        for edits in (0.01, 0.03, 0.05, 0.06, 0.1):
+            own = [f"x{rng.randrange(3000)}" if rng.random() < edits else w for w in base]
+            rows.append((len(rows), " ".join(own + base[: rng.randrange(3)])))
+        rows.append((len(rows), " ".join(base[: size * 81 // 100])))
+    want = groups_by_all_pairs(rows, 2, 80)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r[0]: tuple(r[1:]) for r in near_duplicates(docs, 2, 80).collect()} == want
+    assert 20 < sum(not kept for _, _, kept in want.values()) < len(rows) - 8
+
+
 def test_repeated_rows_and_null_ids(repeated_docs):
     rows = repeated_docs.count()
     near = near_duplicates(repeated_docs, 2, 80)
