@@ -36,6 +36,8 @@ COUNTERS = 1 << 18
 DEVIATIONS = 6
 #: Lists in which a class is compared with the most central class.
 HUB_LISTS = 8
+#: Preceding values by which two classes tell in a list that they have met before.
+BEFORE = 4
 #: Bits of a parity table, in words of 64. Sets of that many shingles and more are thinned for it.
 PARITY_WORDS = 8
 PARITY = [f"p{i}" for i in range(PARITY_WORDS)]
@@ -222,11 +224,20 @@ def _with_hubs(ranked: DataFrame, percent: int) -> DataFrame:
 
 
 def _across(ranked: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of classes that share a list but no component yet, each pair once."""
+    """Likely pairs of classes that share a list but no component yet, each pair once.
+
+    Similar classes meet in many lists. A row carries the values that precede its
+    own in ascending order; where those of two rows overlap, the pair has met in
+    an earlier list. In the first list of a pair they never overlap.
+    """
     known = ranked.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    lists = _lists(stored(known.drop("weight"), "known"), F.col("values"), "component")
+    known = stored(known.drop("weight").withColumn("values", F.sort_array("values")), "known")
+    before = lambda i: F.slice("values", F.greatest(i - BEFORE, F.lit(0)) + 1, F.least(i, F.lit(BEFORE)))
+    places = F.transform("values", lambda value, i: F.named_struct(F.lit("value"), value, F.lit("before"), before(i)))
+    lists = _lists(known, places, "component").withColumns({"before": F.col("value.before"), "value": F.col("value.value")})
     a, b = lists.alias("a"), lists.alias("b")
     same_list = (F.col("a.value") == F.col("b.value")) & (F.col("a.level") == F.col("b.level"))
     apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
-    pairs = a.join(b, same_list & apart & _likely("a", "b", percent))
+    first = ~F.arrays_overlap("a.before", "b.before")
+    pairs = a.join(b, same_list & apart & _likely("a", "b", percent) & first)
     return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
