@@ -86,6 +86,23 @@ def sentiment_by_hour(wishes: DataFrame) -> DataFrame:
     )
 
 
+def opinion_by_term(scored_posts: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Per UTC hour and term: posts that carry it (case-sensitive substring),
+    their mean score and the share of each display label."""
+    terms = list(dict.fromkeys(terms))
+    if not terms or not all(isinstance(t, str) and t.strip() for t in terms):
+        raise ValueError("terms must be non-blank strings")
+    carried = F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.contains("text", t))
+    rows = scored_posts.select(hour_start("created_at").alias("hour"), "sentiment", F.explode(carried).alias("term"))
+    counts = rows.groupBy("hour", "term").agg(
+        F.count(F.lit(1)).alias("posts"), _mean_valid().alias("sentiment_average"), *_label_counts()
+    )
+    labels = ["very_negative", "negative", "neutral", "positive", "very_positive"]
+    return counts.select(
+        "hour", "term", "posts", "sentiment_average", *[(F.col(c) / F.col("posts")).alias(c) for c in labels]
+    )
+
+
 def daily_mean_sentiment(wishes: DataFrame) -> DataFrame:
     """Per UTC day: wishes, scored wishes and the mean (2.0 when none is scored)."""
     stored = wishes_once_per_id(wishes).where(F.col("created_at").isNotNull())

@@ -13,8 +13,9 @@ from postpulse.functions import sentiment as sn
 from postpulse.functions import text as tx
 from postpulse.operators import analytics, approx, lateness, normalize, stats
 from postpulse.operators.partitioning import spread_if_narrow
-from postpulse.plans import params
+from postpulse.session import new_run_dir
 from postpulse.sources import raw as rawsrc
+from postpulse.sources.store import BatchStore
 from postpulse.tables import Tables
 
 
@@ -39,8 +40,6 @@ def filter_interval(spark: SparkSession, tables_dir: str, start=None, end=None,
     from postpulse.functions.time import in_interval, resolve_interval
 
     feed = Tables(spark, tables_dir).post_feed
-    if start is None and end is None and now is None:
-        start, end, now = params.report_interval(feed)
     lo, hi = resolve_interval(start, end, now)
     return feed.where(in_interval("created_at", lo, hi))
 
@@ -195,6 +194,12 @@ def topic_tracking(spark: SparkSession, tables_dir: str, topics=None) -> DataFra
     return analytics.topic_tracking(scored(posts.where(any_topic), t.polarity_words, source=t.post_feed), topics)
 
 
+def opinion_by_term(spark: SparkSession, tables_dir: str, terms=tx.WISH_TERMS) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    posts = analytics.english_posts_once(t.post_feed).where(tx.contains_any("text", terms))
+    return analytics.opinion_by_term(scored(posts, t.polarity_words, source=t.post_feed), terms)
+
+
 def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_authors(Tables(spark, tables_dir).post_feed)
 
@@ -212,9 +217,10 @@ def late_post_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_post_report(Tables(spark, tables_dir).post_feed)
 
 
-def parse_raw_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed statuses of the raw lines (rejects are in `raw_line_rejects`)."""
-    posts, _ = rawsrc.parse_raw_statuses(Tables(spark, tables_dir).raw_statuses)
+def parse_raw_statuses(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Typed statuses of the raw lines; malformed lines go to the store's quarantine."""
+    posts, rejects = rawsrc.parse_raw_statuses(Tables(spark, tables_dir).raw_statuses)
+    BatchStore(spark, store_dir or new_run_dir(spark, "raw")).write_batch("quarantine", rejects, 0)
     return posts
 
 
@@ -620,3 +626,23 @@ WHERE NOT regexp_matches(payload, '^\\s*$')
                         AND json_extract_string(payload, '$.delete') IS NOT NULL END, false)
   AND line_id NOT IN (SELECT line_id FROM statuses)
 """
+
+OPINION_BY_TERM_SQL = f"""
+WITH english AS (
+  SELECT * FROM post_feed WHERE lang = 'en'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at NULLS LAST, text NULLS LAST, created_at NULLS LAST) = 1
+),
+{text_scores_cte("english")},
+carried AS (
+  SELECT timezone('UTC', date_trunc('hour', timezone('UTC', e.created_at))) AS hour, t.term, s.sentiment
+  FROM english e JOIN (VALUES ('wish'), ('hope'), ('pray')) t(term) ON contains(e.text, t.term)
+  LEFT JOIN text_scores s ON s.text = e.text
+)
+SELECT hour, term, count(*) AS posts, avg(sentiment) AS sentiment_average,
+       count(*) FILTER (WHERE sentiment <= 1) / count(*) AS very_negative,
+       count(*) FILTER (WHERE sentiment > 1 AND sentiment < 2) / count(*) AS negative,
+       count(*) FILTER (WHERE sentiment = 2) / count(*) AS neutral,
+       count(*) FILTER (WHERE sentiment > 2 AND sentiment < 3) / count(*) AS positive,
+       count(*) FILTER (WHERE sentiment >= 3) / count(*) AS very_positive
+FROM carried GROUP BY hour, term
+"""

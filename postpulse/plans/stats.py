@@ -79,16 +79,19 @@ def expire_stats_20m(spark: SparkSession, tables_dir: str, now=None, out_dir: st
 def maintain_stats_tiers(spark: SparkSession, tables_dir: str, now=None, out_dir: str | None = None) -> DataFrame:
     """Roll up, then expire, and publish a new version of each tier.
 
-    Rerunning with the same `now` over the published versions changes
-    nothing: new rollup rows only come after each tier's newest label.
+    Later runs take in what has landed since: the 40-second rows are read
+    anew, and the coarser tiers go on from their published versions. Rerunning
+    with the same `now` and rows changes nothing, as new rollup rows only come
+    after each tier's newest label.
     """
     t = Tables(spark, tables_dir)
-    tiers = _tiers(t)
+    current = _tiers(t)
     out_dir = out_dir or new_run_dir(spark, "tiers")
-    current = {}
-    for k in stats.DENSITIES:
-        v = VersionedTable(spark, os.path.join(out_dir, k)).read(schemas.STATS)
-        current[k] = v if v is not None else tiers[k]
+    for k in ("20m", "1d"):
+        published = VersionedTable(spark, os.path.join(out_dir, k)).read(schemas.STATS)
+        newest = None if published is None else params.latest_time(published, "datetime")
+        if newest is not None:
+            current[k] = published.unionByName(current[k].where(F.col("datetime") > F.lit(newest)))
     if now is None:
         now = params.latest_time(current["40s"], "datetime")
     kept = stats.maintain_tiers(current, now)
@@ -99,11 +102,7 @@ def maintain_stats_tiers(spark: SparkSession, tables_dir: str, now=None, out_dir
 def stats_series(spark: SparkSession, tables_dir: str, density: str = "40s", start=None, end=None, now=None) -> DataFrame:
     t = Tables(spark, tables_dir)
     stats.check_density(density)
-    tiers = _tiers(t)
-    if start is None and end is None and now is None:
-        now = params.data_now(tiers[density], "datetime")
-        start = now - params.REPORT_SPAN * (1 if density == "40s" else 10)
-    return stats.stats_series(tiers, density, start, end, now)
+    return stats.stats_series(_tiers(t), density, start, end, now)
 
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:

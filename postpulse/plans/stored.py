@@ -2,8 +2,8 @@
 reports, document export and the integrity audit.
 
 Every job takes `(spark, tables_dir, ...)`; parameters default to values
-derived from the data (the week ending at the latest stored wish, the
-busiest wish, the most active user), so each runs over the whole tables.
+derived from the data (the busiest wish, the most active user), and intervals
+to the ten minutes before now.
 """
 
 from __future__ import annotations
@@ -27,12 +27,6 @@ def _or_none(value, fallback):
     return fallback if value is None else value
 
 
-def _interval(t: Tables, start, end, now):
-    if start is None and end is None and now is None:
-        return params.report_interval(t.wishes)
-    return start, end, now
-
-
 def wishes_with_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return lookups.wishes_with_author(t.wishes, t.profiles)
@@ -40,7 +34,6 @@ def wishes_with_author(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def wishes_in_interval(spark: SparkSession, tables_dir: str, start=None, end=None, now=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    start, end, now = _interval(t, start, end, now)
     return lookups.wishes_in_interval(t.wishes, t.profiles, start, end, now)
 
 
@@ -111,25 +104,21 @@ def search_wishes(
 
 def hashtag_counts(spark: SparkSession, tables_dir: str, start=None, end=None, now=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    start, end, now = _interval(t, start, end, now)
     return rankings.hashtag_counts(t.wishes, t.hashtag_links, t.hashtags, start, end, now)
 
 
 def top_hashtags(spark: SparkSession, tables_dir: str, count: int = 6, start=None, end=None, now=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    start, end, now = _interval(t, start, end, now)
     return rankings.top_hashtags(t.wishes, t.hashtag_links, t.hashtags, count, start, end, now)
 
 
 def mention_counts(spark: SparkSession, tables_dir: str, start=None, end=None, now=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    start, end, now = _interval(t, start, end, now)
     return rankings.mention_counts(t.wishes, t.mention_links, t.profiles, start, end, now)
 
 
 def top_mentions(spark: SparkSession, tables_dir: str, count: int = 6, start=None, end=None, now=None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    start, end, now = _interval(t, start, end, now)
     return rankings.top_mentions(t.wishes, t.mention_links, t.profiles, count, start, end, now)
 
 
@@ -193,7 +182,6 @@ def export_ranking_documents(
     spark: SparkSession, tables_dir: str, count: int = 6, start=None, end=None, now=None, out_dir: str | None = None
 ) -> DataFrame:
     t = Tables(spark, tables_dir)
-    start, end, now = _interval(t, start, end, now)
     docs = export.ranking_documents(
         rankings.top_hashtags(t.wishes, t.hashtag_links, t.hashtags, count, start, end, now),
         rankings.top_mentions(t.wishes, t.mention_links, t.profiles, count, start, end, now),
@@ -210,7 +198,8 @@ def export_stats_documents(spark: SparkSession, tables_dir: str, density: str =
 
 
 # DuckDB statements of what the jobs above return with their default
-# parameters, over the tables registered as views under their own names.
+# parameters, over the tables registered as views under their own names. Those
+# on an interval take the week that ends with the latest wish.
 
 _STORED_ONCE = """
 stored AS (

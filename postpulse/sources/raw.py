@@ -33,20 +33,17 @@ STATUS_JSON = T.StructType(
                 ]
             ),
         ),
-        T.StructField(
-            "entities",
-            T.StructType(
-                [
-                    T.StructField("hashtags", T.ArrayType(_TAG)),
-                    T.StructField("user_mentions", T.ArrayType(_MENTION)),
-                ]
-            ),
-        ),
-        T.StructField("retweeted_status", T.StructType([T.StructField("id", _S)])),
+        # Kept as JSON text and parsed apart: a wrong type here is no fault.
+        T.StructField("entities", _S),
+        T.StructField("retweeted_status", _S),
         T.StructField("delete", _S),
         T.StructField("_corrupt", _S),
     ]
 )
+ENTITIES_JSON = T.StructType(
+    [T.StructField("hashtags", T.ArrayType(_TAG)), T.StructField("user_mentions", T.ArrayType(_MENTION))]
+)
+NOTICE_JSON = "delete struct<status: struct<id: string>>, _corrupt string"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 # The feed's time format, e.g. "Thu Mar 07 14:03:11 +0000 2024". Spark cannot
@@ -78,10 +75,18 @@ def _parse_time(c: Column) -> Column:
     return F.when(c.rlike(CREATED_AT_FORM), F.try_to_timestamp(F.substring(c, 5, 64), F.lit(CREATED_AT_FORMAT)))
 
 
+def _parsed(raw: DataFrame, schema) -> DataFrame:
+    """Adds `j`, the payload read with a declared schema.
+
+    It passes through an explode of one element, so that filters and columns
+    built on it use the parsed value instead of parsing the line again.
+    """
+    return raw.select("*", F.explode(F.array(F.from_json("payload", schema, JSON_OPTIONS))).alias("j"))
+
+
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Adds `j` (the parsed status) and `kind`: status, skip or reject."""
-    j = F.from_json(F.col("payload"), STATUS_JSON, JSON_OPTIONS)
-    parsed = raw.withColumn("j", j)
+    parsed = _parsed(raw, STATUS_JSON)
     blank = F.coalesce(F.length(F.regexp_replace("payload", r"\s", "")) == 0, F.lit(True))
     is_delete = F.col("j._corrupt").isNull() & F.col("j.delete").isNotNull()
     valid = (
@@ -97,6 +102,7 @@ def classify_lines(raw: DataFrame) -> DataFrame:
 def statuses(classified: DataFrame) -> DataFrame:
     """Typed posts from lines classified as statuses."""
     j = F.col("j")
+    entities = F.from_json(j["entities"], ENTITIES_JSON)
     return classified.where(F.col("kind") == "status").select(
         F.col("line_id"),
         _as_id(j["id"]).alias("id"),
@@ -106,16 +112,16 @@ def statuses(classified: DataFrame) -> DataFrame:
         _as_id(j["user"]["id"]).alias("user_id"),
         j["user"]["name"].alias("user_name"),
         j["user"]["profile_image_url_https"].alias("profile_image_url"),
-        _as_id(j["retweeted_status"]["id"]).alias("retweeted_id"),
+        _as_id(F.get_json_object(j["retweeted_status"], "$.id")).alias("retweeted_id"),
         F.coalesce(
             F.transform(
-                j["entities"]["user_mentions"],
+                entities["user_mentions"],
                 lambda m: F.struct(_as_id(m["id"]).alias("id"), m["name"].alias("name")),
             ),
             F.array().cast("array<struct<id:bigint,name:string>>"),
         ).alias("mentions"),
         F.coalesce(
-            F.transform(j["entities"]["hashtags"], lambda h: h["text"]),
+            F.transform(entities["hashtags"], lambda h: h["text"]),
             F.array().cast("array<string>"),
         ).alias("hashtags"),
     )
@@ -132,6 +138,12 @@ def parse_raw_statuses(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return statuses(c), rejects(c)
 
 
+def withdrawn_ids(raw: DataFrame) -> DataFrame:
+    """The distinct post ids named by delete notices."""
+    notices = _parsed(raw, NOTICE_JSON).where("j._corrupt is null")
+    return notices.select(_as_id(F.col("j.delete.status.id")).alias("id")).where("id is not null").distinct()
+
+
 def as_feed_posts(parsed: DataFrame) -> DataFrame:
     """Parsed statuses in the landed-feed shape (line order stands in for arrival)."""
     return parsed.select(

@@ -86,6 +86,10 @@ class BatchStore:
             df = reader.parquet(*folders)
         else:
             df = reader.parquet(self.path(name))
+            compacted = self._compacted(name)
+            if compacted.current() is not None:
+                later = df.where(F.col(BATCH) > F.lit(compacted.number()))
+                df = later.unionByName(compacted.read(declared))
         if before_batch is not None:
             df = df.where(F.col(BATCH) < F.lit(before_batch))
         if dates is not None:
@@ -96,6 +100,27 @@ class BatchStore:
                 df = df.where(F.col(EVENT_DATE) <= F.lit(hi))
         return df.select(*[f.name for f in schema.fields])
 
+    def _compacted(self, name: str) -> VersionedTable:
+        """Rewritten batches; the version number is the last batch they hold."""
+        return VersionedTable(self.spark, os.path.join(self.root, "compacted", name))
+
+    def compact(self, name: str, through_batch: int, target_file_rows: int = 5_000_000) -> None:
+        """Rewrites all batches up to `through_batch` as few large files.
+
+        Readers then take these rows in place of the small files, which stay
+        until an operator removes them. A stream may replay its last batch, so
+        leave that one out while it runs.
+        """
+        compacted = self._compacted(name)
+        if compacted.current() is not None and compacted.number() >= through_batch:
+            return
+        fields = schemas.TABLES[name].fields
+        schema = T.StructType([*fields, T.StructField(BATCH, T.LongType())])
+        rows = self.appended(name, through_batch + 1, schema)
+        files = max(1, -(-rows.count() // target_file_rows))
+        order = [c for c in ("created_at", "tweet_id", "id") if c in rows.columns][:1]
+        compacted.publish(rows, files, order, through_batch)
+
     def read(self, name: str, before_batch: int | None = None) -> DataFrame:
         """The base snapshot plus appended batches (optionally only earlier ones)."""
         added = self.appended(name, before_batch)
@@ -146,16 +171,22 @@ class VersionedTable:
         if not self._fs.exists(root):
             return []
         names = [st.getPath().getName() for st in self._fs.listStatus(root) if st.isDirectory()]
-        return sorted(
+        done = [
             n
             for n in names
             if n.startswith("v") and self._fs.exists(self._Path(os.path.join(self.root, n, "_SUCCESS")))
-        )
+        ]
+        return sorted(done, key=lambda n: int(n[1:]))
 
     def current(self) -> str | None:
         vs = self.versions()
         return vs[-1] if vs else None
 
+    def number(self) -> int:
+        """The newest version's number, -1 before the first."""
+        v = self.current()
+        return -1 if v is None else int(v[1:])
+
     def read(self, schema=None) -> DataFrame | None:
         v = self.current()
         if v is None:
@@ -165,10 +196,11 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(os.path.join(self.root, v))
 
-    def publish(self, df: DataFrame, files: int | None = None, sort_within: list[str] | None = None) -> str:
-        """Writes `df` as the next version; it is visible once committed."""
-        cur = self.current()
-        nxt = "v%06d" % (0 if cur is None else int(cur[1:]) + 1)
+    def publish(
+        self, df: DataFrame, files: int | None = None, sort_within: list[str] | None = None, number: int | None = None
+    ) -> str:
+        """Writes `df` as the next version (or a later `number`); it is visible once committed."""
+        nxt = "v%06d" % (self.number() + 1 if number is None else number)
         out = df.repartition(files) if files else df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)

@@ -14,18 +14,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
 from postpulse.functions import text as tx
 from postpulse.functions.sentiment import Lexicon
+from postpulse.functions.time import UTC, to_datetime
 from postpulse.operators import analytics, normalize, stats
 from postpulse.operators.dedupe import first_per_key
+from postpulse.plans import stored
 from postpulse.plans.feed import IS_WISH_SQL, PARSE_RAW_STATUSES_SQL, WISH_ROWS_CTE, text_scores_cte
+from postpulse.plans.params import latest_time
 from postpulse.plans.stats import FEED_STATS_40S_SQL, ROLLUP_STATS_1D_SQL, ROLLUP_STATS_20M_SQL
 from postpulse.session import new_run_dir
 from postpulse.sources import raw as rawsrc
 from postpulse.sources.feed import read_stream
-from postpulse.sources.store import BatchStore
+from postpulse.sources.store import BatchStore, VersionedTable
 from postpulse.streaming.ingest import WATERMARK, WishIngest, anti_join_stored, run_stream
 from postpulse.streaming.windows import WindowedPartials
 from postpulse.tables import Tables
@@ -33,6 +37,8 @@ from postpulse.tables import Tables
 TREND_WINDOW = ("10 minutes", "40 seconds", "20 seconds")
 TREND_TOP = 6
 ROLLUP_DELAY = dt.timedelta(minutes=2)
+# Bounds that every stored time lies between.
+EARLIEST, LATEST = dt.datetime(1970, 1, 1, tzinfo=UTC), dt.datetime(9999, 1, 1, tzinfo=UTC)
 SEEN_IDS = T.StructType([T.StructField("id", T.LongType())])
 
 
@@ -51,14 +57,75 @@ def ingest_wish_stream(
 ) -> DataFrame:
     """Streams the landed feed into the wish store; returns the appended wishes."""
     root = _root(spark, store_dir, "ingest")
-    store = BatchStore(spark, os.path.join(root, "tables"), tables_dir)
-    job = WishIngest(spark, store, _lexicon(spark, tables_dir))
+    job = WishIngest(spark, live_store(spark, tables_dir, root), _lexicon(spark, tables_dir))
     posts = read_stream(spark, tables_dir, "post_feed", max_files_per_trigger)
     run_stream(posts, job.process, os.path.join(root, "checkpoint"))
     job.flush()
     return job.appended_wishes()
 
 
+def start_wish_ingest(spark: SparkSession, tables_dir: str, store_dir: str, every: str = "40 seconds") -> StreamingQuery:
+    """Starts the same ingest as a service that takes a batch at each interval."""
+    job = WishIngest(spark, live_store(spark, tables_dir, store_dir), _lexicon(spark, tables_dir))
+    posts = read_stream(spark, tables_dir, "post_feed")
+    return run_stream(posts, job.process, os.path.join(store_dir, "checkpoint"), False, every)
+
+
+def live_store(spark: SparkSession, tables_dir: str, store_dir: str) -> BatchStore:
+    """The stored tables together with what an ingest added under `store_dir`.
+    Jobs take it in place of a folder of tables."""
+    return BatchStore(spark, os.path.join(store_dir, "tables"), tables_dir)
+
+
+def live_store_rankings(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, count: int = 6, start=EARLIEST, end=LATEST
+) -> DataFrame:
+    """Ingests the feed, then ranks tags and mentioned users over old and new wishes."""
+    root = _root(spark, store_dir, "ingest")
+    ingest_wish_stream(spark, tables_dir, root)
+    store = live_store(spark, tables_dir, root)
+    tags = stored.top_hashtags(spark, store, count, start, end).select(
+        F.lit("hashtag").alias("kind"), "hashtag", F.lit(None).cast("bigint").alias("user_id"), "count"
+    )
+    users = stored.top_mentions(spark, store, count, start, end).select(
+        F.lit("user").alias("kind"), F.lit(None).cast("string").alias("hashtag"), "user_id", F.col("mention_count").alias("count")
+    )
+    order = [F.col("count").desc(), F.col("hashtag").asc(), F.col("user_id").asc()]
+    ranked = analytics.rank_within(tags.unionByName(users), ["kind"], order, count)
+    return ranked.select("kind", F.col("rank").cast("int"), "hashtag", "user_id", "count")
+
+
+def live_stats_tiers(
+    spark: SparkSession, tables_dir: str, now=None, store_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streams the feed into 40-second statistics, then rolls up, expires and
+    publishes each tier as of `now` (by default the first 00:02 UTC after them).
+
+    The tiers are built from the stored partial sums, so posts that land later,
+    however late, are in the next run's rows.
+    """
+    root = _root(spark, store_dir, "stats")
+    fine = stats_40s_stream(spark, tables_dir, root, max_files_per_trigger)
+    if now is None:
+        last = latest_time(fine, "datetime") or EARLIEST
+        now = last.replace(hour=0, minute=2, second=0, microsecond=0)
+        now = now if now >= last else now + dt.timedelta(days=1)
+    until_now = F.col("datetime") <= F.lit(to_datetime(now))
+    fine = fine.where(until_now)
+    mid = stats.rollup_20m(fine).where(until_now)
+    tiers = {
+        "40s": stats.expire_stats_40s(fine, now),
+        "20m": stats.expire_stats_20m(mid, now),
+        "1d": stats.rollup_1d(mid).where(until_now),
+    }
+    published = {}
+    for tier, rows in tiers.items():
+        table = VersionedTable(spark, os.path.join(root, "tiers", tier))
+        table.publish(rows.select(*schemas.STATS_COLUMNS))
+        published[tier] = table.read(schemas.STATS)
+    return stats.tiers_with_label(published)
+
+
 def stats_40s_stream(
     spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -86,9 +153,12 @@ def ingest_raw_stream(
     job = WishIngest(spark, store, _lexicon(spark, tables_dir), first_per_id=_raw_first_per_id, with_stats=False)
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        classified = rawsrc.classify_lines(lines)
-        store.write_batch("quarantine", rawsrc.rejects(classified), batch_id)
-        job.process(rawsrc.as_feed_posts(rawsrc.statuses(classified)), batch_id)
+        classified = rawsrc.classify_lines(lines).persist()
+        try:
+            store.write_batch("quarantine", rawsrc.rejects(classified), batch_id)
+            job.process(rawsrc.as_feed_posts(rawsrc.statuses(classified)), batch_id)
+        finally:
+            classified.unpersist()
 
     lines = read_stream(spark, tables_dir, "raw_statuses", max_files_per_trigger)
     run_stream(lines, handle, os.path.join(root, "checkpoint"))
@@ -100,6 +170,15 @@ def quarantined_lines(spark: SparkSession, store_root: str) -> DataFrame:
     return BatchStore(spark, os.path.join(store_root, "tables")).appended("quarantine", None, schemas.RAW_STATUSES)
 
 
+def ingest_quarantine(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Runs the raw ingest and returns the malformed lines it set aside."""
+    root = _root(spark, store_dir, "raw-ingest")
+    ingest_raw_stream(spark, tables_dir, root, max_files_per_trigger)
+    return quarantined_lines(spark, root)
+
+
 def _trend_job(spark, tables_dir, store_dir, kind: str, max_files_per_trigger):
     root = _root(spark, store_dir, f"trend-{kind}")
     store = BatchStore(spark, os.path.join(root, "tables"))
@@ -329,3 +408,44 @@ SELECT o.id, o.user_id AS author, o.text AS tweet_text, date_trunc('second', o.c
 FROM wish_once o LEFT JOIN text_scores s ON s.text = o.text
 WHERE o.id NOT IN (SELECT id FROM wishes WHERE id IS NOT NULL)
 """
+
+LIVE_STATS_TIERS_SQL = f"""
+WITH fine AS ({FEED_STATS_40S_SQL}),
+b AS (SELECT to_timestamp(ceil((epoch(max(datetime)) - 120) / 86400.0) * 86400 + 120) AS now FROM fine),
+mid AS ({ROLLUP_STATS_20M_SQL.replace("stats_40s", "fine")}),
+mid_done AS (SELECT mid.* FROM mid, b WHERE datetime <= now),
+day AS ({ROLLUP_STATS_1D_SQL.replace("stats_20m", "mid_done")})
+SELECT '40s' AS tier, fine.* FROM fine, b WHERE datetime >= now - INTERVAL 1 HOUR
+UNION ALL SELECT '20m', mid_done.* FROM mid_done, b WHERE datetime >= now - INTERVAL 72 HOUR
+UNION ALL SELECT '1d', day.* FROM day, b WHERE datetime <= now
+"""
+
+LIVE_STORE_RANKINGS_SQL = f"""
+WITH {WISH_ROWS_CTE},
+added AS (SELECT * FROM wish_once WHERE id NOT IN (SELECT id FROM wishes)),
+ids AS (
+  SELECT id FROM wishes GROUP BY id HAVING min(created_at) IS NOT NULL UNION ALL SELECT id FROM added
+),
+tags AS (
+  SELECT tweet_id, lower(hashtag) AS tag FROM hashtag_links
+  UNION ALL SELECT id, lower(h) FROM (SELECT id, unnest(hashtags) AS h FROM added)
+),
+users AS (
+  SELECT tweet_id, user_id FROM mention_links
+  UNION ALL SELECT id, m.id FROM (SELECT id, unnest(mentions) AS m FROM added)
+),
+known_tags AS (SELECT hashtag FROM hashtags UNION SELECT lower(h) FROM (SELECT unnest(hashtags) AS h FROM added)),
+known_users AS (
+  SELECT id FROM profiles UNION SELECT "user".id FROM added UNION SELECT m.id FROM (SELECT unnest(mentions) AS m FROM added)
+),
+counts AS (
+  SELECT 'hashtag' AS kind, tag AS hashtag, NULL::BIGINT AS user_id, count(*) AS count FROM tags
+  WHERE tweet_id IN (SELECT id FROM ids) AND tag IN (SELECT hashtag FROM known_tags WHERE hashtag IS NOT NULL) GROUP BY tag
+  UNION ALL
+  SELECT 'user', NULL, user_id, count(*) FROM users
+  WHERE tweet_id IN (SELECT id FROM ids) AND user_id IN (SELECT id FROM known_users WHERE id IS NOT NULL) GROUP BY user_id
+)
+SELECT kind, CAST(row_number() OVER (PARTITION BY kind ORDER BY count DESC, hashtag, user_id) AS INTEGER) AS rank,
+       hashtag, user_id, count
+FROM counts QUALIFY rank <= 6
+"""

@@ -17,14 +17,17 @@ class Tables:
     """Lazy holder of the stored tables under one folder.
 
     Every table is read with its declared schema; nothing is read until a
-    query runs, so column pruning and filters reach the Parquet scan.
+    query runs, so column pruning and filters reach the Parquet scan. In place
+    of a folder, a live store (`BatchStore`) gives its stored and added rows.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir):
         self.spark = spark
         self.tables_dir = tables_dir
 
     def read(self, name: str) -> DataFrame:
+        if hasattr(self.tables_dir, "read"):
+            return self.tables_dir.read(name)
         return self.spark.read.schema(schemas.TABLES[name]).parquet(
             table_path(self.tables_dir, name)
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import Lexicon
 from postpulse.operators import learned, normalize
-from postpulse.plans import feed, models, stats, stored
+from postpulse.plans import feed, models, stats, stored, weekly
 from postpulse.plans.stats import compact_table
 from tests.conftest import data_dir
 
@@ -107,7 +107,7 @@ def test_documents_round_trip(spark, scratch):
     lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
     assert len(lines) == docs.count()
     assert all(isinstance(d["id"], str) and d["id"].isdigit() for d in lines)
-    ranking = [json.loads(r.doc) for r in stored.export_ranking_documents(spark, tables, out_dir=os.path.join(scratch, "r")).collect()]
+    ranking = [json.loads(r.doc) for r in weekly.export_ranking_documents(spark, tables).collect()]
     assert {tuple(sorted(d)) for d in ranking} == {("count", "hashtag"), ("mention_count", "user")}
     with pytest.raises(ValueError):
         stored.export_stats_documents(spark, tables, "5m", os.path.join(scratch, "s"))

@@ -3,7 +3,7 @@ Python UDFs, Cartesian products or nested-loop joins."""
 
 import pytest
 
-from postpulse.plans import feed, stats, stored
+from postpulse.plans import feed, stats, stored, weekly
 from tests.conftest import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -16,9 +16,9 @@ def _plan(df) -> str:
 @pytest.mark.parametrize(
     "job",
     [
-        stored.top_hashtags,
-        stored.mention_counts,
-        stored.wishes_in_interval,
+        weekly.top_hashtags,
+        weekly.mention_counts,
+        weekly.wishes_in_interval,
         stored.search_wishes,
         stored.opinion_by_hashtag,
         stored.integrity_audit,
@@ -37,7 +37,7 @@ def test_no_python_or_cartesian_operators(spark, job):
 
 
 def test_interval_bounds_reach_the_scan(spark):
-    plan = _plan(stored.top_hashtags(spark, data_dir("sf0.01")))
+    plan = _plan(weekly.top_hashtags(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
 
 

@@ -3,14 +3,20 @@ run by DuckDB over the same tables."""
 
 import pytest
 
-from postpulse.plans import feed, stats, stored
+from postpulse.plans import feed, stats, stored, upkeep, weekly
 from postpulse.streaming import jobs
 from tests.compare import duck, duck_rows, same_bag, spark_rows
 from tests.conftest import data_dir
 
 CASES = {
+    "refresh_profiles": (upkeep.refresh_profiles, upkeep.REFRESH_PROFILES_SQL),
+    "apply_delete_notices": (upkeep.apply_delete_notices, upkeep.APPLY_DELETE_NOTICES_SQL),
+    "opinion_by_term": (feed.opinion_by_term, feed.OPINION_BY_TERM_SQL),
+    "ingest_quarantine": (jobs.ingest_quarantine, feed.RAW_LINE_REJECTS_SQL),
+    "live_store_rankings": (jobs.live_store_rankings, jobs.LIVE_STORE_RANKINGS_SQL),
+    "live_stats_tiers": (jobs.live_stats_tiers, jobs.LIVE_STATS_TIERS_SQL),
     "wishes_with_author": (stored.wishes_with_author, stored.WISHES_WITH_AUTHOR_SQL),
-    "wishes_in_interval": (stored.wishes_in_interval, stored.WISHES_IN_INTERVAL_SQL),
+    "wishes_in_interval": (weekly.wishes_in_interval, stored.WISHES_IN_INTERVAL_SQL),
     "latest_wishes": (stored.latest_wishes, stored.LATEST_WISHES_SQL),
     "list_users": (stored.list_users, stored.LIST_USERS_SQL),
     "user_wishes": (stored.user_wishes, stored.USER_WISHES_SQL),
@@ -21,10 +27,10 @@ CASES = {
     "wish_mentions": (stored.wish_mentions, stored.WISH_MENTIONS_SQL),
     "wish_hashtags": (stored.wish_hashtags, stored.WISH_HASHTAGS_SQL),
     "search_wishes": (stored.search_wishes, stored.SEARCH_WISHES_SQL),
-    "hashtag_counts": (stored.hashtag_counts, stored.HASHTAG_COUNTS_SQL),
-    "top_hashtags": (stored.top_hashtags, stored.TOP_HASHTAGS_SQL),
-    "mention_counts": (stored.mention_counts, stored.MENTION_COUNTS_SQL),
-    "top_mentions": (stored.top_mentions, stored.TOP_MENTIONS_SQL),
+    "hashtag_counts": (weekly.hashtag_counts, stored.HASHTAG_COUNTS_SQL),
+    "top_hashtags": (weekly.top_hashtags, stored.TOP_HASHTAGS_SQL),
+    "mention_counts": (weekly.mention_counts, stored.MENTION_COUNTS_SQL),
+    "top_mentions": (weekly.top_mentions, stored.TOP_MENTIONS_SQL),
     "sentiment_label": (stored.sentiment_label, stored.SENTIMENT_LABEL_SQL),
     "unescape_quotes": (stored.unescape_quotes, stored.UNESCAPE_QUOTES_SQL),
     "opinion_by_hashtag": (stored.opinion_by_hashtag, stored.OPINION_BY_HASHTAG_SQL),
@@ -36,7 +42,7 @@ CASES = {
     "integrity_audit": (stored.integrity_audit, stored.INTEGRITY_AUDIT_SQL),
     "filter_language": (feed.filter_language, feed.FILTER_LANGUAGE_SQL),
     "filter_keywords": (feed.filter_keywords, feed.FILTER_KEYWORDS_SQL),
-    "filter_interval": (feed.filter_interval, feed.FILTER_INTERVAL_SQL),
+    "filter_interval": (weekly.filter_interval, feed.FILTER_INTERVAL_SQL),
     "retweet_origin": (feed.retweet_origin, feed.RETWEET_ORIGIN_SQL),
     "utc_seconds": (feed.utc_seconds, feed.UTC_SECONDS_SQL),
     "keyword_share_by_language": (feed.keyword_share_by_language, feed.KEYWORD_SHARE_BY_LANGUAGE_SQL),
@@ -61,7 +67,7 @@ CASES = {
     "rollup_stats_1d": (stats.rollup_stats_1d, stats.ROLLUP_STATS_1D_SQL),
     "expire_stats_40s": (stats.expire_stats_40s, stats.EXPIRE_STATS_40S_SQL),
     "expire_stats_20m": (stats.expire_stats_20m, stats.EXPIRE_STATS_20M_SQL),
-    "stats_series": (stats.stats_series, stats.STATS_SERIES_SQL),
+    "stats_series": (weekly.stats_series, stats.STATS_SERIES_SQL),
     "chart_series": (stats.chart_series, stats.CHART_SERIES_SQL),
     "project_wishes": (feed.project_wishes, feed.PROJECT_WISHES_SQL),
     "feed_batch_counts": (feed.feed_batch_counts, feed.FEED_BATCH_COUNTS_SQL),
