@@ -7,7 +7,7 @@ callers use it to leave rows out of a shuffle early and confirm the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +43,17 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(np.frombuffer(packed, dtype=np.uint8)))
 
 
-def seen_filter(hashes: DataFrame, times: int = 1, bits: int = FILTER_BITS) -> Broadcast:
+def seen_filter(
+    hashes: DataFrame, times: int = 1, bits: int = FILTER_BITS, hashed: Callable[[pa.Array], np.ndarray] | None = None
+) -> Broadcast:
     """A filter of the values that occur at least `times` (1 or 2) times in a bigint column.
 
     Each task keeps a table of positions hit once and one of positions hit
     twice; a position is hit twice in all if one task says so or if two tasks
     hit it once. Nulls are left out.
+
+    `hashed` turns a batch of another column into hashes. A UDF before this step
+    would do so, too, but take a second Python worker for every task.
     """
     if times not in (1, 2):
         raise ValueError("times must be 1 or 2")
@@ -57,7 +62,8 @@ def seen_filter(hashes: DataFrame, times: int = 1, bits: int = FILTER_BITS) -> B
         once = np.zeros(bits // 8, dtype=np.uint8)
         twice = np.zeros(bits // 8 if times == 2 else 0, dtype=np.uint8)
         for batch in batches:
-            values = batch.column(0).drop_null().to_numpy(zero_copy_only=False)
+            column = batch.column(0)
+            values = hashed(column) if hashed else column.drop_null().to_numpy(zero_copy_only=False)
             for hit in _positions(values, bits):
                 at, count = np.unique(hit, return_counts=True)
                 byte, bit = at >> 3, (1 << (at & 7)).astype(np.uint8)

@@ -26,13 +26,9 @@ def _digests(text: str | None) -> set[bytes]:
     return {xxhash.xxh3_128_digest(key) for line in (text or "").encode().split(b"\n") if (key := _key(line))}
 
 
-def _line_hashes(text: Column) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def hashes(texts: pa.Array) -> pa.Array:
-        found = [[int.from_bytes(d[:8], "little", signed=True) for d in _digests(t)] for t in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.int64()))
-
-    return hashes(text)
+def _line_hashes(texts: pa.Array) -> np.ndarray:
+    """The hashes of the different lines of each text, one text after the other."""
+    return np.frombuffer(b"".join(d[:8] for text in texts for d in _digests(text.as_py())), dtype=np.int64)
 
 
 def _suspects(text: Column, filled) -> Column:
@@ -93,7 +89,7 @@ def drop_common_lines(
     rows = docs.select(F.struct("*").alias("row")).select(
         "row", F.struct(F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("hash")).alias("key")
     )
-    twice = seen_filter(rows.select(F.explode(_line_hashes(F.col("row.text")))), times=2, bits=filter_bits)
+    twice = seen_filter(docs.select("text"), times=2, bits=filter_bits, hashed=_line_hashes)
     suspects = rows.select("key", F.explode(_suspects(F.col("row.text"), twice)).alias("line"))
     common = suspects.groupBy("line").agg(F.count("*").alias("n"), F.min("key").alias("first"))
     # Stored, so that the join with it can split the most frequent lines.
