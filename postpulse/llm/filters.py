@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from postpulse.llm.scratch import small_batches
+
 #: Size of the table: 32 MB in each Python worker that reads it.
 FILTER_BITS = 1 << 28
 PROBES = 3
@@ -93,8 +95,9 @@ def seen_filter(
         hashes.mapInArrow(by_task, "segment bigint, once binary, twice binary")
         .groupBy("segment")
         .applyInArrow(merged, "segment bigint, bits binary")
-        .toArrow()
     )
+    with small_batches(hashes.sparkSession):
+        segments = segments.toArrow()
     table = np.zeros(bits // 8, dtype=np.uint8)
     for segment, packed in zip(segments["segment"].to_pylist(), segments["bits"].to_pylist()):
         part = np.zeros(_SEGMENT, dtype=np.uint8)

@@ -15,7 +15,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
+def small_batches(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(BATCH_SETTING, None)
     spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     try:
@@ -35,6 +35,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = new_run_dir(spark, purpose)
-    with _small_batches(spark):
+    with small_batches(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
