@@ -8,7 +8,7 @@ import pytest
 
 from postpulse.llm.gru import ByteGRU
 from postpulse.llm.language import predict_language, train_language_model
-from postpulse.llm.licences import NOTICES, scan_licences
+from postpulse.llm.licences import NOTICES, full_texts, scan_licences
 from postpulse.llm.wordpiece import PieceCounter, piece_counts, read_pieces
 
 
@@ -109,3 +109,57 @@ def test_licences_are_found_and_inherited(spark, no_docs):
     }
     assert sorted(str(r.licence) for r in done if r.path is None) == ["MPL-2.0", "None"]
     assert scan_licences(no_docs.selectExpr("text as path", "text")).count() == 0
+
+
+APACHE_HEADER = """/*
+ * Copyright 2019 Example Authors
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     https://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ * See the License for the specific language governing permissions and
+ * limitations under the License.
+ */
+"""
+GPL_HEADER = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+#
+# You should have received a copy of the GNU General Public License along
+# with this program; if not, write to the Free Software Foundation, Inc.,
+# 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.
+"""
+BSD_HEADER = """// Copyright 2012 The Example Authors. All rights reserved.
+// Use of this source code is governed by a BSD-style
+// license that can be found in the LICENSE file.
+"""
+
+
+def test_usual_headers_and_licence_files(spark):
+    code = "import os\n\ndef main():\n    return os.getcwd()\n" * 20
+    owner = "Copyright (c) 2020 Example Authors\n\n"
+    texts = dict(full_texts())
+    files = {f"{name}/LICENSE": (owner + text, name) for name, text in texts.items()}
+    files |= {f"{name}/src/main.py": (code, name) for name in texts}
+    files |= {
+        "a.java": (APACHE_HEADER + code, "Apache-2.0"),
+        "b.py": ("#!/usr/bin/python\n" + GPL_HEADER + code, "GPL-2.0"),
+        "c.go": (BSD_HEADER + code, "BSD-3-Clause"),
+        "d.js": ("/*\n" + owner + texts["MIT"] + "*/\n" + code, "MIT"),
+        "e.c": ("/* SPDX-License-Identifier: (GPL-2.0-only OR MIT) */\n" + code, "(GPL-2.0-only OR MIT)"),
+        "f.py": (code, None),
+    }
+    rows = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path string, text string")
+    assert {r.path: r.licence for r in scan_licences(rows).collect()} == {path: name for path, (_, name) in files.items()}
