@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from postpulse.llm import elias_fano
 from postpulse.llm.benchmark import match_benchmark
@@ -144,6 +145,23 @@ def test_benchmark_windows_match_a_plain_search(spark, odd_docs, odd_rows):
             assert row.n_words == 0 or row.n_hit * 2 > row.n_words
 
 
+def test_a_benchmark_in_parts_gives_the_same_matches(spark, repeated_docs, odd_rows):
+    texts = [row[1] for row in odd_rows if row[1]]
+    items = [(str(i), " ".join(text.split()[:40])) for i, text in enumerate(texts[:60:4])]
+    items += [("long", " ".join(texts[1:12])), ("short", "one two"), ("none", None), (None, texts[0])]
+    # Without the first passage the second one closes up.
+    items += [("a", "p1 p2 p3 p4 p5 p6 p7 p8 p9 p10"), ("b", "q1 q2 q3 q4 q5 q6 q7 q8 q9 q10")]
+    nested = "start of it q1 q2 q3 q4 q5 p1 p2 p3 p4 p5 p6 p7 p8 p9 p10 q6 q7 q8 q9 q10 and a long enough end of the text"
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    docs = repeated_docs.union(repeated_docs.limit(1).withColumn("text", F.lit(nested)))
+    found = [
+        sorted(map(repr, match_benchmark(docs, benchmark, window=10, part_words=size).select("row", "match").collect()))
+        for size in (10_000, 60)
+    ]
+    assert found[0] == found[1]
+    assert sum("clean_text='start of it " in row and "q" not in row.split("clean_text=")[1] for row in found[1]) == 1
+
+
 def test_no_benchmark_and_no_documents(spark, odd_docs, no_docs):
     empty = spark.createDataFrame([], "item_id bigint, text string")
     assert match_benchmark(odd_docs, empty).where("match.n_hit > 0 or not (match.clean_text <=> row.text)").count() == 0
