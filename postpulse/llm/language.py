@@ -14,8 +14,8 @@ from postpulse.llm.words import as_bytes, text_slices
 
 #: Bytes that the network reads in one go; longer texts are read in several pieces.
 PIECE = 128
-#: Most labelled documents to learn from, and bytes taken of each.
-TRAINING_DOCS = 4096
+#: Most different texts to learn from for each language, and characters taken of each.
+TRAINING_DOCS = 1024
 TRAINING_CHARS = 256
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -31,15 +31,24 @@ def _pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def train_language_model(labelled: DataFrame, max_docs: int = TRAINING_DOCS, steps: int = 250) -> tuple[list[str], ByteGRU]:
     """Learns from the columns text and lang: the languages and the network.
 
-    Takes at most `max_docs` rows, those with the smallest hashes, and a stretch
-    of each text from anywhere in it. Rows without label or letters are left
-    out. Without any row there are no languages.
+    Takes at most `max_docs` different texts of each language, those with the
+    smallest hashes, and a stretch of each text from anywhere in it. So a rare
+    language is learned, too, and copies count once. Rows without label or letters
+    are left out. Without any row there are no languages.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = F.xxhash64("text", "lang")
     start = F.pmod(order, F.greatest(F.length("text") - TRAINING_CHARS, F.lit(1)).cast("bigint")).cast("int") + 1
-    sample = rows.select("lang", F.substring("text", start, F.lit(TRAINING_CHARS)).alias("text"), order.alias("order"))
-    sample = sample.orderBy("order", "lang", "text").limit(max_docs).collect()
+    rows = rows.select("lang", F.substring("text", start, F.lit(TRAINING_CHARS)).alias("text"), order.alias("order"))
+    # Hashes are spread evenly, so about twice as many texts as needed lie below this bound.
+    bound = F.lit(2.0**65 * max_docs) / F.approx_count_distinct("order") - 2.0**63
+    bounds = rows.groupBy("lang").agg(bound.alias("bound"))
+    lowest = rows.join(F.broadcast(bounds), "lang").where(F.col("order").cast("double") <= F.col("bound"))
+    found = lowest.groupBy("lang", "order").agg(F.min("text").alias("text")).collect()
+    by_language: dict[str, list] = {}
+    for row in sorted(found, key=lambda row: (row.order, row.lang)):
+        by_language.setdefault(row.lang, []).append(row)
+    sample = [row for own in by_language.values() for row in own[:max_docs]]
     languages = sorted({row.lang for row in sample})
     model = ByteGRU(max(1, len(languages)))
     if languages:

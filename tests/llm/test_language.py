@@ -52,6 +52,17 @@ def test_languages_of_held_out_rows(spark, odd_docs, no_docs):
     assert {r[0] for r in predict_language(odd_docs, *nothing).select("language.lang").collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_many_texts_and_copies(spark):
+    rng = random.Random(9)
+    rows = [("xa", made_up("xa", rng)) for _ in range(1500)] + [("xb", made_up("xb", rng))] * 1500
+    rows += [("xb", made_up("xb", rng)) for _ in range(30)] + [("xc", made_up("xc", rng)) for _ in range(3)]
+    languages, model = train_language_model(spark.createDataFrame(rows, "lang string, text string"), max_docs=40, steps=60)
+    assert languages == ["xa", "xb", "xc"]
+    new = spark.createDataFrame([(lang, made_up(lang, rng)) for lang in languages for _ in range(40)], "lang string, text string")
+    found = predict_language(new, languages, model).select("row.lang", "language.lang").collect()
+    assert sum(a == b for a, b in found) >= 0.9 * len(found)
+
+
 def greedy(word, starts, inside):
     count, known = 0, starts
     while word:
