@@ -29,8 +29,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more share, but for the first occurrence of each."""
-    return drop_common_lines(docs, min_docs=10, keep_first=True).select("row.*")
+    """Documents without the lines that ten or more share, but for the first occurrence of each.
+
+    Those that had nothing else go; they are copies of what others keep.
+    """
+    done = drop_common_lines(docs, min_docs=10, keep_first=True)
+    return done.where(F.expr("n_dropped = 0") | F.col("row.text").rlike(r"[^\t\n\x0B\f\r ]")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

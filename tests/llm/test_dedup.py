@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_boilerplate
 from postpulse.llm.lines import drop_common_lines
 from postpulse.llm.near_dups import near_duplicates
 from postpulse.llm.repeats import drop_repeated_passages, levels
@@ -158,3 +159,10 @@ def test_empty_tables(no_docs):
     assert drop_repeated_passages(no_docs).count() == 0
     assert near_duplicates(no_docs).count() == 0
     assert no_docs.select(F.col("doc_id")).count() == 0
+
+
+def test_copies_emptied_by_line_removal_leave_the_corpus(spark):
+    texts = ["one line\nand another"] * 12 + ["one line\nof its own", "", " \n", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    left = {r.doc_id: r.text for r in drop_boilerplate(spark, docs, "").collect()}
+    assert left == {0: texts[0], 12: "of its own", 13: "", 14: " \n", 15: None}
