@@ -94,14 +94,15 @@ def pack_group(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_json: str, capacity: int = 2048, group_docs: int = GROUP_DOCS
+    docs: DataFrame, tokenizer_json: str, capacity: int = 2048, group_docs: int = GROUP_DOCS, cluster: str | None = None
 ) -> DataFrame:
     """Where each document's tokens go: bin_id, slot (order in the bin), doc_id, start, n_tokens.
 
     Every document is placed whole, with one end token; one longer than
     `capacity` continues in other bins from token `start`. No bin holds two
-    pieces of one source, or of one duplicate cluster: texts with the same words
-    but for case.
+    pieces of one source, or of one duplicate cluster. The column `cluster` names
+    the clusters; without it, or where it is null, texts with the same words but
+    for case form one.
 
     A null or empty text has its end token alone. A null source conflicts with
     nothing. Repeated rows and rows with a null doc_id are placed one by one.
@@ -114,12 +115,15 @@ def pack_documents(
         return texts.map(lambda text: len(encoder.encode(text)) + 1)
 
     words = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
+    clusters = F.xxhash64(words)
+    if cluster:
+        clusters = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(clusters)
     groups = max(1, -(-docs.count() // group_docs))
     rows = docs.select(
         F.col("doc_id").cast("string").alias("doc_id"),  # pandas would round large numbers beside nulls
         token_count("text").alias("length"),
         "source",
-        F.xxhash64(words).alias("cluster"),
+        clusters.alias("cluster"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part"),
     )
 

@@ -15,6 +15,7 @@ from postpulse.llm.near_dups import near_duplicates
 from postpulse.llm.packing import pack_documents
 from postpulse.llm.repeats import drop_repeated_passages
 from postpulse.llm.rules import judge
+from postpulse.llm.scratch import stored
 from postpulse.llm.token_files import read_token_files, write_token_files
 from postpulse.llm.wordpiece import piece_counts, read_pieces
 from postpulse.tables import table_path
@@ -61,8 +62,13 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places all documents in training sequences of 2,048 tokens."""
-    return pack_documents(_table(spark, tables_dir, "documents"), read_tokenizer(tokenizer_file()))
+    """Places all documents in training sequences of 2,048 tokens, with near duplicates in different ones."""
+    docs = _table(spark, tables_dir, "documents")
+    groups = near_duplicates(docs, words=2, percent=80).where("doc_id is not null")
+    groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    # Stored, as packing counts the documents before it deals them out.
+    docs = stored(docs.select("doc_id", "text", "source").join(groups, "doc_id", "left"), "clustered")
+    return pack_documents(docs, read_tokenizer(tokenizer_file()), cluster="component_id")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from postpulse.llm import elias_fano
 from postpulse.llm.benchmark import match_benchmark
 from postpulse.llm.encoder import Encoder, read_tokenizer
 from postpulse.llm.packing import pack_documents, pack_group
+from postpulse.llm.queries import packed_sequences
 from postpulse.llm.token_files import TokenFile, read_token_files, write_token_files
 
 
@@ -113,6 +114,15 @@ def test_packing_places_every_token_once(repeated_docs, no_docs, vocabulary):
     assert pack_documents(no_docs, vocabulary).count() == 0
 
 
+def test_near_copies_of_different_sources_are_packed_apart(spark, scratch):
+    words = [f"word{i}" for i in range(60)]
+    rows = [(i, " ".join([*words, f"end{i}"]), f"s{i}") for i in range(5)] + [(9, "something else", "s9")]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    placed = {r.doc_id: r.bin_id for r in packed_sequences(spark, scratch).collect()}
+    assert len(placed) == 6
+    assert len({placed[i] for i in range(5)}) == 5
+
+
 def plain_match(text, items, window):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     own, hit, found = words(text), set(), set()
