@@ -13,6 +13,8 @@ from postpulse.llm.language import predict_language, train_language_model
 from postpulse.llm.lines import drop_common_lines
 from postpulse.llm.near_dups import near_duplicates
 from postpulse.llm.packing import pack_documents
+from postpulse.llm.phrases import collocations
+from postpulse.llm.piece_codec import decode_ids, encode_text, read_piece_model
 from postpulse.llm.repeats import drop_repeated_passages
 from postpulse.llm.rules import judge
 from postpulse.llm.scratch import stored
@@ -44,10 +46,33 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return done.select("row.doc_id", "row.held_out", F.col("language.lang").alias("lang_pred"), "language.score")
 
 
+def piece_file() -> str:
+    """The vocabulary of merged pieces in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encodes all documents in pieces and decodes them again; returns digests of the ids and the texts."""
+    model = read_piece_model(piece_file())
+    docs = _table(spark, tables_dir, "documents")
+    ids = docs.select("doc_id", encode_text(spark, F.col("text"), model).alias("ids"))
+    texts = ids.select("doc_id", "ids", decode_ids(spark, F.col("ids"), model).alias("text"))
+    return texts.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language of the documents."""
+    return collocations(_table(spark, tables_dir, "documents"), longest=3, least=10, percent=50, top=2000)
+
+
 def word_piece_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts the greedy word pieces of all documents."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return piece_counts(_table(spark, tables_dir, "documents"), *read_pieces(vocabulary))
+    return piece_counts(_table(spark, tables_dir, "documents"), *read_pieces(piece_file()))
 
 
 def tokenizer_file() -> str:
