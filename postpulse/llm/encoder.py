@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 REMEMBERED_WORDS = 1_000_000
 
 
-def _byte_symbols() -> dict[int, int]:
+def byte_symbols() -> dict[int, int]:
     """The characters that byte-level vocabularies write for bytes: visible Latin-1 ones stand for themselves."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in visible]
@@ -25,7 +25,7 @@ class _Words(dict):
     """Ids by word, as bytes of 32-bit numbers. `blank` is what stands before each word."""
 
     def __init__(self, tokenizer: Tokenizer, blank: str, plain: _Words | None = None):
-        self.tokenizer, self.blank, self.symbols = tokenizer, blank, _byte_symbols()
+        self.tokenizer, self.blank, self.symbols = tokenizer, blank, byte_symbols()
         self.plain = self if plain is None else plain
 
     def __missing__(self, word: str) -> bytes:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Encoded words and compared neighbours that a worker remembers; each memory starts anew when it is full.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 BLANK = "▁"
 _NONE = -1

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.llm.alignment import align_vocabularies
 from postpulse.llm.benchmark import match_benchmark
 from postpulse.llm.encoder import read_tokenizer
 from postpulse.llm.language import predict_language, train_language_model
@@ -65,6 +66,14 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def aligned_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links the byte-level tokens of all documents with their pieces; returns counts and a digest of the groups."""
+    docs = _table(spark, tables_dir, "documents")
+    done = align_vocabularies(docs, read_tokenizer(tokenizer_file()), read_piece_model(piece_file()))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return stored(done.select(*[name for name in done.columns if name != "groups"], digest), "alignments")
+
+
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two and three words in each language of the documents."""
     return collocations(_table(spark, tables_dir, "documents"), longest=3, least=10, percent=50, top=2000)
