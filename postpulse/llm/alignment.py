@@ -11,20 +11,23 @@ the pairs, and tasks add plain vectors of counts, first in branches, then in all
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from postpulse.llm.encoder import byte_symbols, encoder_for
+from postpulse.llm.encoder import encoder_for
 from postpulse.llm.perfect_hash import PerfectHash
-from postpulse.llm.piece_codec import BLANK, codec_for
 from postpulse.llm.scratch import stored
 from postpulse.llm.words import text_slices
 
@@ -32,12 +35,16 @@ from postpulse.llm.words import text_slices
 TABLE_PAIRS = 16_000_000
 #: Pairs that a task counts before it passes them on.
 HELD_PAIRS = 2_000_000
+#: Words whose ids each Python worker remembers; the memory starts anew when it is full.
+REMEMBERED_WORDS = 500_000
 #: Vectors of counts travel in pieces of this many, and are first added in this many branches.
 SEGMENT = 1 << 13
 BRANCHES = 64
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 _NOTHING = np.zeros(0, dtype=np.int64)
+_WHITE_RUN = re.compile(r"\s\s")
+_LONE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 
 @dataclass
@@ -69,31 +76,50 @@ class Aligned:
 
 
 class Aligner:
-    """Aligns a byte-level vocabulary with one of merged pieces."""
-
-    def __init__(self, tokenizer_json: str, pieces: Broadcast):
-        self.encoders = encoder_for(tokenizer_json), codec_for(pieces)
-        tokenizer, codec = self.encoders[0].tokenizer, self.encoders[1]
-        byte = {chr(symbol): value for value, symbol in byte_symbols().items()}
-        entries = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-        spelled = [bytes(byte[c] for c in entry) if set(entry) <= byte.keys() else entry.encode() for entry in entries]
-        merged = [text.replace(BLANK, " ").encode() for text in codec.texts]
-        for value, i in codec.bytes.items():
-            merged[i] = bytes([value])
-        self.bytes = spelled, merged
-        self.lengths = [np.array(list(map(len, table))) for table in self.bytes]
-
-    def _tokens(self, text: str | None) -> list[np.ndarray]:
+    """Aligns a byte-level vocabulary with one of merged pieces.
+
+    Neither joins text across a single blank between other characters. So texts
+    are cut there, and each different word is encoded once.
+    """
+
+    def __init__(self, tokenizer_json: str, model: bytes):
+        self.encoder, self.processor = encoder_for(tokenizer_json), SentencePieceProcessor(model_proto=model)
+        tokenizer, pieces = self.encoder.tokenizer, self.processor
+        # Byte-level entries have a character for each byte.
+        entries = [len(tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())]
+        merged = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
+        self.bytes = [bytes([int(p[1:-1], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(merged)]
+        self.lengths = np.array(entries), np.array(list(map(len, self.bytes)))
+        self.pieces: dict[str, bytes | None] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Encodes words with a blank before them in pieces; None if the pieces do not spell the word."""
+        if len(self.pieces) > REMEMBERED_WORDS:
+            self.pieces.clear()
+            self.encoder.later.clear()
+        new = [word for word in words if word not in self.pieces]
+        ids = self.processor.encode(new, num_threads=1)
+        spell = lambda ids: b"".join(map(self.bytes.__getitem__, ids))
+        exact = spell(chain.from_iterable(ids)) == "".join(f" {word}" for word in new).encode()
+        for word, own in zip(new, ids):
+            self.pieces[word] = array("I", own).tobytes() if exact or spell(own) == f" {word}".encode() else None
+
+    def _tokens(self, words: list[str]) -> list[np.ndarray]:
         """A text's ids in both vocabularies; none if either does not spell the text with a blank before it."""
-        if not text:
+        pieces = list(map(self.pieces.__getitem__, words))
+        if not words or None in pieces:
             return [_NOTHING, _NOTHING]
-        tokens = [self.encoders[0].encode(" " + text), self.encoders[1].encode(text)]
-        whole = (" " + text).encode()
-        same = all(b"".join(map(table.__getitem__, ids.tolist())) == whole for table, ids in zip(self.bytes, tokens))
-        return [ids.astype(np.int64) for ids in tokens] if same else [_NOTHING, _NOTHING]
+        both = b"".join(map(self.encoder.later.__getitem__, words)), b"".join(pieces)
+        tokens = [np.frombuffer(ids, dtype="<u4").astype(np.int64) for ids in both]
+        # Bytes that the first vocabulary lacked would be missing.
+        length_a, length_b = (int(length[ids].sum()) for length, ids in zip(self.lengths, tokens))
+        return tokens if length_a == length_b else [_NOTHING, _NOTHING]
 
     def align(self, texts: list[str | None]) -> Aligned:
-        found = [self._tokens(text) for text in texts]
+        split = lambda text: _LONE_BLANK.split(text) if _WHITE_RUN.search(f" {text} ") else text.split(" ")
+        words = [split(text) if text else [] for text in texts]
+        self._learn(set().union(*words))
+        found = [self._tokens(own) for own in words]
         tokens = tuple(np.concatenate([_NOTHING, *side]) for side in zip(*found))
         # Both sides spell the same bytes, so their tokens end at comparable places.
         ends = [np.cumsum(length[ids]) for length, ids in zip(self.lengths, tokens)]
@@ -124,7 +150,13 @@ class Aligner:
         return keys // size, keys % size, times
 
 
-def _count_pairs(docs: DataFrame, tokenizer_json: str, pieces: Broadcast) -> DataFrame:
+@lru_cache(maxsize=1)
+def _aligner(tokenizer_json: str, model: bytes) -> Aligner:
+    """The worker's aligner, kept with its words from task to task."""
+    return Aligner(tokenizer_json, model)
+
+
+def _count_pairs(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFrame:
     """pair, docs: in how many documents pairs are linked; a pair comes from many tasks."""
 
     def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +166,7 @@ def _count_pairs(docs: DataFrame, tokenizer_json: str, pieces: Broadcast) -> Dat
         return pairs, total
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, held = Aligner(tokenizer_json, pieces), []
+        aligner, held = _aligner(tokenizer_json, model), []
         ready = lambda: pa.record_batch([pa.array(column) for column in held[0]], names=["pair", "docs"])
         for batch in batches:
             for start, end in text_slices(batch.column(0)):
@@ -210,12 +242,12 @@ def _pair_table(counted: DataFrame, second_size: int) -> PairTable:
 
 
 def align_vocabularies(
-    docs: DataFrame, tokenizer_json: str, model: list[tuple[str, str, float]], table_pairs: int = TABLE_PAIRS
+    docs: DataFrame, tokenizer_json: str, model: bytes, table_pairs: int = TABLE_PAIRS
 ) -> DataFrame:
     """For each row of docs: doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups.
 
-    `tokenizer_json` is a byte-level vocabulary (a), `model` one of merged pieces (b);
-    n_a and n_b count their tokens. A pair's count is the number of rows in which it
+    `tokenizer_json` is the file of a byte-level vocabulary (a), `model` that of one of
+    merged pieces (b); n_a and n_b count their tokens. A pair's count is the number of rows in which it
     is linked. count_sum adds the counts of all links; n_best counts the links whose
     count is the highest of their first id. `groups` lists the ids of each group.
 
@@ -223,19 +255,19 @@ def align_vocabularies(
     has no tokens. Repeated rows count each time.
     """
     spark = docs.sparkSession
-    pieces = spark.sparkContext.broadcast(model)
-    counted = stored(_count_pairs(docs, tokenizer_json, pieces), "linked-pairs")
+    size = SentencePieceProcessor(model_proto=model).get_piece_size()
+    counted = stored(_count_pairs(docs, tokenizer_json, model), "linked-pairs")
     # All pairs of a first id go into one table, so that it knows the highest count.
     tables = max(1, -(-counted.select("pair").distinct().count() // table_pairs))
-    first_id = F.floor(F.col("pair") / len(model))
+    first_id = F.floor(F.col("pair") / size)
     kind = pa.struct([*((name, pa.int64()) for name in _COUNTS), ("groups", pa.string())])
 
     def with_table(number: int):
-        table = spark.sparkContext.broadcast(_pair_table(counted.where(first_id % tables == number), len(model)))
+        table = spark.sparkContext.broadcast(_pair_table(counted.where(first_id % tables == number), size))
 
         @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in _COUNTS)}, groups: string>")
         def aligned(texts: pa.Array) -> pa.Array:
-            aligner, parts = Aligner(tokenizer_json, pieces), [pa.array([], kind)]
+            aligner, parts = _aligner(tokenizer_json, model), [pa.array([], kind)]
             for start, end in text_slices(texts):
                 done = aligner.align(texts[start:end].to_pylist())
                 pairs, place = np.unique(done.pair, return_inverse=True)

@@ -11,6 +11,7 @@ position after it is marked so that it is never tried again.
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from functools import lru_cache
@@ -81,14 +82,15 @@ class PieceCodec:
     def __init__(self, model: list[tuple[str, str, float]]):
         self.texts = [text for text, _, _ in model]
         self.ids = {text: i for i, (text, kind, _) in enumerate(model) if kind == "piece"}
-        self.scores = {text: score for text, kind, score in model if kind == "piece"}
+        self.costs = {text: -score for text, kind, score in model if kind == "piece"}
+        self.lengths = [len(text) for text in self.texts]
         self.bytes = {int(text[1:-1], 16): i for i, (text, kind, _) in enumerate(model) if kind == "byte"}
         if not set("".join(self.ids)) <= self.ids.keys():
             raise ValueError("some pieces have characters that are no pieces themselves")
         self.shorter = [self._longest_start(text) if text in self.ids else _NONE for text in self.texts]
         self.automaton = ahocorasick.Automaton()
         for text, i in self.ids.items():
-            self.automaton.add_word(text, (i, len(text)))
+            self.automaton.add_word(text, i)
         self.automaton.make_automaton()
         by_word = all(_WORDS.fullmatch(text) for text in self.ids)
         self.words = _WORDS.findall if by_word else lambda text: [text]
@@ -106,43 +108,46 @@ class PieceCodec:
     def merge(self, text: str) -> list[str]:
         """Joins the best-scored neighbours, the leftmost of equals, until none can be joined."""
         parts = list(text)
-        while True:
-            joined = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not joined:
-                return parts
-            at = min(joined)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-    def _fit(self, pieces: tuple[int, ...]) -> bool:
-        """Whether merging their text gives these pieces again."""
-        texts = [self.texts[i] for i in pieces]
+        cost = lambda i: self.costs.get(parts[i] + parts[i + 1], math.inf)
+        costs = [cost(i) for i in range(len(parts) - 1)]
+        while costs and (least := min(costs)) < math.inf:
+            at = costs.index(least)
+            parts[at] += parts.pop(at + 1)
+            del costs[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(costs))):
+                costs[i] = cost(i)
+        return parts
+
+    def _fit(self, neighbours: int) -> bool:
+        """Whether merging the text of a piece and the one before it gives both again."""
+        before, piece = divmod(neighbours, len(self.texts))
+        texts = [self.texts[i] for i in (before - 1, piece) if i >= 0]
         return self.merge("".join(texts)) == texts
 
     def _encode_word(self, word: str) -> bytes:
-        longest = array("i", [_NONE]) * len(word)
-        for end, (piece, length) in self.automaton.iter(word):
-            longest[end + 1 - length] = piece
+        lengths, shorter, fits, count = self.lengths, self.shorter, self.fits, len(self.texts)
+        longest = [_NONE] * len(word)
+        for end, piece in self.automaton.iter(word):
+            longest[end + 1 - lengths[piece]] = piece
         failed = bytearray(len(word) // 8 + 1)  # one bit for each position
-        found, start, at, piece = array("I"), 0, 0, None
+        found, before, at = array("I"), 0, 0  # `before` is the last piece + 1, or 0 where none reaches
         while at < len(word):
-            if piece is None:
-                piece = longest[at]
-                if piece == _NONE:
-                    # No piece has this character, so none reaches across it.
-                    found.extend(self.bytes[b] for b in word[at].encode())
-                    start, at, piece = len(found), at + 1, None
-                    continue
-            end = at + len(self.texts[piece])
-            last = (found[-1],) if len(found) > start else ()
-            if not failed[end >> 3] >> (end & 7) & 1 and self.fits[*last, piece]:
-                found.append(piece)
-                at, piece = end, None
-            elif self.shorter[piece] != _NONE:
-                piece = self.shorter[piece]
-            else:
-                failed[at >> 3] |= 1 << (at & 7)
-                piece = found.pop()
-                at -= len(self.texts[piece])
+            piece = longest[at]
+            if piece == _NONE:
+                # No piece has this character, so none reaches across it.
+                found.extend(self.bytes[b] for b in word[at].encode())
+                before, at = 0, at + 1
+                continue
+            while failed[(end := at + lengths[piece]) >> 3] >> (end & 7) & 1 or not fits[before * count + piece]:
+                piece = shorter[piece]
+                while piece == _NONE:
+                    failed[at >> 3] |= 1 << (at & 7)
+                    last = found.pop()
+                    at -= lengths[last]
+                    before = found[-1] + 1 if at and longest[at - 1] != _NONE else 0
+                    piece = shorter[last]
+            found.append(piece)
+            before, at = piece + 1, end
         return found.tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:

@@ -69,7 +69,8 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links the byte-level tokens of all documents with their pieces; returns counts and a digest of the groups."""
     docs = _table(spark, tables_dir, "documents")
-    done = align_vocabularies(docs, read_tokenizer(tokenizer_file()), read_piece_model(piece_file()))
+    with open(piece_file(), "rb") as file:
+        done = align_vocabularies(docs, read_tokenizer(tokenizer_file()), file.read())
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     return stored(done.select(*[name for name in done.columns if name != "groups"], digest), "alignments")
 

@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 from postpulse.llm.alignment import align_vocabularies
 from postpulse.llm.encoder import byte_symbols, read_tokenizer
 from postpulse.llm.perfect_hash import PerfectHash
-from postpulse.llm.piece_codec import read_piece_model
 from postpulse.llm.queries import piece_file, tokenizer_file
 
 SCHEMA = "doc_id bigint, text string, pair string, key int"
@@ -27,6 +26,11 @@ def test_known_keys_get_the_numbers_below_their_count(count):
     assert number(keys + 1).max(initial=-1) < len(keys)
 
 
+def piece_model():
+    with open(piece_file(), "rb") as file:
+        return file.read()
+
+
 def plain_alignment(texts):
     """The groups of each text by walking along both lists of tokens."""
     tokenizer = Tokenizer.from_file(tokenizer_file())
@@ -79,7 +83,7 @@ def plain_rows(rows):
 def rows():
     """Made-up texts with blanks, digits, signs and characters that either vocabulary spells in bytes."""
     rng = random.Random(2)
-    parts = ["the ", "Hope", "ful ", "xqz", "1234", "  ", "\n", "漢字", "😀", "é", "...", "=" * 9, "<|endoftext|>", "</s>", "'s ", "naïve "]
+    parts = ["the ", "Hope", "ful ", "xqz", "1234", "  ", "\n", "漢字", "😀", "é", "...", "=" * 9, "<|endoftext|>", "</s>", "'s ", "naïve ", " ", "\t \t", "\xa0 "]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(120)]
     odd = [None, "", " ", "a▁b", "-" * 1000, "xyzzy" * 300, "\x00"]
     rows = [(i, text, "p", i) for i, text in enumerate(texts + odd)]
@@ -90,10 +94,9 @@ def rows():
 def test_alignment_matches_plain_comparison(spark, rows, table_pairs):
     """With one table of counts, and with several that take a pass each."""
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    tokenizer, model = read_tokenizer(tokenizer_file()), read_piece_model(piece_file())
-    got = align_vocabularies(docs, tokenizer, model, table_pairs)
+    got = align_vocabularies(docs, read_tokenizer(tokenizer_file()), piece_model(), table_pairs)
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, plain_rows(rows)))
 
 
 def test_no_documents(no_docs):
-    assert align_vocabularies(no_docs, read_tokenizer(tokenizer_file()), read_piece_model(piece_file())).count() == 0
+    assert align_vocabularies(no_docs, read_tokenizer(tokenizer_file()), piece_model()).count() == 0
