@@ -4,6 +4,7 @@ Both vocabularies cut a text at some of the same places. The tokens between two
 such places form a group, and each token of one vocabulary is linked with each of
 the other there. The first pass over the documents counts in how many of them each
 pair of ids is linked; the second one aligns them again and looks the counts up.
+Texts are encoded once and the ids stored, so that aligning again costs little.
 
 Counts are kept without keys while they are added: a perfect hash function numbers
 the pairs, and tasks add plain vectors of counts, first in branches, then in all.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 from itertools import chain
@@ -90,6 +91,7 @@ class Aligner:
         merged = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
         self.bytes = [bytes([int(p[1:-1], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(merged)]
         self.lengths = np.array(entries), np.array(list(map(len, self.bytes)))
+        self.stored_as = np.dtype("<u2" if max(len(entries), len(merged)) <= 1 << 16 else "<u4")
         self.pieces: dict[str, bytes | None] = {}
 
     def _learn(self, words: set[str]) -> None:
@@ -104,23 +106,27 @@ class Aligner:
         for word, own in zip(new, ids):
             self.pieces[word] = array("I", own).tobytes() if exact or spell(own) == f" {word}".encode() else None
 
-    def _tokens(self, words: list[str]) -> list[np.ndarray]:
+    def _tokens(self, words: list[str]) -> tuple[bytes, bytes]:
         """A text's ids in both vocabularies; none if either does not spell the text with a blank before it."""
         pieces = list(map(self.pieces.__getitem__, words))
         if not words or None in pieces:
-            return [_NOTHING, _NOTHING]
+            return b"", b""
         both = b"".join(map(self.encoder.later.__getitem__, words)), b"".join(pieces)
-        tokens = [np.frombuffer(ids, dtype="<u4").astype(np.int64) for ids in both]
+        tokens = [np.frombuffer(ids, dtype="<u4") for ids in both]
         # Bytes that the first vocabulary lacked would be missing.
         length_a, length_b = (int(length[ids].sum()) for length, ids in zip(self.lengths, tokens))
-        return tokens if length_a == length_b else [_NOTHING, _NOTHING]
+        return tuple(ids.astype(self.stored_as).tobytes() for ids in tokens) if length_a == length_b else (b"", b"")
 
-    def align(self, texts: list[str | None]) -> Aligned:
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
         split = lambda text: _LONE_BLANK.split(text) if _WHITE_RUN.search(f" {text} ") else text.split(" ")
         words = [split(text) if text else [] for text in texts]
         self._learn(set().union(*words))
-        found = [self._tokens(own) for own in words]
-        tokens = tuple(np.concatenate([_NOTHING, *side]) for side in zip(*found))
+        return [self._tokens(own) for own in words]
+
+    def align(self, encoded: Sequence[pa.Array]) -> Aligned:
+        """Aligns texts by the ids that `encode` gave for them, a column for each vocabulary."""
+        tokens = tuple(np.frombuffer(b"".join(ids.to_pylist()), self.stored_as).astype(np.int64) for ids in encoded)
+        counts = pc.binary_length(encoded[0]).to_numpy() // self.stored_as.itemsize
         # Both sides spell the same bytes, so their tokens end at comparable places.
         ends = [np.cumsum(length[ids]) for length, ids in zip(self.lengths, tokens)]
         cut = []
@@ -129,7 +135,7 @@ class Aligner:
             marked[other] = True
             cut.append(marked[own])
         groups = tuple(np.cumsum(c) - c for c in cut)
-        text_of_token = np.repeat(np.arange(len(texts)), [len(a) for a, _ in found])
+        text_of_token = np.repeat(np.arange(len(counts)), counts)
         group_text = text_of_token[cut[0]]
 
         # Equal tokens of a group share their links, so long runs of one token stay small.
@@ -142,7 +148,7 @@ class Aligner:
         a = np.repeat(np.arange(len(group_a)), count)
         b = first[group_a[a]] + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
         pair = id_a[a] * len(self.lengths[1]) + id_b[b]
-        return Aligned(len(texts), tokens, groups, group_text, group_text[group_a[a]], pair, times_a[a] * times_b[b])
+        return Aligned(len(counts), tokens, groups, group_text, group_text[group_a[a]], pair, times_a[a] * times_b[b])
 
     @staticmethod
     def _distinct(groups: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,7 +162,20 @@ def _aligner(tokenizer_json: str, model: bytes) -> Aligner:
     return Aligner(tokenizer_json, model)
 
 
-def _count_pairs(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFrame:
+def _encoded(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFrame:
+    """doc_id and the ids of its text in both vocabularies, a and b, as binary numbers."""
+
+    @F.arrow_udf("struct<a: binary, b: binary>")
+    def encode(texts: pa.Array) -> pa.Array:
+        aligner, done = _aligner(tokenizer_json, model), []
+        for start, end in text_slices(texts):
+            done += aligner.encode(texts[start:end].to_pylist())
+        return pa.StructArray.from_arrays([pa.array([ids[side] for ids in done], pa.binary()) for side in (0, 1)], ["a", "b"])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), encode("text").alias("ids")).select("doc_id", "ids.*")
+
+
+def _count_pairs(encoded: DataFrame, tokenizer_json: str, model: bytes) -> DataFrame:
     """pair, docs: in how many documents pairs are linked; a pair comes from many tasks."""
 
     def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +189,7 @@ def _count_pairs(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFram
         ready = lambda: pa.record_batch([pa.array(column) for column in held[0]], names=["pair", "docs"])
         for batch in batches:
             for start, end in text_slices(batch.column(0)):
-                done = aligner.align(batch.column(0)[start:end].to_pylist())
+                done = aligner.align([ids[start:end] for ids in batch.columns])
                 span = len(aligner.lengths[0]) * len(aligner.lengths[1])
                 once = np.unique(done.link_text * span + done.pair) % span
                 held.append(np.unique(once, return_counts=True))
@@ -183,7 +202,7 @@ def _count_pairs(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFram
             held = [merged(held)]
             yield ready()
 
-    return docs.select("text").mapInArrow(count, "pair bigint, docs bigint")
+    return encoded.select("a", "b").mapInArrow(count, "pair bigint, docs bigint")
 
 
 @dataclass
@@ -256,7 +275,8 @@ def align_vocabularies(
     """
     spark = docs.sparkSession
     size = SentencePieceProcessor(model_proto=model).get_piece_size()
-    counted = stored(_count_pairs(docs, tokenizer_json, model), "linked-pairs")
+    encoded = stored(_encoded(docs, tokenizer_json, model), "encoded")
+    counted = stored(_count_pairs(encoded, tokenizer_json, model), "linked-pairs")
     # All pairs of a first id go into one table, so that it knows the highest count.
     tables = max(1, -(-counted.select("pair").distinct().count() // table_pairs))
     first_id = F.floor(F.col("pair") / size)
@@ -266,10 +286,10 @@ def align_vocabularies(
         table = spark.sparkContext.broadcast(_pair_table(counted.where(first_id % tables == number), size))
 
         @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in _COUNTS)}, groups: string>")
-        def aligned(texts: pa.Array) -> pa.Array:
+        def aligned(a: pa.Array, b: pa.Array) -> pa.Array:
             aligner, parts = _aligner(tokenizer_json, model), [pa.array([], kind)]
-            for start, end in text_slices(texts):
-                done = aligner.align(texts[start:end].to_pylist())
+            for start, end in text_slices(a):
+                done = aligner.align([a[start:end], b[start:end]])
                 pairs, place = np.unique(done.pair, return_inverse=True)
                 count, best = (values[place] for values in table.value.look_up(pairs))
                 tokens = [done.group_text[groups] for groups in done.groups]
@@ -283,20 +303,17 @@ def align_vocabularies(
                 parts.append(pa.StructArray.from_arrays([*map(pa.array, columns), done.written()], fields=list(kind)))
             return pa.concat_arrays(parts)
 
-        return aligned("text")
+        return aligned("a", "b")
 
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     if tables == 1:
-        return docs.select("doc_id", with_table(0).alias("found")).select("doc_id", "found.*")
-    # What a table adds depends on the text alone, so equal texts may share it.
-    key = F.md5("text").alias("key")
-    rows = stored(docs.select("doc_id", key, with_table(0).alias("found")).select("doc_id", "key", "found.*"), "aligned")
+        return encoded.select("doc_id", with_table(0).alias("found")).select("doc_id", "found.*")
+    # What a table adds depends on the ids alone, so equal texts may share it.
+    key = F.md5(F.concat("a", "b")).alias("key")
+    rows = stored(encoded.select("doc_id", key, with_table(0).alias("found")).select("doc_id", "key", "found.*"), "aligned")
     more = []
     for number in range(1, tables):
-        own = docs.where("text is not null").select(key, with_table(number).alias("found"))
+        own = encoded.select(key, with_table(number).alias("found"))
         more.append(stored(own.groupBy("key").agg(F.first("found.n_best").alias("b"), F.first("found.count_sum").alias("c")), "aligned"))
     sums = reduce(DataFrame.unionByName, more).groupBy("key").agg(F.sum("b").alias("b"), F.sum("c").alias("c"))
-    total = lambda name, added: (F.col(name) + F.coalesce(added, F.lit(0))).alias(name)
-    return rows.join(sums, "key", "left").select(
-        "doc_id", *_COUNTS[:4], total("n_best", "b"), total("count_sum", "c"), "groups"
-    )
+    total = lambda name, added: (F.col(name) + F.col(added)).alias(name)
+    return rows.join(sums, "key").select("doc_id", *_COUNTS[:4], total("n_best", "b"), total("count_sum", "c"), "groups")
