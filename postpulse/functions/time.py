@@ -43,6 +43,13 @@ def to_datetime(value) -> dt.datetime | None:
     raise ValueError(f"not a time: {value!r}")
 
 
+def from_micros(us: int | None) -> dt.datetime | None:
+    """An aware UTC datetime from epoch microseconds (no local-zone guessing)."""
+    if us is None:
+        return None
+    return dt.datetime.fromtimestamp(0, UTC) + dt.timedelta(microseconds=us)
+
+
 def resolve_interval(start=None, end=None, now=None, span: dt.timedelta = DEFAULT_SPAN):
     """Half-open interval bounds: `end` defaults to `now`, `start` to `now - span`.
 

@@ -92,12 +92,8 @@ def stats_40s(posts: DataFrame, lang=tx.WISH_LANG, terms=tx.WISH_TERMS) -> DataF
     )
 
 
-def fill_empty_intervals(spark: SparkSession, stats: DataFrame, start, end) -> DataFrame:
-    """Every 40-second window ending in (start, end], neutral where `stats` has no row.
-
-    The window grid is generated with `spark.range` (distributed, one row
-    per window) and left-joined to the computed rows.
-    """
+def window_grid(spark: SparkSession, start, end) -> DataFrame:
+    """The ends of all 40-second windows that end in (start, end], as `datetime`."""
     lo, hi = to_datetime(start), to_datetime(end)
     if lo > hi:
         raise ValueError(f"start {lo} is after end {hi}")
@@ -107,9 +103,17 @@ def fill_empty_intervals(spark: SparkSession, stats: DataFrame, start, end) -> D
     offset = 20_000_000
     # First window end strictly after lo: ends are offset + k * step.
     first = lo_us - ((lo_us - offset) % step) + step
-    grid = spark.range(first, hi_us + 1, step).select(F.timestamp_micros("id").alias("datetime"))
+    return spark.range(first, hi_us + 1, step).select(F.timestamp_micros("id").alias("datetime"))
+
+
+def fill_empty_intervals(spark: SparkSession, stats: DataFrame, start, end) -> DataFrame:
+    """Every 40-second window ending in (start, end], neutral where `stats` has no row.
+
+    The window grid is generated with `spark.range` (distributed, one row
+    per window) and left-joined to the computed rows.
+    """
     return (
-        grid.join(stats, "datetime", "left")
+        window_grid(spark, start, end).join(stats, "datetime", "left")
         .select(
             "datetime",
             F.coalesce("tweets_total", F.lit(0).cast("bigint")).alias("tweets_total"),
@@ -120,11 +124,12 @@ def fill_empty_intervals(spark: SparkSession, stats: DataFrame, start, end) -> D
     )
 
 
-def _rollup(stats: DataFrame, length: str, start: str, weighted: bool = False) -> DataFrame:
+def _rollup(stats: DataFrame, length: str, start: str, weighted: bool = False, delay: str = "0 seconds") -> DataFrame:
     # Buckets are (end - length, end]: shift each label back by 1 us so a row
     # exactly at a bucket end falls in that bucket's half-open window.
-    shifted = F.col("datetime") - F.expr("INTERVAL 1 MICROSECOND")
-    w = F.window(shifted, length, length, start)
+    stats = stats.withColumn("_inside", F.col("datetime") - F.expr("INTERVAL 1 MICROSECOND"))
+    stats = stats.withWatermark("_inside", delay)
+    w = F.window("_inside", length, length, start)
     if weighted:
         mean = F.try_divide(
             F.sum(F.col("sentiment_average") * F.col("wishes_total")),
@@ -133,29 +138,30 @@ def _rollup(stats: DataFrame, length: str, start: str, weighted: bool = False) -
     else:
         mean = F.avg("sentiment_average")
     return (
-        stats.groupBy(w.end.alias("datetime"))
+        stats.groupBy(w.alias("bucket"))
         .agg(
             F.sum("tweets_total").alias("tweets_total"),
             F.sum("tweets_english").alias("tweets_english"),
             F.sum("wishes_total").alias("wishes_total"),
             mean.alias("sentiment_average"),
         )
-        .select(*STATS_COLUMNS)
+        .select(F.col("bucket.end").alias("datetime"), *MEASURES)
     )
 
 
-def rollup_20m(stats_40s: DataFrame, weighted: bool = False) -> DataFrame:
+def rollup_20m(stats_40s: DataFrame, weighted: bool = False, delay: str = "0 seconds") -> DataFrame:
     """20-minute rows labelled at :01, :21 and :41 from 40-second rows.
 
     Sums skip nulls; the mean is the plain mean of the rows' means unless
     `weighted` is set (then weighted by wishes). Empty buckets give no row.
+    On a stream, a bucket waits for rows that come up to `delay` late.
     """
-    return _rollup(stats_40s, *ROLLUP_20M, weighted=weighted)
+    return _rollup(stats_40s, *ROLLUP_20M, weighted=weighted, delay=delay)
 
 
-def rollup_1d(stats_20m: DataFrame, weighted: bool = False) -> DataFrame:
+def rollup_1d(stats_20m: DataFrame, weighted: bool = False, delay: str = "0 seconds") -> DataFrame:
     """Daily rows labelled 00:02 UTC from 20-minute rows."""
-    return _rollup(stats_20m, *ROLLUP_1D, weighted=weighted)
+    return _rollup(stats_20m, *ROLLUP_1D, weighted=weighted, delay=delay)
 
 
 def expire(stats: DataFrame, now, keep: dt.timedelta) -> DataFrame:

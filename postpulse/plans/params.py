@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
+from postpulse.functions.time import from_micros
 
 ONE_SECOND = dt.timedelta(seconds=1)
 # Jobs that report on an interval default to the week ending at the data's
@@ -19,13 +20,6 @@ ONE_SECOND = dt.timedelta(seconds=1)
 REPORT_SPAN = dt.timedelta(days=7)
 
 
-def from_micros(us: int | None) -> dt.datetime | None:
-    """An aware UTC datetime from epoch microseconds (no local-zone guessing)."""
-    if us is None:
-        return None
-    return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=us)
-
-
 def latest_time(df: DataFrame, column: str) -> dt.datetime | None:
     """The latest time in a column, read as epoch microseconds."""
     return from_micros(df.select(F.max(F.unix_micros(column))).first()[0])

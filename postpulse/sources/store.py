@@ -129,6 +129,17 @@ class BatchStore:
         base = self.spark.read.schema(schemas.TABLES[name]).parquet(table_path(self.base_dir, name))
         return base.unionByName(added)
 
+    def write_once(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Writes one batch's rows unless that is done already. Files never change, so a stream can follow the table."""
+        folder = os.path.join(self.path(name), f"{BATCH}={batch_id}")
+        if not self._exists_path(os.path.join(folder, "_SUCCESS")):
+            df.write.mode("overwrite").parquet(folder)
+
+    def stream(self, name: str, schema: T.StructType) -> DataFrame:
+        """Follows a table written by `write_once`."""
+        path = os.path.join(self.path(name), f"{BATCH}=*")
+        return self.spark.readStream.schema(schema).parquet(path)
+
     def write_batch(
         self, name: str, df: DataFrame, batch_id: int, by_event_date: bool = False, date_of: str = "created_at"
     ) -> None:

@@ -3,10 +3,14 @@
 
 Per batch, parents are written before facts: new users, then new hashtags,
 then wishes (partitioned by event date), mention links, hashtag links, and
-finally statistics partials. Every write replaces only its own batch
+finally what the batch adds to each window's statistics. Every write replaces only its own batch
 partition, and every "already stored?" test reads only earlier batches, so a
 replayed batch (after a failure, from the checkpoint) rewrites identical
 rows. Stored rows are never updated.
+
+The 40-second statistics are the sums of these additions. So a late post counts
+in its own window however late it lands, and nothing has to be closed, kept open
+or corrected. An idle interval adds nothing to its window, but gives it a row.
 """
 
 from __future__ import annotations
@@ -22,16 +26,18 @@ from pyspark.sql import types as T
 from postpulse import schemas
 from postpulse.functions import text as tx
 from postpulse.functions.sentiment import Lexicon, score_column_or_join
-from postpulse.functions.time import stats_window_end
+from postpulse.functions.time import from_micros, stats_window_end, to_datetime
 from postpulse.operators import normalize, stats
 from postpulse.operators.partitioning import spread_if_narrow
 from postpulse.sources.store import BatchStore
-from postpulse.streaming.windows import WindowedPartials
 
 # The most distinct keys of one batch that are broadcast to probe a stored
 # table; larger batches use a shuffled anti-join instead.
 MAX_PROBE_KEYS = 2_000_000
-WATERMARK = dt.timedelta(minutes=2)
+#: What batches of posts, and what heartbeats, add to the statistics of a window.
+STATS_TABLE, HEARTBEATS = "stats_40s_parts", "stats_40s_heartbeats"
+#: The batch of heartbeats that fills the gaps of a bounded run.
+FILLED = -1
 
 STATS_PARTIALS = T.StructType(
     [
@@ -75,12 +81,55 @@ def finish_stats(partials: DataFrame) -> DataFrame:
 
 
 def stats_partials(scored_posts: DataFrame, lang=tx.WISH_LANG, terms=tx.WISH_TERMS) -> DataFrame:
-    """Per 40-second window, mergeable counters of one batch (every delivery)."""
+    """Per 40-second window, mergeable counters of one batch (every delivery).
+
+    Rows without an id are heartbeats: they count as no post.
+    """
+    _, *others = stats.partial_counters(scored_posts, lang, terms)
     return scored_posts.groupBy(stats_window_end("created_at").alias("window_end")).agg(
-        *stats.partial_counters(scored_posts, lang, terms)
+        F.count("id").alias("tweets_total"), *others
     )
 
 
+def heartbeats(spark: SparkSession) -> DataFrame:
+    """A row of the feed each second with nothing but a time, also for seconds in which the stream was down."""
+    beats = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.POST_FEED if f.name != "created_at"]
+    return beats.select(F.col("timestamp").alias("created_at"), *nothing)
+
+
+def add_heartbeats(store: BatchStore, beats: DataFrame, batch_id: int) -> None:
+    """Gives the windows of a batch of heartbeats a row; they add nothing to those that have posts or get some later."""
+    parts = stats_partials(beats.withColumn("sentiment", F.lit(None).cast("double")))
+    store.write_batch(HEARTBEATS, parts, batch_id, by_event_date=True, date_of="window_end")
+
+
+def fill_gaps(store: BatchStore, end=None) -> dt.datetime | None:
+    """Gives every window from the first with posts to the last that ends by `end` a row.
+
+    `end` is the end of the last window with posts unless given; returns it.
+    """
+    with_posts = store.appended(STATS_TABLE, None, STATS_PARTIALS)
+    filled = store.appended(HEARTBEATS, None, STATS_PARTIALS)
+    micros = lambda df: [from_micros(us) for us in df.select(F.min(F.unix_micros("window_end")), F.max(F.unix_micros("window_end"))).first()]
+    first, last = micros(with_posts)
+    end = to_datetime(end) or last
+    if first is None:
+        return end
+    # Never less than before: this batch replaces the one of the last run.
+    upto = max(end, first, micros(filled)[1] or first)
+    grid = stats.window_grid(store.spark, first, upto).withColumnRenamed("datetime", "window_end")
+    nothing = [F.lit(0).cast(f.dataType).alias(f.name) for f in STATS_PARTIALS if f.name != "window_end"]
+    store.write_batch(HEARTBEATS, grid.select("window_end", *nothing), FILLED, by_event_date=True, date_of="window_end")
+    return end
+
+
+def stored_stats(store: BatchStore) -> DataFrame:
+    """The 40-second statistics of everything the store has taken in."""
+    parts = [store.appended(name, None, STATS_PARTIALS) for name in (STATS_TABLE, HEARTBEATS)]
+    return finish_stats(parts[0].unionByName(parts[1]))
+
+
 class WishIngest:
     """The per-batch ingest of landed posts into a `BatchStore`."""
 
@@ -100,11 +149,7 @@ class WishIngest:
         self.lang = lang
         self.terms = tuple(terms)
         self.first_per_id = first_per_id or normalize.feed_once_per_id
-        self.stats = (
-            WindowedPartials(spark, store, "stats_40s", STATS_PARTIALS, finish_stats, WATERMARK)
-            if with_stats
-            else None
-        )
+        self.with_stats = with_stats
 
     def _scored(self, posts: DataFrame) -> DataFrame:
         """The batch with a score on wish rows, computed once and kept, so new
@@ -121,7 +166,7 @@ class WishIngest:
         scored = self._scored(posts)
         try:
             self._entities(scored, batch_id)
-            if self.stats is not None:
+            if self.with_stats:
                 self.add_stats(scored, batch_id)
         finally:
             scored.unpersist()
@@ -161,20 +206,16 @@ class WishIngest:
             scored.unpersist()
 
     def add_stats(self, scored: DataFrame, batch_id: int) -> None:
-        """Statistics partials of a batch whose wish rows carry `sentiment`."""
-        latest = scored.agg(F.max("created_at")).first()[0]
-        self.stats.add_batch(stats_partials(scored, self.lang, self.terms), latest, batch_id)
-
-    def flush(self) -> None:
-        if self.stats is not None:
-            self.stats.flush()
+        """What a batch whose wish rows carry `sentiment` adds to the statistics."""
+        parts = stats_partials(scored, self.lang, self.terms)
+        self.store.write_batch(STATS_TABLE, parts, batch_id, by_event_date=True, date_of="window_end")
 
     def appended_wishes(self) -> DataFrame:
         return self.store.appended("wishes")
 
     def final_stats(self) -> DataFrame:
-        """Statistics over every row seen, late ones included (batch recompute)."""
-        return finish_stats(self.stats.partials())
+        """Statistics over every row seen, late ones included."""
+        return stored_stats(self.store)
 
 
 def run_stream(

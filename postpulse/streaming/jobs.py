@@ -30,13 +30,24 @@ from postpulse.session import new_run_dir
 from postpulse.sources import raw as rawsrc
 from postpulse.sources.feed import read_stream
 from postpulse.sources.store import BatchStore, VersionedTable
-from postpulse.streaming.ingest import WATERMARK, WishIngest, anti_join_stored, run_stream
-from postpulse.streaming.windows import WindowedPartials
+from postpulse.streaming.ingest import (
+    WishIngest,
+    add_heartbeats,
+    anti_join_stored,
+    fill_gaps,
+    heartbeats,
+    run_stream,
+    stored_stats,
+)
+from postpulse.streaming.windows import ClosedWindows
 from postpulse.tables import Tables
 
 TREND_WINDOW = ("10 minutes", "40 seconds", "20 seconds")
 TREND_TOP = 6
-ROLLUP_DELAY = dt.timedelta(minutes=2)
+TREND_SPAN = dt.timedelta(minutes=10)
+# How late rows may land and still count in a window before it is stored.
+TREND_DELAY = "3 hours"
+ROLLUP_DELAY = "2 minutes"
 # Bounds that every stored time lies between.
 EARLIEST, LATEST = dt.datetime(1970, 1, 1, tzinfo=UTC), dt.datetime(9999, 1, 1, tzinfo=UTC)
 SEEN_IDS = T.StructType([T.StructField("id", T.LongType())])
@@ -60,7 +71,6 @@ def ingest_wish_stream(
     job = WishIngest(spark, live_store(spark, tables_dir, root), _lexicon(spark, tables_dir))
     posts = read_stream(spark, tables_dir, "post_feed", max_files_per_trigger)
     run_stream(posts, job.process, os.path.join(root, "checkpoint"))
-    job.flush()
     return job.appended_wishes()
 
 
@@ -71,6 +81,13 @@ def start_wish_ingest(spark: SparkSession, tables_dir: str, store_dir: str, ever
     return run_stream(posts, job.process, os.path.join(store_dir, "checkpoint"), False, every)
 
 
+def start_heartbeat(spark: SparkSession, store_dir: str, every: str = "40 seconds") -> StreamingQuery:
+    """Starts a service beside the ingest: each interval gets its row of statistics, even if no post ever arrives."""
+    store = BatchStore(spark, os.path.join(store_dir, "tables"))
+    add = lambda beats, batch_id: add_heartbeats(store, beats, batch_id)
+    return run_stream(heartbeats(spark), add, os.path.join(store_dir, "heartbeat"), False, every)
+
+
 def live_store(spark: SparkSession, tables_dir: str, store_dir: str) -> BatchStore:
     """The stored tables together with what an ingest added under `store_dir`.
     Jobs take it in place of a folder of tables."""
@@ -136,10 +153,25 @@ def stats_40s_stream(
     job = WishIngest(spark, store, _lexicon(spark, tables_dir))
     posts = read_stream(spark, tables_dir, "post_feed", max_files_per_trigger)
     run_stream(posts, job.process_stats, os.path.join(root, "checkpoint"))
-    job.flush()
     return job.final_stats()
 
 
+def live_gapless_stats(
+    spark: SparkSession, tables_dir: str, now=None, store_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streams the feed into 40-second statistics without gaps: intervals without posts have a neutral row.
+
+    The rows go from the first window with posts to the last that ends by `now`
+    (by default, the last with posts). A post that lands later changes its
+    window's row, also one that was neutral.
+    """
+    root = _root(spark, store_dir, "stats")
+    stats_40s_stream(spark, tables_dir, root, max_files_per_trigger)
+    store = BatchStore(spark, os.path.join(root, "tables"))
+    end = fill_gaps(store, now) or LATEST
+    return stored_stats(store).where(F.col("datetime") <= F.lit(end))
+
+
 def _raw_first_per_id(posts: DataFrame) -> DataFrame:
     return first_per_key(posts, ["id"], [F.col("line_id").asc()])
 
@@ -179,127 +211,117 @@ def ingest_quarantine(
     return quarantined_lines(spark, root)
 
 
-def _trend_job(spark, tables_dir, store_dir, kind: str, max_files_per_trigger):
-    root = _root(spark, store_dir, f"trend-{kind}")
-    store = BatchStore(spark, os.path.join(root, "tables"))
-    key_type = T.StringType() if kind == "hashtag" else T.LongType()
-    partial_schema = T.StructType(
-        [
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("key", key_type),
-            T.StructField("count", T.LongType()),
-        ]
-    )
+def trend_counts(items: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """window_end, key, count of (created_at, key) rows over each trailing ten minutes.
+
+    On a stream, a window waits for rows that come up to `delay` late.
+    """
+    window = F.window("created_at", *TREND_WINDOW)
+    counts = items.withWatermark("created_at", delay).groupBy(window, "key").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("window.end").alias("window_end"), "key", "count")
 
-    def finish(partials: DataFrame) -> DataFrame:
-        counts = partials.groupBy("window_end", "key").agg(F.sum("count").alias("count"))
-        return analytics.rank_within(
-            counts, ["window_end"], [F.col("count").desc(), F.col("key").asc()], TREND_TOP
-        ).select("window_end", F.col("rank").cast("int"), "key", "count")
 
-    windows = WindowedPartials(spark, store, f"trend_{kind}", partial_schema, finish, WATERMARK)
+def top_of_window(counts: DataFrame) -> DataFrame:
+    order = [F.col("count").desc(), F.col("key").asc()]
+    ranked = analytics.rank_within(counts, ["window_end"], order, TREND_TOP)
+    return ranked.select("window_end", F.col("rank").cast("int"), "key", "count")
 
-    def handle(posts: DataFrame, batch_id: int) -> None:
+
+def _sliding_trend(spark, tables_dir, store_dir, kind: str, max_files_per_trigger, delay: str) -> DataFrame:
+    """Two streams: wishes leave their tags or users once per post id, and Spark counts these in windows."""
+    root = _root(spark, store_dir, f"trend-{kind}")
+    store = BatchStore(spark, os.path.join(root, "tables"))
+    key = T.StructField("key", T.StringType() if kind == "hashtag" else T.LongType())
+    item_schema = T.StructType([T.StructField("created_at", T.TimestampType()), key])
+
+    def add_items(posts: DataFrame, batch_id: int) -> None:
         wishes = normalize.wishes_once(posts)
-        fresh = anti_join_stored(wishes, store.appended("trend_posts", batch_id, SEEN_IDS), "id")
-        fresh = fresh.select("id", "created_at", "hashtags", "mentions").persist()
+        fresh = anti_join_stored(wishes, store.appended("posts", batch_id, SEEN_IDS), "id").persist()
         try:
-            store.write_batch("trend_posts", fresh.select("id"), batch_id)
             if kind == "hashtag":
-                items = fresh.select("created_at", F.explode("hashtags").alias("k")).where(F.col("k").isNotNull())
-                items = items.select("created_at", tx.normalize_hashtag("k").alias("key"))
+                keys = fresh.select("created_at", F.explode("hashtags").alias("key"))
+                keys = keys.withColumn("key", tx.normalize_hashtag("key"))
             else:
-                items = fresh.select("created_at", F.explode("mentions").alias("m")).select(
-                    "created_at", F.col("m.id").alias("key")
-                ).where(F.col("key").isNotNull())
-            partial = items.groupBy(F.window("created_at", *TREND_WINDOW).end.alias("window_end"), "key").agg(
-                F.count(F.lit(1)).alias("count")
-            )
-            latest = posts.agg(F.max("created_at")).first()[0]
-            windows.add_batch(partial, latest, batch_id)
+                keys = fresh.select("created_at", F.explode("mentions.id").alias("key"))
+            store.write_once("items", keys.where(F.col("key").isNotNull()), batch_id)
+            store.write_batch("posts", fresh.select("id"), batch_id)
         finally:
             fresh.unpersist()
 
     posts = read_stream(spark, tables_dir, "post_feed", max_files_per_trigger)
-    run_stream(posts, handle, os.path.join(root, "checkpoint"))
-    windows.flush()
-    out_schema = T.StructType(
-        [
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("rank", T.IntegerType()),
-            T.StructField("key", key_type),
-            T.StructField("count", T.LongType()),
-        ]
-    )
-    return windows.result().select(*out_schema.fieldNames())
+    run_stream(posts, add_items, os.path.join(root, "checkpoint"))
 
+    row = [T.StructField("window_end", T.TimestampType()), T.StructField("rank", T.IntegerType()), key, T.StructField("count", T.LongType())]
+    windows = ClosedWindows(store, "trend", T.StructType(row), "window_end")
+    items = store.stream("items", item_schema)
+    windows.append(trend_counts(items, delay), os.path.join(root, "windows"), top_of_window)
 
-def sliding_trend_hashtags(spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Top six tags over each trailing ten minutes of wishes, every 40 seconds."""
-    out = _trend_job(spark, tables_dir, store_dir, "hashtag", max_files_per_trigger)
-    return out.select("window_end", "rank", F.col("key").alias("hashtag"), "count")
+    def recent(upto):
+        landed = store.appended("items", None, item_schema)
+        if upto is not None:
+            landed = landed.where(F.col("created_at") >= F.lit(upto - TREND_SPAN))
+        return top_of_window(trend_counts(landed))
 
+    return windows.with_open(recent)
 
-def sliding_trend_mentions(spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Top six mentioned users over each trailing ten minutes of wishes."""
-    out = _trend_job(spark, tables_dir, store_dir, "mention", max_files_per_trigger)
-    return out.select("window_end", "rank", F.col("key").alias("user_id"), F.col("count").alias("mention_count"))
 
+def sliding_trend_hashtags(
+    spark: SparkSession,
+    tables_dir: str,
+    store_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    delay: str = TREND_DELAY,
+) -> DataFrame:
+    """Top six tags over each trailing ten minutes of wishes, every 40 seconds.
 
-ROLLUP_PARTIALS = T.StructType(
-    [
-        T.StructField("datetime", T.TimestampType()),
-        T.StructField("tweets_total", T.LongType()),
-        T.StructField("tweets_english", T.LongType()),
-        T.StructField("wishes_total", T.LongType()),
-        T.StructField("s_sum", T.DoubleType()),
-        T.StructField("s_n", T.LongType()),
-    ]
-)
+    Windows are stored once no post that comes up to `delay` late can change them;
+    later posts count in windows that are still open.
+    """
+    out = _sliding_trend(spark, tables_dir, store_dir, "hashtag", max_files_per_trigger, delay)
+    return out.select("window_end", "rank", F.col("key").alias("hashtag"), "count")
 
 
-def _finish_rollup(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("datetime").agg(
-        F.sum("tweets_total").alias("tweets_total"),
-        F.sum("tweets_english").alias("tweets_english"),
-        F.sum("wishes_total").alias("wishes_total"),
-        F.try_divide(F.sum("s_sum"), F.nullif(F.sum("s_n"), F.lit(0)).cast("double")).alias("sentiment_average"),
-    ).select(*schemas.STATS_COLUMNS)
+def sliding_trend_mentions(
+    spark: SparkSession,
+    tables_dir: str,
+    store_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    delay: str = TREND_DELAY,
+) -> DataFrame:
+    """Top six mentioned users over each trailing ten minutes of wishes.
 
+    Windows are stored once no post that comes up to `delay` late can change them;
+    later posts count in windows that are still open.
+    """
+    out = _sliding_trend(spark, tables_dir, store_dir, "mention", max_files_per_trigger, delay)
+    return out.select("window_end", "rank", F.col("key").alias("user_id"), F.col("count").alias("mention_count"))
 
-def _stream_rollup(spark, tables_dir, store_dir, source: str, target: str, bucket, max_files_per_trigger):
-    root = _root(spark, store_dir, "rollup")
-    store = BatchStore(spark, os.path.join(root, "tables"))
-    windows = WindowedPartials(spark, store, target, ROLLUP_PARTIALS, _finish_rollup, ROLLUP_DELAY, end_col="datetime")
-    length, start = bucket
-
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        shifted = F.col("datetime") - F.expr("INTERVAL 1 MICROSECOND")
-        partial = rows.groupBy(F.window(shifted, length, length, start).end.alias("datetime")).agg(
-            F.sum("tweets_total").alias("tweets_total"),
-            F.sum("tweets_english").alias("tweets_english"),
-            F.sum("wishes_total").alias("wishes_total"),
-            F.sum("sentiment_average").alias("s_sum"),
-            F.count("sentiment_average").alias("s_n"),
-        )
-        latest = rows.agg(F.max("datetime")).first()[0]
-        windows.add_batch(partial, latest, batch_id)
 
+def _stream_rollup(spark, tables_dir, store_dir, source: str, target: str, rollup, max_files_per_trigger) -> DataFrame:
+    root = _root(spark, store_dir, "rollup")
+    windows = ClosedWindows(BatchStore(spark, os.path.join(root, "tables")), target, schemas.STATS, "datetime")
     rows = read_stream(spark, tables_dir, source, max_files_per_trigger)
-    run_stream(rows, handle, os.path.join(root, "checkpoint"))
-    windows.flush()
-    return windows.result().select(*schemas.STATS_COLUMNS)
+    windows.append(rollup(rows, delay=ROLLUP_DELAY), os.path.join(root, "checkpoint"))
+
+    def recent(upto):
+        landed = Tables(spark, tables_dir).read(source)
+        return rollup(landed if upto is None else landed.where(F.col("datetime") > F.lit(upto)))
+
+    return windows.with_open(recent)
 
 
 def stream_rollup_20m(spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keeps the 20-minute tier current from the 40-second rows as they land;
-    each bucket is appended once, after the watermark passes its end."""
-    return _stream_rollup(spark, tables_dir, store_dir, "stats_40s", "stats_20m", stats.ROLLUP_20M, max_files_per_trigger)
+    """Keeps the 20-minute tier current from the 40-second rows as they land.
+
+    Each bucket is stored once, when Spark's watermark has passed its end. The
+    result also has the buckets that are still open, as they stand.
+    """
+    return _stream_rollup(spark, tables_dir, store_dir, "stats_40s", "stats_20m", stats.rollup_20m, max_files_per_trigger)
 
 
 def stream_rollup_1d(spark: SparkSession, tables_dir: str, store_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keeps the daily tier current from the 20-minute rows as they land."""
-    return _stream_rollup(spark, tables_dir, store_dir, "stats_20m", "stats_1d", stats.ROLLUP_1D, max_files_per_trigger)
+    return _stream_rollup(spark, tables_dir, store_dir, "stats_20m", "stats_1d", stats.rollup_1d, max_files_per_trigger)
 
 
 def stream_log_lines(spark: SparkSession, tables_dir: str, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -334,11 +356,9 @@ def append_batch_tables(spark: SparkSession, tables_dir: str, store_dir: str | N
     store = BatchStore(spark, os.path.join(root, "tables"), tables_dir)
     job = WishIngest(spark, store, _lexicon(spark, tables_dir))
     job.process(Tables(spark, tables_dir).post_feed, 0)
-    job.flush()
-    counts = [
-        store.appended(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
-        for name in ["profiles", "hashtags", "wishes", "mention_links", "hashtag_links", "stats_40s"]
-    ]
+    written = {name: store.appended(name) for name in ["profiles", "hashtags", "wishes", "mention_links", "hashtag_links"]}
+    written["stats_40s"] = job.final_stats()
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in written.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -409,6 +429,17 @@ FROM wish_once o LEFT JOIN text_scores s ON s.text = o.text
 WHERE o.id NOT IN (SELECT id FROM wishes WHERE id IS NOT NULL)
 """
 
+LIVE_GAPLESS_STATS_SQL = f"""
+WITH fine AS ({FEED_STATS_40S_SQL}),
+grid AS (
+  SELECT to_timestamp(unnest(range(first, last + 1, 40))) AS datetime
+  FROM (SELECT epoch(min(datetime))::BIGINT AS first, epoch(max(datetime))::BIGINT AS last FROM fine)
+)
+SELECT grid.datetime, coalesce(tweets_total, 0) AS tweets_total, coalesce(tweets_english, 0) AS tweets_english,
+       coalesce(wishes_total, 0) AS wishes_total, coalesce(sentiment_average, 2.0) AS sentiment_average
+FROM grid LEFT JOIN fine USING (datetime)
+"""
+
 LIVE_STATS_TIERS_SQL = f"""
 WITH fine AS ({FEED_STATS_40S_SQL}),
 b AS (SELECT to_timestamp(ceil((epoch(max(datetime)) - 120) / 86400.0) * 86400 + 120) AS now FROM fine),

@@ -1,128 +1,61 @@
-"""Event-time windows kept as per-batch partial aggregates.
+"""Event-time windows of a stream, stored once each when they can no longer change.
 
-Each micro-batch writes mergeable partials (sums and counts per window end)
-into its own batch partition. A window is emitted once, in the first batch
-whose watermark (latest event time seen minus a delay) reaches its end; the
-end of a bounded run flushes the remaining windows. Every decision depends
-only on batches up to the current id, so replaying a batch rewrites the
-same rows.
+Spark's watermark decides when a window is closed and its state store holds the
+windows that are still open. Closed ones are appended under the number of the
+micro-batch that closed them, so a replayed batch writes the same rows again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from postpulse.functions.time import from_micros
 from postpulse.sources.store import BatchStore
 
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("max_event", T.TimestampType()),
-        T.StructField("emitted_upto", T.TimestampType()),
-    ]
-)
 
+class ClosedWindows:
+    """The table `name` of a store: the closed windows of a stream."""
 
-#: The batch number under which windows still open are stored.
-OPEN_WINDOWS = -1
+    def __init__(self, store: BatchStore, name: str, schema: T.StructType, end_col: str):
+        self.store, self.name, self.schema, self.end_col = store, name, schema, end_col
 
-
-class WindowedPartials:
-    """Partials table `<name>_partials`, emitted table `<name>`, progress `<name>_progress`.
-
-    `finish(partials, lo, hi)` turns the partial rows of windows with
-    `lo < window_end <= hi` into final rows (it must aggregate over every
-    batch's partials of those windows).
-    """
-
-    def __init__(
+    def append(
         self,
-        spark: SparkSession,
-        store: BatchStore,
-        name: str,
-        partial_schema: T.StructType,
-        finish: Callable[[DataFrame], DataFrame],
-        delay: dt.timedelta,
-        end_col: str = "window_end",
-    ):
-        self.spark = spark
-        self.store = store
-        self.name = name
-        self.partial_schema = partial_schema
-        self.finish = finish
-        self.delay = delay
-        self.end_col = end_col
-        # (batch id, latest event time, emitted up to) after the last batch
-        # this process handled; a restart or replay reads the store instead.
-        self._last: tuple[int, dt.datetime | None, dt.datetime | None] | None = None
-
-    def _progress(self, before: int) -> tuple[dt.datetime | None, dt.datetime | None]:
-        if self._last is not None and self._last[0] == before - 1:
-            return self._last[1], self._last[2]
-        prog = self.store.appended(f"{self.name}_progress", before, PROGRESS_SCHEMA)
-        row = prog.agg(F.max("max_event"), F.max("emitted_upto")).first()
-        return row[0], row[1]
-
-    def partials(self, upto_batch: int | None = None, lo=None, hi=None) -> DataFrame:
-        """Partials of batches up to `upto_batch`; with bounds, only the event
-        dates that can hold window ends in (lo, hi] are read."""
-        before = None if upto_batch is None else upto_batch + 1
-        dates = None
-        if lo is not None or hi is not None:
-            dates = (
-                None if lo is None else (lo - dt.timedelta(days=1)).date(),
-                None if hi is None else (hi + dt.timedelta(days=1)).date(),
-            )
-        return self.store.appended(f"{self.name}_partials", before, self.partial_schema, dates)
-
-    def add_batch(self, partial: DataFrame, batch_max_event: dt.datetime | None, batch_id: int) -> None:
-        """Stores one batch's partials and emits the windows it closes."""
-        self.store.write_batch(f"{self.name}_partials", partial, batch_id, by_event_date=True, date_of=self.end_col)
-        seen, emitted = self._progress(batch_id)
-        if batch_max_event is not None:
-            seen = batch_max_event if seen is None else max(seen, batch_max_event)
-        upto = None if seen is None else seen - self.delay
-        if emitted is not None and (upto is None or upto < emitted):
-            upto = emitted
-        self._emit(batch_id, emitted, upto, seen)
-
-    def last_batch(self) -> int | None:
-        prog = self.store.appended(f"{self.name}_progress", None, T.StructType(PROGRESS_SCHEMA.fields + [T.StructField("batch_id", T.LongType())]))
-        return prog.agg(F.max("batch_id")).first()[0]
-
-    def flush(self) -> None:
-        """Writes the windows still open, as they stand, to a partition of their own.
-
-        The next flush replaces it, and progress is left alone: later files
-        can still add to these windows and close them.
+        windows: DataFrame,
+        checkpoint: str,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        every: str | None = None,
+    ) -> StreamingQuery:
+        """Stores the windows of a streaming aggregate as Spark closes them.
+
+        All rows of a window are closed together, so `finish` may rank them.
+        Without `every`, takes what has landed and returns when that is done.
         """
-        last = self.last_batch()
-        if last is None:
-            return
-        _, closed = self._progress(last + 1)
-        rows = self.partials(last, closed)
-        if closed is not None:
-            rows = rows.where(F.col(self.end_col) > F.lit(closed))
-        self.store.write_batch(self.name, self.finish(rows), OPEN_WINDOWS)
-
-    def result(self) -> DataFrame:
-        """Every window over all rows so far, late ones and open windows included."""
-        return self.finish(self.partials())
-
-    def _emit(self, batch_id, lo, hi, seen) -> None:
-        end = F.col(self.end_col)
-        if hi is not None:
-            window = end <= F.lit(hi)
-            if lo is not None:
-                window = window & (end > F.lit(lo))
-            rows = self.finish(self.partials(batch_id, lo, hi).where(window))
-        else:
-            rows = self.finish(self.partials(batch_id).where(F.lit(False)))
-        self.store.write_batch(self.name, rows, batch_id)
-        progress = self.spark.createDataFrame([(seen, hi)], PROGRESS_SCHEMA)
-        self.store.write_batch(f"{self.name}_progress", progress, batch_id)
-        self._last = (batch_id, seen, hi)
+        write = lambda closed, batch_id: self.store.write_batch(self.name, finish(closed), batch_id)
+        writer = windows.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+        if every is not None:
+            return writer.trigger(processingTime=every).start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+
+    def read(self) -> DataFrame:
+        return self.store.appended(self.name, None, self.schema)
+
+    def with_open(self, recent: Callable[[object], DataFrame]) -> DataFrame:
+        """Closed windows as stored, and those still open as they stand now.
+
+        `recent` computes windows from the landed rows. It gets the end of the last
+        closed window (None if there is none) and may leave out what lies before.
+        """
+        closed = self.read()
+        upto = from_micros(closed.select(F.max(F.unix_micros(self.end_col))).first()[0])
+        still_open = recent(upto)
+        if upto is not None:
+            still_open = still_open.where(F.col(self.end_col) > F.lit(upto))
+        return closed.unionByName(still_open.select(*closed.columns))

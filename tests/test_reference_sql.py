@@ -14,6 +14,7 @@ CASES = {
     "opinion_by_term": (feed.opinion_by_term, feed.OPINION_BY_TERM_SQL),
     "ingest_quarantine": (jobs.ingest_quarantine, feed.RAW_LINE_REJECTS_SQL),
     "live_store_rankings": (jobs.live_store_rankings, jobs.LIVE_STORE_RANKINGS_SQL),
+    "live_gapless_stats": (jobs.live_gapless_stats, jobs.LIVE_GAPLESS_STATS_SQL),
     "live_stats_tiers": (jobs.live_stats_tiers, jobs.LIVE_STATS_TIERS_SQL),
     "wishes_with_author": (stored.wishes_with_author, stored.WISHES_WITH_AUTHOR_SQL),
     "wishes_in_interval": (weekly.wishes_in_interval, stored.WISHES_IN_INTERVAL_SQL),

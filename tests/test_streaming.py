@@ -2,7 +2,9 @@
 restart from the checkpoint, and a replayed micro-batch."""
 
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from postpulse import schemas
@@ -10,7 +12,7 @@ from postpulse.functions.sentiment import Lexicon
 from postpulse.operators import analytics, normalize, stats
 from postpulse.sources.store import BatchStore
 from postpulse.streaming import jobs
-from postpulse.streaming.ingest import WishIngest
+from postpulse.streaming.ingest import WishIngest, stored_stats
 from tests.rows import B, feed_df, lexicon_df, post, stats_df, wish, wishes_df, write_tables, at
 
 
@@ -103,10 +105,11 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     parts = _feed_rows()
     job.process(feed_df(spark, parts[0]), 0)
     job.process(feed_df(spark, parts[1]), 1)
-    before = {n: _bag(store.appended(n)) for n in ["profiles", "hashtags", "wishes", "mention_links", "hashtag_links", "stats_40s"]}
+    names = ["profiles", "hashtags", "wishes", "mention_links", "hashtag_links"]
+    contents = lambda: [_bag(store.appended(n)) for n in names] + [_bag(job.final_stats())]
+    before = contents()
     job.process(feed_df(spark, parts[1]), 1)
-    after = {n: _bag(store.appended(n)) for n in before}
-    assert before == after
+    assert before == contents()
 
 
 def test_backfill_equals_stream(spark, scratch):
@@ -118,39 +121,50 @@ def test_backfill_equals_stream(spark, scratch):
     assert _bag(rerun) == backfilled
 
 
-def _brute_force_trends(feed, kind, closed_on_arrival):
-    """Every (window, key) count by listing the 15 windows of each post directly.
-
-    `closed_on_arrival` maps a post id to the watermark when it landed: its
-    windows ending by then were already emitted and do not count it.
-    """
+def _brute_force_trends(feed, kind):
+    """Every (window, key) count by listing the 15 windows of each post directly."""
     wishes = normalize.wishes_once(feed)
     if kind == "hashtag":
-        items = wishes.select("id", "created_at", F.explode("hashtags").alias("h")).select("id", "created_at", F.lower("h").alias("key"))
+        items = wishes.select("created_at", F.explode("hashtags").alias("h")).select("created_at", F.lower("h").alias("key"))
     else:
-        items = wishes.select("id", "created_at", F.explode("mentions.id").alias("key"))
+        items = wishes.select("created_at", F.explode("mentions.id").alias("key"))
     secs = F.unix_seconds("created_at")
     first_end = secs - F.pmod(secs - 20, F.lit(40)) + 40
-    ends = items.select("id", "key", F.explode(F.sequence(first_end, first_end + 14 * 40, F.lit(40))).alias("e"))
-    for pid, mark in closed_on_arrival.items():
-        ends = ends.where((F.col("id") != pid) | (F.timestamp_seconds("e") > F.lit(mark)))
+    ends = items.select("key", F.explode(F.sequence(first_end, first_end + 14 * 40, F.lit(40))).alias("e"))
     counts = ends.groupBy(F.timestamp_seconds("e").alias("window_end"), "key").count()
-    return analytics.rank_within(counts, ["window_end"], [F.col("count").desc(), F.col("key").asc()], 6)
+    ranked = analytics.rank_within(counts, ["window_end"], [F.col("count").desc(), F.col("key").asc()], 6)
+    return ranked.select("window_end", F.col("rank").cast("int"), "key", "count")
 
 
-def test_sliding_trends_match_brute_force(spark, scratch):
+@pytest.mark.parametrize("kind", ["hashtag", "mention"])
+def test_sliding_trends_match_brute_force(spark, scratch, kind):
+    """The third file brings a late post; its windows are still open and count it."""
     tables, feed = _landing(spark, scratch)
-    # Post 7 lands in the third file; by then the second file has moved the
-    # watermark to 12:08:20 - 2 min, and the windows it had closed stay as
-    # they were emitted.
-    late = {}  # late posts count in the final result, too
-    got = jobs.sliding_trend_hashtags(spark, tables, os.path.join(scratch, "t"), 1)
-    want = _brute_force_trends(feed, "hashtag", late).select("window_end", F.col("rank").cast("int"), F.col("key").alias("hashtag"), "count")
-    assert _bag(got) == _bag(want)
-    assert got.groupBy("window_end", "rank").count().where("count > 1").count() == 0
-    got_m = jobs.sliding_trend_mentions(spark, tables, os.path.join(scratch, "m"), 1)
-    want_m = _brute_force_trends(feed, "mention", late).select("window_end", F.col("rank").cast("int"), F.col("key").alias("user_id"), F.col("count").alias("mention_count"))
-    assert _bag(got_m) == _bag(want_m)
+    job = jobs.sliding_trend_hashtags if kind == "hashtag" else jobs.sliding_trend_mentions
+    got = job(spark, tables, os.path.join(scratch, "t"), 1)
+    assert _bag(got) == _bag(_brute_force_trends(feed, kind))
+
+
+def test_closed_trend_windows_are_stored_once_and_never_change(spark, scratch):
+    tables, store = os.path.join(scratch, "tables"), os.path.join(scratch, "t")
+    land = lambda *posts: feed_df(spark, list(posts)).coalesce(1).write.mode("append").parquet(f"{tables}/post_feed.parquet")
+    table = lambda: _bag(spark.read.parquet(f"{store}/tables/trend").select("window_end", "rank", "key", "count"))
+    run = lambda: jobs.sliding_trend_hashtags(spark, tables, store, delay="1 minute")
+
+    land(post(1, "I wish", created=0, hashtags=["a"]), post(2, "I hope", created=3600, hashtags=["b"]))
+    both = run()
+    assert {(r.hashtag, r["count"]) for r in both.collect()} == {("a", 1), ("b", 1)}
+    closed = table()
+    assert len(closed) == 15 and {row[2] for row in closed} == {"a"}  # those of the second post are open
+    # One more post for closed windows, too late, and one for open windows.
+    land(post(3, "I pray", created=1, hashtags=["a"]), post(4, "I pray", created=3601, hashtags=["b"]))
+    again = run()
+    assert table() == closed
+    assert {(r.hashtag, r["count"]) for r in again.collect()} == {("a", 1), ("b", 2)}
+    land(post(5, "I wish", created=9000))  # without a tag, so nothing moves on
+    land(post(6, "I wish", created=9000, hashtags=["c"]))
+    run()
+    assert len(table()) == 30 and ("b", 2) in {row[2:] for row in table()}
 
 
 def test_stream_rollup_equals_batch_rollup(spark, scratch):
@@ -163,6 +177,67 @@ def test_stream_rollup_equals_batch_rollup(spark, scratch):
     assert _bag(got) == _bag(stats.rollup_20m(rows))
 
 
+def test_closed_buckets_are_appended_once_across_restarts(spark, scratch):
+    """Each run lands another hour; the stored table only ever grows by closed buckets."""
+    tables, store = f"{scratch}/tables", f"{scratch}/store"
+    rows = [(at(s), 10, 5, 1, 2.0 + s % 3) for s in range(0, 4 * 3600, 40)]
+    kept = []
+    for hour in range(4):
+        part = rows[hour * 90 : (hour + 1) * 90]
+        stats_df(spark, part).coalesce(1).write.mode("append").parquet(f"{tables}/stats_40s.parquet")
+        for _ in range(2):  # the second time, nothing is new
+            jobs.stream_rollup_20m(spark, tables, store)
+            stored = _bag(spark.read.parquet(f"{store}/tables/stats_20m").select(*schemas.STATS_COLUMNS))
+            assert set(kept) <= set(stored) and len(set(stored)) == len(stored)
+            kept = stored
+    last = max(row[0] for row in kept)
+    whole = _bag(stats.rollup_20m(stats_df(spark, rows)))
+    assert kept == [row for row in whole if row[0] <= last] and len(kept) == 12
+
+
+def _stored_40s(spark, root):
+    return _bag(stored_stats(BatchStore(spark, f"{root}/tables")))
+
+
+def test_statistics_after_service_restart_and_late_post(spark, scratch):
+    """A bounded run, the service, then a post for a window long past: the same table as in one run."""
+    tables, feed = _landing(spark, scratch)
+    store = os.path.join(scratch, "store")
+    jobs.ingest_wish_stream(spark, tables, store)
+    more = [post(20, "I wish", created=2400), post(21, "I hope it is good", created=5)]
+    feed_df(spark, more).coalesce(1).write.mode("append").parquet(f"{tables}/post_feed.parquet")
+    query = jobs.start_wish_ingest(spark, tables, store, "1 second")
+    query.processAllAvailable()
+    query.stop()
+    once = os.path.join(scratch, "once")
+    jobs.ingest_wish_stream(spark, tables, once)
+    assert _stored_40s(spark, store) == _stored_40s(spark, once)
+    assert sum(row[1] for row in _stored_40s(spark, store)) == feed.count() + 2
+
+
+def test_idle_intervals_have_a_neutral_row(spark, scratch):
+    tables, _ = _landing(spark, scratch)
+    store = os.path.join(scratch, "store")
+    rows = jobs.live_gapless_stats(spark, tables, at(3000), store).orderBy("datetime").collect()
+    steps = {(b.datetime - a.datetime).total_seconds() for a, b in zip(rows, rows[1:])}
+    assert steps == {40} and tuple(rows[-1])[1:] == (0, 0, 0, 2.0) and len(rows) == 75
+    assert sum(r.tweets_total for r in rows) == 10
+    # A post for an idle interval changes its row; an earlier end takes no row back.
+    feed_df(spark, [post(30, "I wish", created=2900)]).coalesce(1).write.mode("append").parquet(f"{tables}/post_feed.parquet")
+    again = jobs.live_gapless_stats(spark, tables, None, store)
+    assert again.count() == 73 and again.agg(F.sum("tweets_total")).first()[0] == 11
+    assert len(_stored_40s(spark, store)) == 75
+
+
+def test_the_service_writes_a_row_though_no_post_arrives(spark, scratch):
+    query = jobs.start_heartbeat(spark, scratch, "1 second")
+    deadline = time.time() + 60
+    while not (rows := _stored_40s(spark, scratch)) and time.time() < deadline:
+        time.sleep(1)
+    query.stop()
+    assert rows and {row[1:] for row in rows} == {(0, 0, 0, 2.0)}
+
+
 def test_stream_daily_rollup_equals_batch_rollup(spark, scratch):
     day = 86400
     rows = stats_df(spark, [(at(s), 3, 2, 1, 2.0 + (s % 7) / 10) for s in range(-3 * day, 3 * day, 1200)])
