@@ -6,11 +6,14 @@ Every job takes `(spark, tables_dir, ...)` and reads the whole feed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import sentiment as sn
 from postpulse.functions import text as tx
+from postpulse.functions.scoring import Classifier, model_score
 from postpulse.operators import analytics, approx, lateness, normalize, stats
 from postpulse.operators.partitioning import spread_if_narrow
 from postpulse.session import new_run_dir
@@ -138,8 +141,12 @@ def classify_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.select("id", F.col("pos").cast("int"), "class")
 
 
-def score_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_sentiment(spark: SparkSession, tables_dir: str, load_model: Callable[[], Classifier] | None = None) -> DataFrame:
+    """Scores each of the feed's wishes with the lexicon, or with a model that `load_model` returns."""
     t = Tables(spark, tables_dir)
+    if load_model is not None:
+        wishes = spread_if_narrow(normalize.wishes_once(t.post_feed).select("id", "text"), t.post_feed)
+        return wishes.select("id", model_score("text", load_model).alias("sentiment"))
     return scored(normalize.wishes_once(t.post_feed), t.polarity_words, source=t.post_feed).select("id", "sentiment")
 
 

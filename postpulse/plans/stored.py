@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators import analytics, audit, export, lookups, rankings
+from postpulse.operators import analytics, audit, export, lookups, rankings, related
+from postpulse.operators.related import Condition, some_hashtag, some_mentioned_user
 from postpulse.plans import params
 from postpulse.session import new_run_dir
 from postpulse.tables import Tables
@@ -102,6 +103,20 @@ def search_wishes(
     return lookups.search_wishes(t.wishes, t.profiles, t.mention_links, t.hashtag_links, where, order_by, offset, limit)
 
 
+def search_related_wishes(
+    spark: SparkSession, tables_dir: str, where: Condition | None = None, order_by=None, offset: int = 0, limit: int | None = None
+) -> DataFrame:
+    """Wishes by conditions on themselves, their author, mentioned users and tags.
+
+    By default, those with a tag that contains `hope` and a mentioned user with a picture.
+    """
+    t = Tables(spark, tables_dir)
+    if where is None:
+        where = some_hashtag(F.col("hashtag").contains("hope")) & some_mentioned_user(F.col("profile_picture_url") != "")
+    tables = t.wishes, t.profiles, t.mention_links, t.hashtags, t.hashtag_links
+    return related.search_related_wishes(*tables, where, order_by, offset, limit)
+
+
 def hashtag_counts(spark: SparkSession, tables_dir: str, start=None, end=None, now=None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rankings.hashtag_counts(t.wishes, t.hashtag_links, t.hashtags, start, end, now)
@@ -316,6 +331,23 @@ WHERE lower(h.hashtag) IN (
 )
 """
 
+SEARCH_RELATED_WISHES_SQL = f"""
+WITH {_STORED_ONCE},
+named AS (
+  SELECT m.tweet_id, array_agg({{'id': p.id, 'username': p.username, 'profile_picture_url': p.profile_picture_url}} ORDER BY p.id) AS users,
+         bool_or(coalesce(p.profile_picture_url, '') <> '') AS with_picture
+  FROM (SELECT DISTINCT tweet_id, user_id FROM mention_links) m JOIN prof p ON p.id = m.user_id GROUP BY 1
+),
+tags AS (
+  SELECT tweet_id, array_agg(tag ORDER BY tag) AS tags, bool_or(contains(tag, 'hope')) AS with_hope
+  FROM (SELECT DISTINCT tweet_id, lower(hashtag) AS tag FROM hashtag_links)
+  WHERE tag IN (SELECT hashtag FROM hashtags WHERE hashtag IS NOT NULL) GROUP BY 1
+)
+SELECT {_WITH_AUTHOR_COLUMNS}, n.users AS mentioned_users, t.tags AS hashtags
+FROM stored s JOIN prof p ON s.author = p.id JOIN named n ON n.tweet_id = s.id JOIN tags t ON t.tweet_id = s.id
+WHERE with_picture AND with_hope
+"""
+
 SEARCH_WISHES_SQL = f"""
 WITH {_STORED_ONCE},
 m AS (SELECT tweet_id, list_sort(list_distinct(list(user_id))) AS ids FROM mention_links GROUP BY tweet_id),

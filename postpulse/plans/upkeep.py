@@ -4,13 +4,19 @@ tables and leaves those it read as they are."""
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import schemas
+from postpulse.functions.scoring import Classifier, model_score
+from postpulse.functions.sentiment import score_column_or_join
 from postpulse.operators import upkeep
+from postpulse.operators.partitioning import spread_if_narrow
+from postpulse.plans.feed import text_scores_cte
 from postpulse.session import new_run_dir
 from postpulse.sources.raw import withdrawn_ids
+from postpulse.sources.store import VersionedTable
 from postpulse.tables import Tables, table_path
 
 
@@ -36,6 +42,25 @@ def apply_delete_notices(spark: SparkSession, tables_dir: str, out_dir: str | No
     return upkeep.removed_counts(ids, t.wishes, t.mention_links, t.hashtag_links)
 
 
+def rescore_stored_wishes(
+    spark: SparkSession, tables_dir: str, load_model: Callable[[], Classifier] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Scores all stored wishes anew, with the lexicon or with a model that `load_model` returns.
+
+    Writes them as the next version of the table in `out_dir` and returns that version:
+    readers see either all old scores or all new ones.
+    """
+    t = Tables(spark, tables_dir)
+    wishes = spread_if_narrow(t.wishes.drop("sentiment"), t.wishes)
+    if load_model is None:
+        done = score_column_or_join(wishes, t.polarity_words, "tweet_text")
+    else:
+        done = wishes.withColumn("sentiment", model_score("tweet_text", load_model))
+    table = VersionedTable(spark, os.path.join(out_dir or new_run_dir(spark, "rescored"), "wishes"))
+    table.publish(done.select(schemas.WISH_COLUMNS))
+    return table.read(schemas.WISHES)
+
+
 # DuckDB statements of what the jobs above return.
 
 REFRESH_PROFILES_SQL = """
@@ -72,3 +97,9 @@ SELECT id, (SELECT count(*) FROM wishes w WHERE w.id = ids.id) AS wishes_removed
        (SELECT count(*) FROM hashtag_links h WHERE h.tweet_id = ids.id) AS hashtags_removed
 FROM ids
 """
+
+RESCORE_STORED_WISHES_SQL = f"""
+WITH texts AS (SELECT tweet_text AS text FROM wishes), {text_scores_cte("texts")}
+SELECT w.id, w.author, w.tweet_text, w.created_at, w.is_retweet, w.retweet_tweet_id, s.sentiment
+FROM wishes w LEFT JOIN text_scores s ON s.text = w.tweet_text
+"""

@@ -9,6 +9,8 @@ from tests.compare import duck, duck_rows, same_bag, spark_rows
 from tests.conftest import data_dir
 
 CASES = {
+    "rescore_stored_wishes": (upkeep.rescore_stored_wishes, upkeep.RESCORE_STORED_WISHES_SQL),
+    "search_related_wishes": (stored.search_related_wishes, stored.SEARCH_RELATED_WISHES_SQL),
     "refresh_profiles": (upkeep.refresh_profiles, upkeep.REFRESH_PROFILES_SQL),
     "apply_delete_notices": (upkeep.apply_delete_notices, upkeep.APPLY_DELETE_NOTICES_SQL),
     "opinion_by_term": (feed.opinion_by_term, feed.OPINION_BY_TERM_SQL),

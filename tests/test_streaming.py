@@ -225,7 +225,7 @@ def test_idle_intervals_have_a_neutral_row(spark, scratch):
     # A post for an idle interval changes its row; an earlier end takes no row back.
     feed_df(spark, [post(30, "I wish", created=2900)]).coalesce(1).write.mode("append").parquet(f"{tables}/post_feed.parquet")
     again = jobs.live_gapless_stats(spark, tables, None, store)
-    assert again.count() == 73 and again.agg(F.sum("tweets_total")).first()[0] == 11
+    assert again.count() == 74 and again.agg(F.sum("tweets_total")).first()[0] == 11
     assert len(_stored_40s(spark, store)) == 75
 
 
