@@ -49,13 +49,16 @@ class Encoder:
     Byte-level vocabularies never join text across a single blank, so such texts
     are cut there and each different word is encoded once. Other texts and
     vocabularies go through the library whole. The names of special tokens count
-    as ordinary text; a null or empty text has no ids.
+    as ordinary text, unless `names_are_tokens`; a null or empty text has no ids.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, names_are_tokens: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.with_names = Tokenizer.from_str(tokenizer_json)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.names = [token.content for token in added] if names_are_tokens else []
         self.first = _Words(self.tokenizer, "")
         self.later = _Words(self.tokenizer, " ", self.first)
         self.by_word = (
@@ -68,6 +71,8 @@ class Encoder:
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, dtype="<u4")
+        if any(name in text for name in self.names):
+            return np.array(self.with_names.encode(text, add_special_tokens=False).ids, dtype="<u4")
         if not self.by_word or "  " in text:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         if len(self.first) + len(self.later) > REMEMBERED_WORDS:
@@ -79,9 +84,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(tokenizer_json: str) -> Encoder:
+def encoder_for(tokenizer_json: str, names_are_tokens: bool = False) -> Encoder:
     """The worker's encoder, kept with its words from task to task."""
-    return Encoder(tokenizer_json)
+    return Encoder(tokenizer_json, names_are_tokens)
 
 
 def read_tokenizer(path: str) -> str:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,9 +16,6 @@ PIECE = 128
 TRAINING_DOCS = 1024
 TRAINING_CHARS = 256
 
-_LETTER = re.compile(r"[^\W\d_]")
-
-
 def _pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts as columns of PIECE bytes, and how many columns each text has."""
     counts = np.array([-(-len(t) // PIECE) for t in texts], dtype=np.int64)
@@ -75,7 +70,7 @@ def predict_language(docs: DataFrame, languages: list[str], model: ByteGRU) -> D
         names, network = shared.value
         found = []
         for start, end in text_slices(texts):
-            own = [t if t and names and _LETTER.search(t.decode()) else b"" for t in as_bytes(texts[start:end])]
+            own = [t if t and names and any(map(str.isalpha, t.decode())) else b"" for t in as_bytes(texts[start:end])]
             data, counts = _pieces(own)
             sums = np.zeros((data.shape[1] + 1, len(names) or 1))
             for at in range(0, data.shape[1], 4096):

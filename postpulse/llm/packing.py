@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.encoder import encoder_for
+from postpulse.llm.scratch import stored
 
 #: Documents packed together by one task. More would hardly fill sequences better.
 GROUP_DOCS = 8192
@@ -94,15 +95,15 @@ def pack_group(rows: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_json: str, capacity: int = 2048, group_docs: int = GROUP_DOCS, cluster: str | None = None
+    docs: DataFrame, tokenizer_json: str, capacity: int = 2048, group_docs: int = GROUP_DOCS, clusters: DataFrame | None = None
 ) -> DataFrame:
     """Where each document's tokens go: bin_id, slot (order in the bin), doc_id, start, n_tokens.
 
     Every document is placed whole, with one end token; one longer than
     `capacity` continues in other bins from token `start`. No bin holds two
-    pieces of one source, or of one duplicate cluster. The column `cluster` names
-    the clusters; without it, or where it is null, texts with the same words but
-    for case form one.
+    pieces of one source, or of one duplicate cluster. `clusters` names these by
+    doc_id and cluster, with one row for each doc_id; other texts form one cluster
+    if they have the same words but for case.
 
     A null or empty text has its end token alone. A null source conflicts with
     nothing. Repeated rows and rows with a null doc_id are placed one by one.
@@ -115,17 +116,20 @@ def pack_documents(
         return texts.map(lambda text: len(encoder.encode(text)) + 1)
 
     words = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
-    clusters = F.xxhash64(words)
-    if cluster:
-        clusters = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(clusters)
-    groups = max(1, -(-docs.count() // group_docs))
+    # Texts end here: later steps need only their lengths and hashes.
     rows = docs.select(
         F.col("doc_id").cast("string").alias("doc_id"),  # pandas would round large numbers beside nulls
         token_count("text").alias("length"),
         "source",
-        clusters.alias("cluster"),
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part"),
+        F.xxhash64(words).alias("cluster"),
+        F.xxhash64("doc_id", "text").alias("part"),
     )
+    rows = stored(rows, "lengths")
+    groups = max(1, -(-rows.count() // group_docs))
+    rows = rows.withColumn("part", F.pmod("part", F.lit(groups)))
+    if clusters is not None:
+        named = clusters.select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("cluster").alias("named"))
+        rows = rows.join(named, "doc_id", "left").withColumn("cluster", F.coalesce("named", "cluster")).drop("named")
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         placed = pack_group(group, capacity)

@@ -100,10 +100,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places all documents in training sequences of 2,048 tokens, with near duplicates in different ones."""
     docs = _table(spark, tables_dir, "documents")
     groups = near_duplicates(docs, words=2, percent=80).where("doc_id is not null")
-    groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    # Stored, as packing counts the documents before it deals them out.
-    docs = stored(docs.select("doc_id", "text", "source").join(groups, "doc_id", "left"), "clustered")
-    return pack_documents(docs, read_tokenizer(tokenizer_file()), cluster="component_id")
+    groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    return pack_documents(docs, read_tokenizer(tokenizer_file()), clusters=groups)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ one CASE expression.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -211,8 +212,8 @@ def _gain(before: _Counts, after: _Counts) -> float:
     return after.bad * (purity(after) - purity(before))
 
 
-def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each row of docs: doc_id, text_hash, the struct `stats` and `kept`.
+def judge(docs: DataFrame, labels: DataFrame, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """For each row of docs: doc_id, the struct `stats`, `kept`, and these columns of docs as the struct `row`.
 
     `kept` is false for rows that fail the base rules (under 20 words, or over
     30 % of them in repeated runs) or a rule learned from the labelled ones: those
@@ -222,11 +223,12 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A null text counts as empty and fails. Only texts count, so rows with a
     null doc_id and repeated rows are judged like others.
     """
-    rows = with_statistics(docs.select("doc_id", "text"))
-    rows = stored(rows.select("row.doc_id", F.xxhash64("row.text").alias("text_hash"), "stats"), "statistics")
+    own = F.struct(*[F.col("row").getField(name).alias(name) for name in columns]).alias("row")
+    # Rows are stored with their statistics, so that the rules need no join to filter them.
+    rows = stored(with_statistics(docs).select("row.doc_id", own, "stats"), "statistics")
     labels = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     held = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 0
     labelled = rows.select("doc_id", "stats.*").where("not base_failed").join(labels, "doc_id")
     rules = learn_rules(labelled.withColumns({"bad": F.col("quality") == 0, "held": held}))
-    kept = rows.select("doc_id", "text_hash", "stats", "stats.*").withColumn("kept", ~F.col("base_failed") & verdict(rules))
-    return kept.select("doc_id", "text_hash", "stats", "kept")
+    kept = rows.select("doc_id", "row", "stats", "stats.*").withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    return kept.select("doc_id", "row", "stats", "kept")

@@ -100,7 +100,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: s
     width = 2 if max(Encoder(tokenizer_json).tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = encoder_for(text.value), np.array([end_id], dtype="<u4")
+        encoder, end = encoder_for(text.value, names_are_tokens=True), np.array([end_id], dtype="<u4")
         first = next(batches, None)
         if first is None:
             return

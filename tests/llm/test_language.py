@@ -45,7 +45,7 @@ def test_languages_of_held_out_rows(spark, odd_docs, no_docs):
     found = predict_language(new, *model).select("row.lang", "language.lang", "language.score").collect()
     assert sum(a == b for a, b, _ in found) >= 0.95 * len(found)
     assert all(0 <= score <= 1 for _, _, score in found)
-    none = spark.createDataFrame([(None,), ("",), ("12 !?\n",)], "text string")
+    none = spark.createDataFrame([(None,), ("",), ("12 !?\n",), ("½ ² ① Ⅷ",)], "text string")
     assert {tuple(r) for r in predict_language(none, *model).select("language.*").collect()} == {("und", 0.0)}
     assert predict_language(odd_docs, *model).count() == odd_docs.count()
     nothing = train_language_model(no_docs.select("text", "lang"))

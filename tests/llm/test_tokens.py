@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from postpulse.llm import elias_fano
 from postpulse.llm.benchmark import match_benchmark
@@ -49,6 +50,14 @@ def test_encoder_gives_the_library_ids(vocabulary, text):
     assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_names_of_special_tokens_in_token_files(vocabulary):
+    """As an untouched tokenizer reads them."""
+    library = Tokenizer.from_str(vocabulary)
+    for text in ("x <|endoftext|> y", "<|endoftext|>", "a<|endoftext|><|endoftext|>  b", "<|endoftext"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert Encoder(vocabulary, names_are_tokens=True).encode(text).tolist() == ids
+
+
 def test_token_files_round_trip(repeated_docs, vocabulary):
     manifest = write_token_files(repeated_docs, vocabulary, end_id=2)
     encode = Encoder(vocabulary).tokenizer.encode
