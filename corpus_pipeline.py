@@ -23,9 +23,7 @@ from postpulse.tables import table_path
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the base rules and those learned from the labelled ones."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    judged = judge(docs, labels).where("not kept").select(F.col("doc_id").alias("_id"), "text_hash").distinct()
-    same = docs["doc_id"].eqNullSafe(judged["_id"]) & (F.xxhash64(docs["text"]) == judged["text_hash"])
-    return docs.join(judged, same, "left_anti")
+    return judge(docs, labels, docs.columns).where("kept").select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
