@@ -89,7 +89,7 @@ def test_the_model_is_loaded_once_for_each_task(spark, scratch):
     texts = spark.range(100).select(F.lit("a wish").alias("text")).repartition(2)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     try:
-        assert texts.select(model_score("text", load).alias("s")).where("s = 2").count() == 100
+        assert texts.select(F.sum(model_score("text", load))).first()[0] == 200
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     with open(log) as file:
