@@ -36,6 +36,11 @@ def hashtag_counts(wishes, hashtag_links, hashtags, start=None, end=None, now=No
         .groupBy(tx.normalize_hashtag("hashtag").alias("hashtag"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
+    return ranked_hashtags(per_tag, hashtags)
+
+
+def ranked_hashtags(per_tag: DataFrame, hashtags: DataFrame) -> DataFrame:
+    """Counts (hashtag, count) of stored tags, highest first."""
     # The dimension holds each value once, so this join cannot multiply counts.
     return (
         hashtags.select("hashtag").join(per_tag, "hashtag", "inner")
@@ -58,6 +63,11 @@ def mention_counts(wishes, mention_links, profiles, start=None, end=None, now=No
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("mention_count"))
     )
+    return ranked_users(per_user, profiles)
+
+
+def ranked_users(per_user: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Counts (user_id, mention_count) of users with a profile, highest first."""
     prof = profiles_once_per_id(profiles).select(
         F.col("id").alias("user_id"), "username", "profile_picture_url"
     )

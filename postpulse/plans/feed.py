@@ -122,10 +122,6 @@ def distinct_wishes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.project_wishes(scored(normalize.wishes_once(t.post_feed), t.polarity_words, source=t.post_feed))
 
 
-def wish_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return normalize.log_lines(normalize.wish_rows(Tables(spark, tables_dir).post_feed))
-
-
 def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = normalize.wishes_once(Tables(spark, tables_dir).post_feed)
     return sn.sentence_rows(posts).select("id", F.col("pos").cast("int"), "sentence", F.col("n_chars").cast("int"))
@@ -592,7 +588,7 @@ f AS (
          json_extract_string(d, '$.created_at') AS ca,
          json_extract_string(d, '$.user.id') AS uid_s
   FROM j
-  WHERE json_type(d) = 'OBJECT' AND json_extract_string(d, '$.delete') IS NULL
+  WHERE json_type(d) = 'OBJECT' AND NOT list_contains(json_keys(d), 'delete')
 )
 SELECT line_id,
        CAST(id_s AS BIGINT) AS id,
@@ -630,7 +626,7 @@ WITH statuses AS ({PARSE_RAW_STATUSES_SQL})
 SELECT line_id, landed_file, payload FROM raw_statuses
 WHERE NOT regexp_matches(payload, '^\\s*$')
   AND NOT coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT'
-                        AND json_extract_string(payload, '$.delete') IS NOT NULL END, false)
+                        AND list_contains(json_keys(payload), 'delete') END, false)
   AND line_id NOT IN (SELECT line_id FROM statuses)
 """
 

@@ -44,7 +44,7 @@ ENTITIES_JSON = T.StructType(
     [T.StructField("hashtags", T.ArrayType(_TAG)), T.StructField("user_mentions", T.ArrayType(_MENTION))]
 )
 NOTICE_JSON = "delete struct<status: struct<id: string>>, _corrupt string"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 # The feed's time format, e.g. "Thu Mar 07 14:03:11 +0000 2024". Spark cannot
 # parse the day name, so it is checked by the pattern and dropped.
@@ -84,13 +84,25 @@ def _parsed(raw: DataFrame, schema) -> DataFrame:
     return raw.select("*", F.explode(F.array(F.from_json("payload", schema, JSON_OPTIONS))).alias("j"))
 
 
+def _one_value(payload: str) -> Column:
+    """Whether the line is one JSON value and nothing after it, which the parser would not notice."""
+    followed = F.concat(F.lit("["), payload, F.lit(",0]"))
+    return F.coalesce(F.json_array_length(followed) == 2, F.lit(False))
+
+
 def classify_lines(raw: DataFrame) -> DataFrame:
-    """Adds `j` (the parsed status) and `kind`: status, skip or reject."""
+    """Adds `j` (the parsed status) and `kind`: status, skip or reject.
+
+    Blank lines and JSON objects with a member `delete`, whatever its value, are
+    skipped. A status with text after its end is a reject.
+    """
     parsed = _parsed(raw, STATUS_JSON)
     blank = F.coalesce(F.length(F.regexp_replace("payload", r"\s", "")) == 0, F.lit(True))
-    is_delete = F.col("j._corrupt").isNull() & F.col("j.delete").isNotNull()
+    whole = F.col("j._corrupt").isNull() & _one_value("payload")
+    # Few lines name the member, so few have their members listed.
+    is_delete = F.contains("payload", F.lit('"delete"')) & F.array_contains(F.json_object_keys("payload"), "delete") & whole
     valid = (
-        F.col("j._corrupt").isNull()
+        whole
         & _as_id(F.col("j.id")).isNotNull()
         & _parse_time(F.col("j.created_at")).isNotNull()
         & _as_id(F.col("j.user.id")).isNotNull()

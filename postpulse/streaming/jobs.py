@@ -335,6 +335,13 @@ def stream_log_lines(spark: SparkSession, tables_dir: str, out_dir: str, checkpo
     return q
 
 
+def wish_log_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Streams a log line for each wish into text files under `out_dir`; returns the lines with their post ids."""
+    root = _root(spark, out_dir, "wish-log")
+    stream_log_lines(spark, tables_dir, os.path.join(root, "lines"), os.path.join(root, "checkpoint"))
+    return normalize.log_lines(normalize.wish_rows(Tables(spark, tables_dir).post_feed))
+
+
 def backfill_wish_tables(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Batch rebuild from the whole landed feed, merged into the stores.
 

@@ -3,12 +3,14 @@ run by DuckDB over the same tables."""
 
 import pytest
 
-from postpulse.plans import feed, stats, stored, upkeep, weekly
+from postpulse.plans import dated, feed, stats, stored, upkeep, weekly
 from postpulse.streaming import jobs
 from tests.compare import duck, duck_rows, same_bag, spark_rows
 from tests.conftest import data_dir
 
 CASES = {
+    "top_hashtags_by_day": (dated.top_hashtags_by_day, stored.TOP_HASHTAGS_SQL),
+    "top_mentions_by_day": (dated.top_mentions_by_day, stored.TOP_MENTIONS_SQL),
     "rescore_stored_wishes": (upkeep.rescore_stored_wishes, upkeep.RESCORE_STORED_WISHES_SQL),
     "search_related_wishes": (stored.search_related_wishes, stored.SEARCH_RELATED_WISHES_SQL),
     "refresh_profiles": (upkeep.refresh_profiles, upkeep.REFRESH_PROFILES_SQL),
@@ -60,7 +62,7 @@ CASES = {
     "explode_mentions": (feed.explode_mentions, feed.EXPLODE_MENTIONS_SQL),
     "explode_hashtags": (feed.explode_hashtags, feed.EXPLODE_HASHTAGS_SQL),
     "normalize_hashtag": (feed.normalize_hashtag, feed.NORMALIZE_HASHTAG_SQL),
-    "wish_log_lines": (feed.wish_log_lines, feed.WISH_LOG_LINES_SQL),
+    "wish_log_lines": (jobs.wish_log_lines, feed.WISH_LOG_LINES_SQL),
     "late_post_report": (feed.late_post_report, feed.LATE_POST_REPORT_SQL),
     "split_sentences": (feed.split_sentences, feed.SPLIT_SENTENCES_SQL),
     "classify_sentences": (feed.classify_sentences, feed.CLASSIFY_SENTENCES_SQL),

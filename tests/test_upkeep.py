@@ -149,6 +149,23 @@ def test_lines_are_parsed_once_and_odd_entities_are_no_fault(spark, scratch):
     assert [(r.line_id, r.landed_file, r.payload) for r in kept] == [(5, "f", lines[5])]
 
 
+def test_text_after_a_status_and_empty_delete_notices(spark, scratch):
+    """Also through the streamed ingest, which is stopped and started again."""
+    status = json.dumps({"id": B + 1, "created_at": "Thu Mar 07 14:03:11 +0000 2024", "user": {"id": 5}, "text": "I wish", "lang": "en"})
+    more = json.dumps(json.loads(status) | {"id": B + 2})
+    skipped = ['{"delete": null}', '{"delete": {}}', " "]
+    rejected = [status + " x", status + status, status + "," + more, status + "]", "['delete']", status.replace('"', "'"), '{"delete": null} x']
+    lines = [status, more, *skipped, *rejected]
+    tables = store_tables(spark, os.path.join(scratch, "in"), [])
+    store = os.path.join(scratch, "store")
+    for part in (lines[:7], lines[7:]):
+        rows = [(lines.index(line), "f", line) for line in part]
+        land(spark, tables, "raw_statuses", spark.createDataFrame(rows, schemas.RAW_STATUSES))
+        wishes = jobs.ingest_raw_stream(spark, tables, store)
+    assert sorted(r.id for r in wishes.collect()) == [B + 1, B + 2]
+    assert sorted(r.line_id for r in jobs.quarantined_lines(spark, store).collect()) == list(range(5, 12))
+
+
 def test_ingest_with_a_lexicon_too_large_to_inline(spark, scratch):
     tables = store_tables(spark, os.path.join(scratch, "in"), [post(1, "I wish for good rain")])
     more = spark.createDataFrame([(f"word{i}", 1, False) for i in range(20_001)], schemas.POLARITY_WORDS)
