@@ -11,7 +11,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words remembered by each Python worker; the memory starts anew when it is full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 
 def byte_symbols() -> dict[int, int]:
@@ -56,9 +56,10 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.with_names = Tokenizer.from_str(tokenizer_json)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.names = [token.content for token in added] if names_are_tokens else []
+        self.names = []
+        if names_are_tokens:
+            self.with_names = Tokenizer.from_str(tokenizer_json)
+            self.names = [token.content for token in self.with_names.get_added_tokens_decoder().values()]
         self.first = _Words(self.tokenizer, "")
         self.later = _Words(self.tokenizer, " ", self.first)
         self.by_word = (
