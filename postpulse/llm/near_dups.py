@@ -7,10 +7,13 @@ sketches as of their sets, so each class enters only the lists of its rarest
 values. Classes that share a list are compared by the sketch of their union,
 and the pairs that remain by their full sets.
 
-A list may hold a large part of the corpus. So its classes are compared where
-they meet, by a parity table of their sets, and only likely pairs leave the
-join. And each list is first compared with its most central class alone; the
-classes that this connects need no further comparison with one another.
+A list may hold a large part of the corpus. So it is first compared with its
+most central class alone; the classes that this connects need no comparison with
+one another. What remains is sifted by parity tables of the sets: a class stays
+in a list only if it may be similar to another one there that it isn't connected
+with. The full sets of those that stay are compared in blocks of bounded size,
+and a block returns just the links that connect more of its classes. So the rows
+that leave any step grow with the number of classes, not with that of pairs.
 """
 
 from __future__ import annotations
@@ -41,6 +44,11 @@ BEFORE = 4
 #: Bits of a parity table, in words of 64. Sets of that many shingles and more are thinned for it.
 PARITY_WORDS = 8
 PARITY = [f"p{i}" for i in range(PARITY_WORDS)]
+#: Classes, and shingles of their sets, in a block of a list on average.
+BLOCK_CLASSES = 512
+BLOCK_SHINGLES = 1 << 18
+#: Shingles that a block compares at a time.
+STRIP = 4096
 
 
 def shingle_sets(texts: pa.Array, words: int):
@@ -119,6 +127,13 @@ def _full_sets(nodes, words: int) -> object:
     return full_sets
 
 
+def _sets_of(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The full sets (id, set) of these nodes, and of a few others."""
+    wanted = seen_filter(nodes, bits=FILTER_BITS // 2)
+    sets = docs.select(F.col("doc_id").alias("id"), _full_sets(wanted, words)("doc_id", "text").alias("set"))
+    return stored(sets.where("set is not null and size(set) > 0"), "sets")
+
+
 def _likely(a: str, b: str, percent: int) -> Column:
     """Whether two rows of lists can be similar enough by the sizes and the parity tables of their sets."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
@@ -143,9 +158,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
         .select("a", "b")
     )
     likely = stored(likely, "likely-pairs")
-    nodes = seen_filter(likely.select(F.explode(F.array("a", "b"))), bits=FILTER_BITS // 2)
-    sets = docs.select(F.col("doc_id").alias("id"), _full_sets(nodes, words)("doc_id", "text").alias("set"))
-    sets = stored(sets.where("set is not null and size(set) > 0"), "sets")
+    sets = _sets_of(likely.select(F.explode(F.array("a", "b"))), docs, words)
     shared = F.size(F.array_intersect("sa", "sb"))
     return (
         likely.join(sets.select(F.col("id").alias("a"), F.col("set").alias("sa")), "a")
@@ -177,8 +190,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     ranked = _rarest_values(classes, percent)
     links = stored(_confirmed(_with_hubs(ranked, percent), classes, docs, words, percent), "links")
-    rest = _across(ranked, connected_components(links), percent)
-    links = links.unionByName(_confirmed(rest, classes, docs, words, percent))
+    undecided = _undecided(ranked, connected_components(links), percent)
+    links = links.unionByName(_spanning_links(undecided, docs, words, percent))
     components = connected_components(links)
     members = classes.select("set", "node").join(components, "node", "left").select("set", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("n") > 0, F.col("component_id"))
@@ -223,8 +236,8 @@ def _with_hubs(ranked: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
-def _across(ranked: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of classes that share a list but no component yet, each pair once.
+def _undecided(ranked: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Rows (value, node, component, n) of classes that may be similar to one of another component in the list.
 
     Similar classes meet in many lists. A row carries the values that precede its
     own in ascending order; where those of two rows overlap, the pair has met in
@@ -237,7 +250,61 @@ def _across(ranked: DataFrame, components: DataFrame, percent: int) -> DataFrame
     lists = _lists(known, places, "component").withColumns({"before": F.col("value.before"), "value": F.col("value.value")})
     a, b = lists.alias("a"), lists.alias("b")
     same_list = (F.col("a.value") == F.col("b.value")) & (F.col("a.level") == F.col("b.level"))
-    apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+    apart = F.col("a.component") != F.col("b.component")
     first = ~F.arrays_overlap("a.before", "b.before")
-    pairs = a.join(b, same_list & apart & _likely("a", "b", percent) & first)
-    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    rows = a.join(b, same_list & apart & _likely("a", "b", percent) & first, "left_semi")
+    return stored(rows.groupBy("value", "node").agg(F.min("component").alias("component"), F.max("n").alias("n")), "undecided")
+
+
+def _spanning_links(undecided: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between similar classes of a list that connect all components which any such link connects.
+
+    A list is cut into blocks, and each two of its blocks meet in a group of their own.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    rows = undecided.join(undecided.groupBy("value").agg(blocks.alias("blocks")), "value")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select(
+        "value", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "node", "component"
+    )
+    sets = _sets_of(undecided.select("node"), docs, words).withColumnRenamed("id", "node")
+
+    def linked(group: pa.Table) -> pa.Table:
+        x, y, block, node, component = (group[c].to_numpy() for c in ("x", "y", "block", "node", "component"))
+        left, right = np.flatnonzero(block == x), np.flatnonzero(block == y)
+        similar = similar_sets(group["set"].combine_chunks(), left, right, percent)
+        a, b = spanning_links(component, left, right, similar)
+        return pa.table({"a": pa.array(node[a], pa.int64()), "b": pa.array(node[b], pa.int64())})
+
+    return rows.join(sets, "node").groupBy("value", "x", "y").applyInArrow(linked, "a bigint, b bigint")
+
+
+def similar_sets(sets: pa.ListArray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set of `left` has a Jaccard similarity of `percent` % or more with each of `right`."""
+    sizes = pc.list_value_length(sets).to_numpy(zero_copy_only=False).astype(np.int64)
+    shingles, owner = sets.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    _, column, count = np.unique(shingles[order], return_inverse=True, return_counts=True)
+    often = count > 1  # a shingle of one set alone is shared with none
+    owner, column = owner[order][often[column]], (np.cumsum(often) - 1)[column[often[column]]]
+    shared = np.zeros((len(left), len(right)), dtype=np.int64)
+    for start in range(0, int(often.sum()), STRIP):
+        part = slice(*np.searchsorted(column, [start, start + STRIP]))
+        holds = np.zeros((len(sets), STRIP), dtype=np.float32)
+        holds[owner[part], column[part] - start] = 1
+        shared += (holds[left] @ holds[right].T).astype(np.int64)
+    return shared * 100 >= (sizes[left][:, None] + sizes[right] - shared) * percent
+
+
+def spanning_links(component: np.ndarray, left: np.ndarray, right: np.ndarray, similar: np.ndarray) -> tuple[list, list]:
+    """Rows a and b of similar pairs, each of which connects components that those before it didn't."""
+    component, a, b = component.copy(), [], []
+    for row, partners in zip(left, similar):
+        partners = right[partners]
+        met, at = np.unique(component[partners], return_index=True)
+        new = met != component[row]
+        a += [row] * int(new.sum())
+        b += partners[at[new]].tolist()
+        component[np.isin(component, met[new])] = component[row]
+    return a, b

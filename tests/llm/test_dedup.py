@@ -5,10 +5,13 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_boilerplate
+from postpulse.llm import near_dups
 from postpulse.llm.lines import drop_common_lines
 from postpulse.llm.near_dups import near_duplicates
 from postpulse.llm.repeats import drop_repeated_passages, levels
@@ -109,6 +112,33 @@ def test_near_duplicates_match_all_pairs(odd_docs, odd_rows, words, percent):
     assert sum(not kept for _, _, kept in want.values()) > 20
 
 
+def test_lists_of_many_blocks_match_all_pairs(spark, monkeypatch):
+    """Made-up copies of one text, most pairs of which are just below or just above the limit."""
+    monkeypatch.setattr(near_dups, "BLOCK_CLASSES", 7)
+    monkeypatch.setattr(near_dups, "STRIP", 50)
+    rng = random.Random(3)
+    rows = []
+    for n in range(120):
+        own = [f"w{i}" for i in range(120)]
+        for at in rng.sample(range(0, 120, 3), rng.randint(2, 5)):
+            own[at] = f"x{rng.randrange(40)}"
+        rows.append((n, " ".join(own)))
+    want = groups_by_all_pairs(rows, 2, 80)
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 2, 80)
+    assert {r[0]: tuple(r[1:]) for r in got.collect()} == want
+    assert 1 < len({component for _, component, _ in want.values()}) < 100
+
+
+def test_blocks_return_only_links_that_connect_more():
+    sets = [[1, 2, 3, 4], [1, 2, 3, 4, 5], [2, 3, 4, 5], [9], [], [1, 2, 3, 4]]
+    rows = np.arange(len(sets))
+    similar = near_dups.similar_sets(pa.array(sets, pa.list_(pa.int64())), rows, rows, 80)
+    assert similar[0].tolist() == [True, True, False, False, False, True]
+    a, b = near_dups.spanning_links(rows, rows, rows, similar & (rows != 4))
+    assert len(a) == 3 and {*a, *b} == {0, 1, 2, 5}
+    assert near_dups.spanning_links(np.zeros(6), rows, rows, similar) == ([], [])
+
+
 def test_copies_of_one_original_that_differ_among_each_other(spark):
     """Each copy is close to the original only; no two copies are close."""
     base = [f"w{i}" for i in range(200)]
