@@ -120,7 +120,7 @@ def test_lists_of_many_blocks_match_all_pairs(spark, monkeypatch):
     rows = []
     for n in range(120):
         own = [f"w{i}" for i in range(120)]
-        for at in rng.sample(range(0, 120, 3), rng.randint(2, 5)):
+        for at in rng.sample(range(0, 120, 3), rng.randint(3, 7)):
             own[at] = f"x{rng.randrange(40)}"
         rows.append((n, " ".join(own)))
     want = groups_by_all_pairs(rows, 2, 80)
