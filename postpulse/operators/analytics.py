@@ -133,6 +133,37 @@ def hashtag_daily_trend(wishes: DataFrame, hashtag_links: DataFrame, k: int = 10
     )
 
 
+def rising_hashtags(wishes: DataFrame, hashtag_links: DataFrame, count: int = 10) -> DataFrame:
+    """Per UTC hour, the `count` tags whose use grew most against the 24 hours before.
+
+    rise = 24 * (wishes + 1) / (before + 24), so 1 is a tag's usual use, and a few
+    wishes with a new tag don't outdo everything. Only tags above 1 are ranked, in
+    hours that have a whole day of wishes before them.
+
+    Counted per (hour, tag) first; the window over a tag then holds a row for each
+    hour of its use, however popular it is.
+    """
+    stored = wishes_once_per_id(wishes).where(F.col("created_at").isNotNull())
+    carried = hashtag_links.select(F.col("tweet_id").alias("id"), tx.normalize_hashtag("hashtag").alias("hashtag"))
+    counts = (
+        carried.distinct()
+        .join(stored.select("id", hour_start("created_at").alias("hour")), "id")
+        .groupBy("hour", "hashtag")
+        .agg(F.count(F.lit(1)).alias("wishes"))
+    )
+    hour = 3600
+    day_before = Window.partitionBy("hashtag").orderBy(F.unix_seconds("hour")).rangeBetween(-24 * hour, -hour)
+    before = F.coalesce(F.sum("wishes").over(day_before), F.lit(0))
+    first_full = wishes.select(F.min("created_at") + F.expr("interval 24 hours"))
+    rising = (
+        counts.withColumn("before", before)
+        .withColumn("rise", 24 * (F.col("wishes") + 1) / (F.col("before") + 24))
+        .where((F.col("rise") > 1) & (F.col("hour") >= first_full.scalar()))
+    )
+    order = [F.col("rise").desc(), F.col("wishes").desc(), F.col("hashtag").asc()]
+    return rank_within(rising, ["hour"], order, count).select("hour", "rank", "hashtag", "wishes", "before", "rise")
+
+
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """Top `k` rows per key by `order`, numbered 1..k (partial limit before the shuffle)."""
     w = Window.partitionBy(*keys).orderBy(*order)

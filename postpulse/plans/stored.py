@@ -163,6 +163,11 @@ def hashtag_daily_trend(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     return analytics.hashtag_daily_trend(t.wishes, t.hashtag_links, k)
 
 
+def rising_hashtags(spark: SparkSession, tables_dir: str, count: int = 10) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return analytics.rising_hashtags(t.wishes, t.hashtag_links, count)
+
+
 def top_retweeted_origins(spark: SparkSession, tables_dir: str, count: int = 20) -> DataFrame:
     return analytics.top_retweeted_origins(Tables(spark, tables_dir).wishes, count)
 
@@ -454,6 +459,32 @@ SELECT day, CAST(rank AS INTEGER) AS rank, hashtag, count FROM (
 ) WHERE rank <= 10
 """
 
+RISING_HASHTAGS_SQL = f"""
+WITH {_STORED_ONCE},
+carried AS (
+  SELECT DISTINCT s.id, s.created_at, lower(l.hashtag) AS hashtag
+  FROM hashtag_links l JOIN stored s ON s.id = l.tweet_id WHERE s.created_at IS NOT NULL
+),
+hours AS (
+  SELECT to_timestamp(epoch(created_at)::BIGINT // 3600 * 3600) AS hour, hashtag, count(*) AS wishes
+  FROM carried GROUP BY 1, 2
+),
+compared AS (
+  SELECT h.hour, h.hashtag, h.wishes, count(c.id) AS before
+  FROM hours h LEFT JOIN carried c
+    ON c.hashtag = h.hashtag AND c.created_at < h.hour AND c.created_at >= h.hour - INTERVAL 24 HOURS
+  GROUP BY ALL
+),
+rising AS (
+  SELECT *, 24 * (wishes + 1) / (before + 24) AS rise FROM compared
+  WHERE hour >= (SELECT min(created_at) + INTERVAL 24 HOURS FROM stored)
+)
+SELECT hour, CAST(rank AS INTEGER) AS rank, hashtag, wishes, before, rise FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY rise DESC, wishes DESC, hashtag) AS rank
+  FROM rising WHERE rise > 1
+) WHERE rank <= 10
+"""
+
 TOP_RETWEETED_ORIGINS_SQL = f"""
 WITH {_STORED_ONCE}
 SELECT retweet_tweet_id AS origin_id, count(*) AS retweets,

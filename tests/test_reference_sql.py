@@ -42,6 +42,7 @@ CASES = {
     "sentiment_by_hour": (stored.sentiment_by_hour, stored.SENTIMENT_BY_HOUR_SQL),
     "daily_mean_sentiment": (stored.daily_mean_sentiment, stored.DAILY_MEAN_SENTIMENT_SQL),
     "hashtag_daily_trend": (stored.hashtag_daily_trend, stored.HASHTAG_DAILY_TREND_SQL),
+    "rising_hashtags": (stored.rising_hashtags, stored.RISING_HASHTAGS_SQL),
     "top_retweeted_origins": (stored.top_retweeted_origins, stored.TOP_RETWEETED_ORIGINS_SQL),
     "author_activity": (stored.author_activity, stored.AUTHOR_ACTIVITY_SQL),
     "integrity_audit": (stored.integrity_audit, stored.INTEGRITY_AUDIT_SQL),
@@ -126,6 +127,7 @@ ZONE_SENSITIVE = [
     "sentiment_by_hour",
     "daily_mean_sentiment",
     "hashtag_daily_trend",
+    "rising_hashtags",
     "rollup_stats_1d",
     "feed_stats_40s",
     "late_post_report",
