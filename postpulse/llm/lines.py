@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.filters import FILTER_BITS, may_hold, seen_filter
-from postpulse.llm.scratch import stored
+from postpulse.llm.scratch import evaluated_once, stored
 
 
 def _key(line: bytes) -> bytes:
@@ -66,7 +66,7 @@ def _without(text: Column, dropped: Column, first: Column) -> Column:
             rows.append({"text": text, "n_lines": len(lines), "n_dropped": len(lines) - len(kept)})
         return pa.array(rows, kind)
 
-    return without(text, dropped, first)
+    return evaluated_once(without)(text, dropped, first)
 
 
 def drop_common_lines(

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
 from postpulse.llm.filters import FILTER_BITS, may_hold, seen_filter
-from postpulse.llm.scratch import stored
+from postpulse.llm.scratch import evaluated_once, stored
 from postpulse.llm.words import WHITE_SPACE_FOLDED, as_bytes, hash_windows, hash_words, text_slices
 
 SKETCH = 32
@@ -124,7 +124,7 @@ def _full_sets(nodes, words: int) -> object:
         sets = shingle_sets(pc.if_else(pa.array(wanted), texts, None), words)
         return pa.array([s if w else None for s, w in zip(sets, wanted)], pa.list_(pa.int64()))
 
-    return full_sets
+    return evaluated_once(full_sets)
 
 
 def _sets_of(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
