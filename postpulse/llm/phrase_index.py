@@ -49,8 +49,12 @@ class _Transform:
 
     def __init__(self, sequence: np.ndarray, depth: int):
         self.before = sequence[_order(sequence, depth) - 1]
-        self.back = np.empty(len(sequence), dtype=np.int64)
-        self.back[np.argsort(self.before, kind="stable")] = np.arange(len(sequence))
+
+    @cached_property
+    def back(self) -> np.ndarray:
+        back = np.empty(len(self.before), dtype=np.int64)
+        back[np.argsort(self.before, kind="stable")] = np.arange(len(self.before))
+        return back
 
 
 class PhraseIndex:
@@ -76,8 +80,11 @@ class PhraseIndex:
         return Phrases(words[:, None], starts[words], starts[words], counts[words])
 
     def extended(self, phrases: Phrases, to_left: bool) -> Phrases:
-        """All phrases with one more word at the left (or right) end that occur."""
-        own, other = (self.forward, self.reverse) if to_left else (self.reverse, self.forward)
+        """All phrases with one more word at the left (or right) end that occur.
+
+        The longest phrases grow no further, so they come without ranges.
+        """
+        own = self.forward if to_left else self.reverse
         first, mirrored = (phrases.first, phrases.mirrored) if to_left else (phrases.mirrored, phrases.first)
         phrase = np.repeat(np.arange(len(first)), phrases.count)
         offset = np.arange(len(phrase)) - np.repeat(np.cumsum(phrases.count) - phrases.count, phrases.count)
@@ -87,12 +94,15 @@ class PhraseIndex:
         phrase, word, row = phrase[order], word[order], row[order]
         new = np.flatnonzero(np.diff(phrase, prepend=-1) | np.diff(word, prepend=-1))
         count = np.diff(new, append=len(phrase))
+        old, added = phrases.words[phrase[new]], word[new][:, None]
+        words = np.hstack([added, old] if to_left else [old, added])
+        if words.shape[1] > self.depth:
+            none = np.zeros(len(words), dtype=np.int64)
+            return Phrases(words, none, none, count).where(word[new] != 0)
         # The first row with a word leads to the start of the longer phrase's range.
         grown_first = own.back[np.minimum.reduceat(row, new)] if len(new) else new
         # In the other order, longer phrases share the range of the shorter one, by their new word.
         start = np.cumsum(phrases.count) - phrases.count
         grown_mirrored = mirrored[phrase[new]] + new - start[phrase[new]]
-        old, added = phrases.words[phrase[new]], word[new][:, None]
-        words = np.hstack([added, old] if to_left else [old, added])
         ranges = (grown_first, grown_mirrored) if to_left else (grown_mirrored, grown_first)
         return Phrases(words, *ranges, count).where(word[new] != 0)
