@@ -139,17 +139,16 @@ def compact_table(spark: SparkSession, source_path: str, out_dir: str, target_fi
     """Rewrites a batch-partitioned table as a new version with fewer, larger files.
 
     Contents are unchanged as a multiset: the same rows, repeats, nulls and
-    NaN. The number of output files follows the row count, and rows are
-    clustered by event time so time filters can skip files.
+    NaN. The number of output files follows the size of the table, with at most
+    `target_file_rows` rows in each, and rows are sorted by event time within a
+    file so time filters can skip parts of it.
     """
     df = spark.read.parquet(source_path)
     cols = [c for c in df.columns if c not in ("batch_id", "event_date")]
     data = df.select(*cols)
-    n = data.count()
-    files = max(1, -(-n // target_file_rows))
     order = ["created_at"] if "created_at" in cols else None
     table = VersionedTable(spark, out_dir)
-    table.publish(data, files=files, sort_within=order)
+    table.publish(data, target_file_rows, order)
     return table.read()
 
 

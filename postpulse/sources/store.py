@@ -117,9 +117,8 @@ class BatchStore:
         fields = schemas.TABLES[name].fields
         schema = T.StructType([*fields, T.StructField(BATCH, T.LongType())])
         rows = self.appended(name, through_batch + 1, schema)
-        files = max(1, -(-rows.count() // target_file_rows))
         order = [c for c in ("created_at", "tweet_id", "id") if c in rows.columns][:1]
-        compacted.publish(rows, files, order, through_batch)
+        compacted.publish(rows, target_file_rows, order, through_batch)
 
     def read(self, name: str, before_batch: int | None = None) -> DataFrame:
         """The base snapshot plus appended batches (optionally only earlier ones)."""
@@ -208,12 +207,20 @@ class VersionedTable:
         return reader.parquet(os.path.join(self.root, v))
 
     def publish(
-        self, df: DataFrame, files: int | None = None, sort_within: list[str] | None = None, number: int | None = None
+        self,
+        df: DataFrame,
+        max_file_rows: int | None = None,
+        sort_within: list[str] | None = None,
+        number: int | None = None,
     ) -> str:
-        """Writes `df` as the next version (or a later `number`); it is visible once committed."""
+        """Writes `df` as the next version (or a later `number`); it is visible once committed.
+
+        With `max_file_rows`, small files are merged up to Spark's advisory
+        partition size, so that no task takes more however large the table is.
+        """
         nxt = "v%06d" % (self.number() + 1 if number is None else number)
-        out = df.repartition(files) if files else df
+        out = df.hint("rebalance") if max_file_rows else df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("errorifexists").parquet(os.path.join(self.root, nxt))
+        out.write.mode("errorifexists").option("maxRecordsPerFile", max_file_rows or 0).parquet(os.path.join(self.root, nxt))
         return nxt

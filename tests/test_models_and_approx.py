@@ -136,6 +136,25 @@ def test_compaction_keeps_the_multiset(spark, scratch):
     assert len([f for f in os.listdir(os.path.join(scratch, "compacted", "v000000")) if f.endswith(".parquet")]) == 1
 
 
+def test_compaction_splits_by_size(spark, scratch):
+    """Few rows with long made-up texts go into several files, as do many rows."""
+    rows = spark.range(4000).select("id", F.concat_ws("", *[F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(10)]).alias("tweet_text"))
+    src = os.path.join(scratch, "batches")
+    rows.withColumn("batch_id", F.col("id") % 5).write.partitionBy("batch_id").parquet(src)
+    limits = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "100k"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        by_size = compact_table(spark, src, os.path.join(scratch, "by-size"))
+    finally:
+        for name in limits:
+            spark.conf.unset(name)
+    by_rows = compact_table(spark, src, os.path.join(scratch, "by-rows"), target_file_rows=1000)
+    for out in (by_size, by_rows):
+        assert len(out.inputFiles()) >= 4
+        assert sorted(out.collect()) == sorted(rows.collect())
+
+
 def test_stats_documents_parse_back_to_the_rows(spark, scratch):
     tables = data_dir("odd")
     docs = stored.export_stats_documents(spark, tables, "20m", os.path.join(scratch, "s")).collect()
