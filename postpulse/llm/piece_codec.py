@@ -19,11 +19,17 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.llm.scratch import evaluated_once
+from postpulse.llm.words import split_at_blanks
+
 #: Encoded words and compared neighbours that a worker remembers; each memory starts anew when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+#: Texts that a worker encodes or decodes at a time.
+ROWS = 2048
 
 BLANK = "▁"
 _NONE = -1
@@ -94,6 +100,8 @@ class PieceCodec:
         self.automaton.make_automaton()
         by_word = all(_WORDS.fullmatch(text) for text in self.ids)
         self.words = _WORDS.findall if by_word else lambda text: [text]
+        # Texts that must not be cut at each blank.
+        self.uncut = f"^ |  |{BLANK}" if by_word else ""
         self.encoded = _Memory(self._encode_word)
         self.fits = _Memory(self._fit)
         # What ids stand for; bytes of longer characters are put together when decoding.
@@ -101,6 +109,11 @@ class PieceCodec:
         self.decoded = [plain[kind](text) if kind in plain else None for text, kind, _ in model]
         for byte, i in self.bytes.items():
             self.decoded[i] = bytes([byte]).decode("utf-8", "surrogateescape")
+        # Ids that always stand for the same text, whatever is beside them.
+        self.steady = np.array([kind == "piece" or kind == "byte" and int(text[1:-1], 16) < 128 for text, kind, _ in model])
+        self.steady_texts = pa.array([text if steady else "" for text, steady in zip(self.decoded, self.steady)], pa.string())
+        self.steady_sizes = pc.binary_length(self.steady_texts).to_numpy()
+        self.after_blank = np.array([text[:1] == BLANK for text in self.texts])
 
     def _longest_start(self, text: str) -> int:
         return next((self.ids[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ids), _NONE)
@@ -157,6 +170,41 @@ class PieceCodec:
         words = self.words(BLANK + text.replace(" ", BLANK))
         return np.frombuffer(b"".join(map(self.encoded.__getitem__, words)), dtype="<u4")
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text as `encode` gives them; a part between blanks that many texts have is encoded once."""
+        cut = pc.invert(pc.match_substring_regex(texts, self.uncut)).fill_null(False)
+        parts, which, starts = split_at_blanks(pc.if_else(cut, texts, ""))
+        encoded, words = self.encoded.__getitem__, self.words
+        ids = [b"".join(map(encoded, words(BLANK + part))) for part in parts.tolist()]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(ids), dtype="<i4"))
+        found = lists.take(pa.array(which)).flatten().to_numpy()
+        ends = np.concatenate([[0], np.cumsum(np.diff(ends)[which])])[starts]
+        cut = pc.and_(cut, pc.greater(pc.binary_length(texts), 0)).fill_null(False).to_numpy(zero_copy_only=False)
+        if not cut.all():
+            own = [found[ends[i] : ends[i + 1]] if cut[i] else self.encode(texts[i].as_py()).view("<i4") for i in range(len(texts))]
+            found, ends = np.concatenate([np.zeros(0, "<i4"), *own]), np.cumsum([0, *map(len, own)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
+
+    def decode_all(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The text of ids[ends[i] : ends[i + 1]] for each i, as `decode` gives it."""
+        if len(ids) and not 0 <= ids.min() <= ids.max() < len(self.texts):
+            raise IndexError("an id is not in the vocabulary")
+        joined = self.steady_texts.take(pa.array(ids))
+        sizes = np.concatenate([[0], np.cumsum(self.steady_sizes[ids])])[ends]
+        texts = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(sizes.astype(np.int32)), joined.buffers()[2])
+        filled = ends[1:] > ends[:-1]
+        blank = np.zeros(len(texts), dtype=bool)
+        blank[filled] = self.after_blank[ids[ends[:-1][filled]]]
+        texts = pc.if_else(pa.array(blank), pc.utf8_slice_codeunits(texts, 1), texts)
+        odd = np.unique(np.searchsorted(ends, np.flatnonzero(~self.steady[ids]), "right") - 1)
+        if len(odd):
+            changed = np.zeros(len(texts), dtype=bool)
+            changed[odd] = True
+            own = pa.array([self.decode(ids[ends[i] : ends[i + 1]]) for i in odd], pa.string())
+            texts = pc.replace_with_mask(texts, pa.array(changed), own)
+        return texts
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids: without the blank put before it, and with a mark for each byte that is no character."""
         text = "".join(map(self.decoded.__getitem__, ids.tolist()))
@@ -183,12 +231,9 @@ def encode_text(spark: SparkSession, text: Column, model: list[tuple[str, str, f
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = codec_for(shared)
-        ids = [codec.encode(text.as_py()) for text in texts]
-        ends = np.cumsum([0, *map(len, ids)])
-        values = np.concatenate([np.zeros(0, "<u4"), *ids]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+        return pa.concat_arrays([codec.encode_all(texts[i : i + ROWS]) for i in range(0, len(texts) or 1, ROWS)])
 
-    return encode(text)
+    return evaluated_once(encode)(text)
 
 
 def decode_ids(spark: SparkSession, ids: Column, model: list[tuple[str, str, float]]) -> Column:
@@ -197,9 +242,11 @@ def decode_ids(spark: SparkSession, ids: Column, model: list[tuple[str, str, flo
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        codec = codec_for(shared)
-        values = arrays.flatten().to_numpy()
-        ends = np.cumsum([0, *(len(a.values) if a.is_valid else 0 for a in arrays)])
-        return pa.array([codec.decode(values[a:b]) for a, b in zip(ends, ends[1:])], pa.string())
+        codec, texts = codec_for(shared), []
+        for i in range(0, len(arrays) or 1, ROWS):
+            own = arrays[i : i + ROWS]
+            sizes = pc.list_value_length(own).fill_null(0).to_numpy(zero_copy_only=False)
+            texts.append(codec.decode_all(own.flatten().to_numpy(), np.cumsum([0, *sizes])))
+        return pa.concat_arrays(texts)
 
     return decode(ids)

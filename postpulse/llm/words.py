@@ -66,6 +66,17 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         at = to
 
 
+def split_at_blanks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different parts that blanks cut texts into, which of them each part is, and where each text's parts start.
+
+    The last array has one entry more than there are texts. Each text has one
+    part more than blanks; a null one counts as empty.
+    """
+    parts = pc.split_pattern(texts.fill_null(""), " ")
+    coded = parts.flatten().dictionary_encode()
+    return coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy(), parts.offsets.to_numpy()
+
+
 def hash_words(texts: list[bytes], table: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts in order, and where each text's words start.
 

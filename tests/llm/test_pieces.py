@@ -3,8 +3,10 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -94,5 +96,21 @@ def test_digests_of_the_documents(spark, odd_docs, scratch, library):
     assert sorted(map(tuple, piece_round_trip(spark, scratch).collect())) == sorted(want)
 
 
+def test_whole_columns_get_the_ids_of_single_texts(codec):
+    rng = random.Random(8)
+    texts = [None, ""] + ["".join(rng.choices(PARTS, k=rng.randint(0, 9))) for _ in range(5000)]
+    ids = codec.encode_all(pa.array(texts))
+    assert ids.to_pylist() == [codec.encode(text).tolist() for text in texts]
+    again = codec.decode_all(ids.flatten().to_numpy(), ids.offsets.to_numpy())
+    assert again.to_pylist() == [codec.decode(codec.encode(text)) for text in texts]
+
+
+def test_texts_are_encoded_once_for_ids_and_decoding(spark, odd_docs, scratch):
+    odd_docs.write.parquet(f"{scratch}/documents.parquet")
+    plan = piece_round_trip(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython \[encode\(", plan)) == 1
+    assert not re.search(r"decode\(encode\(", plan)
+
+
 def test_no_documents(spark, no_docs, path):
     assert no_docs.select(encode_text(spark, F.col("text"), read_piece_model(path))).count() == 0
