@@ -6,10 +6,14 @@ import os
 from array import array
 from functools import lru_cache
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
+from postpulse.llm.words import split_at_blanks
+
 #: Words remembered by each Python worker; the memory starts anew when it is full.
 REMEMBERED_WORDS = 600_000
 
@@ -43,6 +47,29 @@ class _Words(dict):
         return ids
 
 
+class _Sizes(dict):
+    """Numbers of ids by word, for words after a blank. They take less time and room than the ids."""
+
+    def __init__(self, tokenizer: Tokenizer, later: _Words):
+        self.tokenize, self.later = tokenizer.model.tokenize, later
+        self.blank = chr(later.symbols[ord(" ")])
+
+    def __missing__(self, word: str) -> int:
+        letters = word[:-1] if word[-1:] in (",", ".") else word
+        if letters.isalpha() and letters.isascii():
+            size = len(self.tokenize(self.blank + letters)) + len(word) - len(letters)
+        elif letters.isalpha():
+            symbols = (" " + letters).encode().decode("latin-1").translate(self.later.symbols)
+            size = len(self.tokenize(symbols)) + len(word) - len(letters)
+        else:
+            before, newline, after = word.partition("\n")
+            if newline and before[-1:].strip() and after[:1].strip():
+                return self[before] + 1 + len(self.later.plain[after]) // 4
+            size = len(self.later[word]) // 4
+        self[word] = size
+        return size
+
+
 class Encoder:
     """Encodes whole texts with the same ids as the tokenizers library gives them.
 
@@ -62,6 +89,7 @@ class Encoder:
             self.names = [token.content for token in self.with_names.get_added_tokens_decoder().values()]
         self.first = _Words(self.tokenizer, "")
         self.later = _Words(self.tokenizer, " ", self.first)
+        self.sizes = _Sizes(self.tokenizer, self.later)
         self.by_word = (
             isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
             and not self.tokenizer.pre_tokenizer.add_prefix_space
@@ -76,13 +104,35 @@ class Encoder:
             return np.array(self.with_names.encode(text, add_special_tokens=False).ids, dtype="<u4")
         if not self.by_word or "  " in text:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        if len(self.first) + len(self.later) > REMEMBERED_WORDS:
-            self.first.clear()
-            self.later.clear()
+        self._make_room()
         first, *rest = text.split(" ")
         ids = [self.first[first] if first else b"", *map(self.later.__getitem__, rest)]
         return np.frombuffer(b"".join(ids), dtype="<u4")
 
+    def _make_room(self) -> None:
+        if len(self.first) + len(self.later) > REMEMBERED_WORDS:
+            self.first.clear()
+            self.later.clear()
+
+    def token_counts(self, texts: pa.Array) -> np.ndarray:
+        """How many ids `encode` gives each text; a word that many texts have is looked up once."""
+        whole = np.ones(len(texts), dtype=bool)
+        if self.by_word and not self.names:
+            whole = pc.match_substring(texts, "  ").fill_null(False).to_numpy(zero_copy_only=False)
+        self._make_room()
+        if len(self.sizes) > REMEMBERED_WORDS:
+            self.sizes.clear()
+        words, which, starts = split_at_blanks(pc.if_else(pa.array(whole), "", texts))
+        sizes = np.fromiter(map(self.sizes.__getitem__, words.tolist()), np.int64, len(words))
+        totals = np.concatenate([[0], np.cumsum(sizes[which])])
+        counts = totals[starts[1:]] - totals[starts[:-1] + 1]
+        # No blank stands before the first word of a text.
+        firsts, own = np.unique(which[starts[:-1]], return_inverse=True)
+        counts += np.fromiter((len(self.first[word]) // 4 if word else 0 for word in words[firsts]), np.int64, len(firsts))[own]
+        for at in np.flatnonzero(whole):
+            counts[at] = len(self.encode(texts[at].as_py()))
+        return counts
+
 
 @lru_cache(maxsize=1)
 def encoder_for(tokenizer_json: str, names_are_tokens: bool = False) -> Encoder:

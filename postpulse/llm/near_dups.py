@@ -1,11 +1,11 @@
-"""Near duplicates by bottom-k sketches of word shingles.
+"""Near duplicates by shared keys of word shingles.
 
-One hash function orders all shingles; a document's k smallest are its sketch.
-Documents with the same shingle set form one class. Sketch values are inverted
-into lists of classes; two similar classes share about as large a part of their
-sketches as of their sets, so each class enters only the lists of its rarest
-values. Classes that share a list are compared by the sketch of their union,
-and the pairs that remain by their full sets.
+Documents with the same shingle set form one class. Many random orders of all
+shingles are fixed; a set's key joins the shingles that a few of them put first.
+Two similar sets surely share one of their keys, and others hardly ever do. Keys
+are inverted into lists of classes, and those of one class alone are left out.
+Classes that share a list are compared by parity tables, and the pairs that
+remain by their full sets.
 
 A list may hold a large part of the corpus. So it is first compared with its
 most central class alone; the classes that this connects need no comparison with
@@ -24,18 +24,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import connected_components
 from postpulse.llm.filters import FILTER_BITS, may_hold, seen_filter
 from postpulse.llm.scratch import evaluated_once, stored
-from postpulse.llm.words import WHITE_SPACE_FOLDED, as_bytes, hash_windows, hash_words, text_slices
-
-SKETCH = 32
-#: Counters of sketch values: they only rank values, so sharing one does no harm.
-COUNTERS = 1 << 18
-#: How far, in standard deviations, a sketch may miss the true similarity.
+from postpulse.llm.words import WHITE_SPACE_FOLDED, as_bytes, hash_windows, hash_words, mix, text_slices
+
+#: How likely it may be that two sets just similar enough share no key.
+MISSED = 1e-9
+#: Shingles in a key, and keys of a set, at most. With more shingles, fewer strangers share a key.
+KEY_SHINGLES = 3
+MOST_KEYS = 64
+#: How far, in standard deviations, a thinned parity table may miss the true similarity.
 DEVIATIONS = 6
 #: Lists in which a class is compared with the most central class.
 HUB_LISTS = 8
@@ -47,7 +49,7 @@ PARITY = [f"p{i}" for i in range(PARITY_WORDS)]
 #: Classes, and shingles of their sets, in a block of a list on average.
 BLOCK_CLASSES = 512
 BLOCK_SHINGLES = 1 << 18
-#: Shingles that a block compares at a time.
+#: Shingles that are ordered, or that a block compares, at a time.
 STRIP = 4096
 
 
@@ -55,9 +57,12 @@ def shingle_sets(texts: pa.Array, words: int):
     """The distinct shingles of each text as ascending 64-bit hashes; a shorter text is one shingle."""
     for start, end in text_slices(texts):
         hashes, starts = hash_words(as_bytes(texts[start:end]), WHITE_SPACE_FOLDED)
+        windows = hash_windows(hashes, words)
         for first, after in zip(starts[:-1], starts[1:]):
-            own = hashes[first:after]
-            yield np.unique(hash_windows(own, min(words, len(own)) or 1).view(np.int64))
+            length = after - first
+            own = windows[first : after - words + 1] if length >= words else hash_windows(hashes[first:after], length or 1)
+            own = np.sort(own.view(np.int64))
+            yield own[np.concatenate([[True], own[1:] != own[:-1]])[: len(own)]]
 
 
 def parity_table(shingles: np.ndarray, level: int) -> np.ndarray:
@@ -76,47 +81,54 @@ def parity_levels(size: int, percent: int) -> list[int]:
     return list(range(level(size), level(size * 100 // percent) + 1))
 
 
+def key_orders(percent: int) -> np.ndarray:
+    """Factors that put shingles in random orders: a row for each key, as many as sets of this similarity need."""
+    similarity = min(percent, 99) / 100
+    for shingles in range(KEY_SHINGLES, 0, -1):
+        keys = math.ceil(math.log(MISSED) / math.log1p(-(similarity**shingles)))
+        if keys <= MOST_KEYS:
+            break
+    return mix(np.arange(keys * shingles, dtype=np.uint64)).astype(np.uint32).reshape(keys, shingles) | np.uint32(1)
+
+
+def first_shingles(shingles: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """The place of the first shingle of a set in each order; zeros for an empty set."""
+    if not len(shingles):
+        return np.zeros(orders.size, dtype=np.uint32)
+    short, factors = shingles.astype(np.uint32), orders.reshape(-1, 1)
+    first = (short[:STRIP] * factors).min(axis=1)
+    for at in range(STRIP, len(short), STRIP):
+        np.minimum(first, (short[at : at + STRIP] * factors).min(axis=1), out=first)
+    return first
+
+
+def set_keys(firsts: list[np.ndarray], orders: np.ndarray) -> np.ndarray:
+    """A row of keys for each set, given its first shingles."""
+    length = orders.shape[1]
+    joined = np.array(firsts, dtype=np.uint64).reshape(-1)
+    return hash_windows(joined, length)[::length].view(np.int64).reshape(-1, len(orders))
+
+
 def _sketches(text: Column, words: int, percent: int) -> Column:
     parity = pa.list_(pa.struct({"level": pa.int32(), "bits": pa.list_(pa.int64())}))
-    kind = pa.struct({"n": pa.int64(), "set": pa.binary(), "sketch": pa.list_(pa.int64()), "parity": parity})
+    kind = pa.struct({"n": pa.int64(), "set": pa.binary(), "keys": pa.list_(pa.int64()), "parity": parity})
+    orders = key_orders(percent)
 
-    @F.arrow_udf("struct<n: bigint, set: binary, sketch: array<bigint>, parity: array<struct<level: int, bits: array<bigint>>>>")
+    @F.arrow_udf("struct<n: bigint, set: binary, keys: array<bigint>, parity: array<struct<level: int, bits: array<bigint>>>>")
     def sketches(texts: pa.Array) -> pa.Array:
-        out = []
+        out, firsts = [], []
         for own in shingle_sets(texts, words):
+            firsts.append(first_shingles(own, orders))
             tables = [{"level": k, "bits": parity_table(own, k)} for k in parity_levels(len(own), percent)]
             digest = xxhash.xxh3_128_digest(own.tobytes())
-            out.append({"n": len(own), "set": digest, "sketch": own[:SKETCH].copy(), "parity": tables})
+            out.append({"n": len(own), "set": digest, "parity": tables})
+        for row, keys in zip(out, set_keys(firsts, orders)):
+            row["keys"] = keys
         return pa.array(out, kind)
 
     return sketches(text)
 
 
-def _ranked(counts, shared_values, percent: int) -> object:
-    """How common a sketch's values are on average, and its rarest ones, the rarest first.
-
-    Two similar sketches surely share one of them, as both rank values alike.
-    Values that no other sketch has are left out.
-    """
-    share = percent / 100
-    expected = math.floor(SKETCH * share - DEVIATIONS * math.sqrt(SKETCH * share * (1 - share)))
-
-    @F.arrow_udf("struct<weight: double, values: array<bigint>>")
-    def ranked(sketches: pa.Array, sizes: pa.Array) -> pa.Array:
-        out = []
-        for sketch, n in zip(sketches, sizes.to_pylist()):
-            values = sketch.values.to_numpy(zero_copy_only=False)
-            whole = n <= SKETCH * share  # then the other sketch is a whole set, too
-            shared = max(1, -(-n * percent // 100) if whole else expected)
-            seen = counts.value[values & (COUNTERS - 1)]
-            rarest = values[np.lexsort((values, seen))[: len(values) - shared + 1]]
-            rarest = rarest[may_hold(shared_values.value, rarest)]
-            out.append({"weight": float(seen.mean()), "values": rarest})
-        return pa.array(out, pa.struct({"weight": pa.float64(), "values": pa.list_(pa.int64())}))
-
-    return ranked
-
-
 def _full_sets(nodes, words: int) -> object:
     @F.arrow_udf("array<bigint>")
     def full_sets(ids: pa.Array, texts: pa.Array) -> pa.Array:
@@ -144,19 +156,8 @@ def _likely(a: str, b: str, percent: int) -> Column:
     return (n_a * 100 >= n_b * percent) & (n_b * 100 >= n_a * percent) & (differing <= most + margin)
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose union sketch, then whose full sets, are similar enough."""
-    sketch = lambda node: classes.select(F.col("node").alias(node), F.col("sketch").alias(f"s{node}"))
-    union = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, SKETCH)
-    both = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
-    share = percent / 100
-    margin = DEVIATIONS * math.sqrt(SKETCH * share * (1 - share))
-    likely = (
-        pairs.join(sketch("a"), "a")
-        .join(sketch("b"), "b")
-        .where(both >= F.least(F.size(union), F.lit(SKETCH)) * share - margin)
-        .select("a", "b")
-    )
+def _confirmed(likely: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
     likely = stored(likely, "likely-pairs")
     sets = _sets_of(likely.select(F.explode(F.array("a", "b"))), docs, words)
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -184,15 +185,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = stored(rows, "sketches")
     linkable = rows.where("n > 0 and doc_id is not null")
     classes = linkable.groupBy("set").agg(
-        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n", "sketch", "parity")]
+        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("n", "keys", "parity")]
     )
     classes = stored(classes, "classes")
 
-    ranked = _rarest_values(classes, percent)
-    links = stored(_confirmed(_with_hubs(ranked, percent), classes, docs, words, percent), "links")
+    ranked = _shared_keys(classes)
+    links = stored(_confirmed(_with_hubs(ranked, percent), docs, words, percent), "links")
     undecided = _undecided(ranked, connected_components(links), percent)
     links = links.unionByName(_spanning_links(undecided, docs, words, percent))
-    components = connected_components(links)
+    components = connected_components(stored(links, "all-links"))
     members = classes.select("set", "node").join(components, "node", "left").select("set", F.coalesce("component", "node").alias("component_id"))
     own = F.when(F.col("n") > 0, F.col("component_id"))
     return (
@@ -204,16 +205,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
 
 
-def _rarest_values(classes: DataFrame, percent: int) -> DataFrame:
-    """Each class with the sketch values in whose lists it belongs."""
-    values = classes.select(F.explode("sketch").alias("value"))
-    slot = F.col("value").bitwiseAND(F.lit(COUNTERS - 1)).cast("int")
-    seen = values.groupBy(slot.alias("slot")).count().toArrow()
-    counts = np.zeros(COUNTERS, dtype=np.int64)
-    counts[seen["slot"].to_numpy()] = seen["count"].to_numpy()
-    ranked = _ranked(classes.sparkSession.sparkContext.broadcast(counts), seen_filter(values, times=2, bits=FILTER_BITS // 2), percent)
-    ranked = classes.select("node", "n", "parity", ranked("sketch", "n").alias("r")).select("node", "n", "parity", "r.*")
-    return stored(ranked, "ranked")
+def _shared_keys(classes: DataFrame) -> DataFrame:
+    """The classes that share keys with others: these keys as `values`, the rarest first, and how common they are."""
+    keys = classes.select("node", F.explode("keys").alias("value"))
+    shared = keys.withColumn("size", F.count("*").over(Window.partitionBy("value"))).where("size > 1")
+    values = F.sort_array(F.collect_list(F.struct("size", "value")))["value"].alias("values")
+    shared = shared.groupBy("node").agg(F.sum("size").alias("weight"), values)
+    return stored(classes.select("node", "n", "parity").join(shared, "node"), "ranked")
 
 
 def _lists(ranked: DataFrame, values: Column, *columns: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,10 +111,9 @@ def pack_documents(
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    @F.pandas_udf("bigint")
-    def token_count(texts: pd.Series) -> pd.Series:
-        encoder = encoder_for(shared.value)
-        return texts.map(lambda text: len(encoder.encode(text)) + 1)
+    @F.arrow_udf("bigint")
+    def token_count(texts: pa.Array) -> pa.Array:
+        return pa.array(encoder_for(shared.value).token_counts(texts) + 1, pa.int64())
 
     words = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
     # Texts end here: later steps need only their lengths and hashes.

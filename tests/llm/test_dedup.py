@@ -129,6 +129,29 @@ def test_lists_of_many_blocks_match_all_pairs(spark, monkeypatch):
     assert 1 < len({component for _, component, _ in want.values()}) < 100
 
 
+@pytest.mark.parametrize("size", [9, 90, 9000])
+def test_sets_just_similar_enough_share_a_key(size):
+    rng, orders = np.random.default_rng(4), near_dups.key_orders(80)
+    for _ in range(300):
+        values = rng.integers(-(2**63), 2**63 - 1, size * 10 // 9)
+        firsts = [near_dups.first_shingles(own, orders) for own in (values[:size], values[size // 9 :])]
+        a, b = near_dups.set_keys(firsts, orders)
+        assert (a == b).any()
+
+
+def test_texts_that_share_frequent_words_alone_are_not_compared(spark):
+    """Made-up texts, half of whose word pairs are in all others, too; two are near copies."""
+    common = " ".join(f"c{i}" for i in range(40))
+    rows = [(n, common + " " + " ".join(f"w{n}-{i}" for i in range(200))) for n in range(60)]
+    rows.append((60, rows[7][1] + " more"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    classes = docs.select(F.col("doc_id").alias("node"), near_dups._sketches(F.col("text"), 2, 80).alias("s")).select("node", "s.*")
+    lists = near_dups._shared_keys(classes).select("node", F.size("values").alias("lists")).collect()
+    lists = dict(map(tuple, lists))
+    assert lists[7] > 10 and lists[60] > 10
+    assert sum(lists.values()) - lists[7] - lists[60] < 60
+
+
 def test_blocks_return_only_links_that_connect_more():
     sets = [[1, 2, 3, 4], [1, 2, 3, 4, 5], [2, 3, 4, 5], [9], [], [1, 2, 3, 4]]
     rows = np.arange(len(sets))

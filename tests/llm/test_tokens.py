@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,6 +51,17 @@ def test_encoder_gives_the_library_ids(vocabulary, text):
     assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_token_counts_look_up_each_word_once(vocabulary, monkeypatch):
+    texts = [None, "", " ", " a", "a ", "a  b", "x\n\ny z", "end.\nAnd on, é,", "é. 12 it's", "。 x", "end.\nAnd on"] * 3
+    encoder = Encoder(vocabulary)
+    want = [len(encoder.tokenizer.encode(text or "", add_special_tokens=False).ids) for text in texts]
+    assert encoder.token_counts(pa.array(texts)).tolist() == want
+    assert encoder.token_counts(pa.array(texts)[4:9]).tolist() == want[4:9]
+    assert encoder.token_counts(pa.array([], pa.string())).tolist() == []
+    monkeypatch.setattr(encoder, "encode", None)
+    assert encoder.token_counts(pa.array(["one two, one", "two."])).tolist() == [4, 2]
+
+
 def test_names_of_special_tokens_in_token_files(vocabulary):
     """As an untouched tokenizer reads them."""
     library = Tokenizer.from_str(vocabulary)
