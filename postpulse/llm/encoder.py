@@ -16,6 +16,8 @@ from postpulse.llm.words import split_at_blanks
 
 #: Words remembered by each Python worker; the memory starts anew when it is full.
 REMEMBERED_WORDS = 600_000
+#: Words whose numbers of ids are remembered, until a task ends.
+REMEMBERED_SIZES = 300_000
 
 
 def byte_symbols() -> dict[int, int]:
@@ -114,14 +116,18 @@ class Encoder:
             self.first.clear()
             self.later.clear()
 
+    def forget_sizes(self) -> None:
+        """Frees their memory, which a worker's next task may need for other work."""
+        self.sizes.clear()
+
     def token_counts(self, texts: pa.Array) -> np.ndarray:
         """How many ids `encode` gives each text; a word that many texts have is looked up once."""
         whole = np.ones(len(texts), dtype=bool)
         if self.by_word and not self.names:
             whole = pc.match_substring(texts, "  ").fill_null(False).to_numpy(zero_copy_only=False)
         self._make_room()
-        if len(self.sizes) > REMEMBERED_WORDS:
-            self.sizes.clear()
+        if len(self.sizes) > REMEMBERED_SIZES:
+            self.forget_sizes()
         words, which, starts = split_at_blanks(pc.if_else(pa.array(whole), "", texts))
         sizes = np.fromiter(map(self.sizes.__getitem__, words.tolist()), np.int64, len(words))
         totals = np.concatenate([[0], np.cumsum(sizes[which])])

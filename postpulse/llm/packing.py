@@ -11,6 +11,7 @@ group is packed by one task.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -112,8 +113,11 @@ def pack_documents(
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     @F.arrow_udf("bigint")
-    def token_count(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder_for(shared.value).token_counts(texts) + 1, pa.int64())
+    def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = encoder_for(shared.value)
+        for texts in batches:
+            yield pa.array(encoder.token_counts(texts) + 1, pa.int64())
+        encoder.forget_sizes()
 
     words = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
     # Texts end here: later steps need only their lengths and hashes.

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from postpulse.llm import elias_fano
 from postpulse.llm.benchmark import match_benchmark
-from postpulse.llm.encoder import Encoder, read_tokenizer
+from postpulse.llm.encoder import Encoder, encoder_for, read_tokenizer
 from postpulse.llm.packing import pack_documents, pack_group
 from postpulse.llm.queries import packed_sequences
 from postpulse.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -62,6 +62,19 @@ def test_token_counts_look_up_each_word_once(vocabulary, monkeypatch):
     assert encoder.token_counts(pa.array(["one two, one", "two."])).tolist() == [4, 2]
 
 
+def test_workers_forget_words_after_packing(spark, vocabulary):
+    """A worker's next task may need the memory for other work."""
+    docs = spark.range(40).selectExpr("id as doc_id", "concat('some words ', id) as text", "'a' as source").repartition(4)
+    pack_documents(docs, vocabulary).count()
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([len(encoder_for(vocabulary).sizes)], pa.int64())})
+
+    left = spark.range(0, 40, 1, 4).mapInArrow(remembered, "n bigint").collect()
+    assert [row.n for row in left] == [0] * 4
+
+
 def test_names_of_special_tokens_in_token_files(vocabulary):
     """As an untouched tokenizer reads them."""
     library = Tokenizer.from_str(vocabulary)
