@@ -18,6 +18,8 @@ from postpulse.llm.words import split_at_blanks
 REMEMBERED_WORDS = 600_000
 #: Words whose numbers of ids are remembered, until a task ends.
 REMEMBERED_SIZES = 300_000
+#: ASCII characters that are neither letters, digits nor white space. An apostrophe may join the letters after it.
+MARKS = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalnum() and c != "'")
 
 
 def byte_symbols() -> dict[int, int]:
@@ -50,24 +52,27 @@ class _Words(dict):
 
 
 class _Sizes(dict):
-    """Numbers of ids by word, for words after a blank. They take less time and room than the ids."""
+    """Numbers of ids by word. They take less time and room than the ids."""
 
-    def __init__(self, tokenizer: Tokenizer, later: _Words):
-        self.tokenize, self.later = tokenizer.model.tokenize, later
-        self.blank = chr(later.symbols[ord(" ")])
+    def __init__(self, words: _Words, plain: _Sizes | None = None):
+        self.tokenize, self.encode = words.tokenizer.model.tokenize, words.tokenizer.encode
+        self.blank, self.symbols = words.blank, words.symbols
+        self.start = words.blank.translate(words.symbols)
+        self.plain = self if plain is None else plain
 
     def __missing__(self, word: str) -> int:
-        letters = word[:-1] if word[-1:] in (",", ".") else word
-        if letters.isalpha() and letters.isascii():
-            size = len(self.tokenize(self.blank + letters)) + len(word) - len(letters)
-        elif letters.isalpha():
-            symbols = (" " + letters).encode().decode("latin-1").translate(self.later.symbols)
-            size = len(self.tokenize(symbols)) + len(word) - len(letters)
-        else:
+        letters = word if word.isalpha() else word.rstrip(MARKS)
+        if not letters.isalpha():
             before, newline, after = word.partition("\n")
             if newline and before[-1:].strip() and after[:1].strip():
-                return self[before] + 1 + len(self.later.plain[after]) // 4
-            size = len(self.later[word]) // 4
+                return self[before] + 1 + self.plain[after]
+            size = len(self.encode(self.blank + word, add_special_tokens=False))
+        elif len(letters) < len(word):
+            return self[letters] + self.plain[word[len(letters) :]]
+        elif word.isascii():
+            size = len(self.tokenize(self.start + word))
+        else:
+            size = len(self.tokenize(self.start + word.encode().decode("latin-1").translate(self.symbols)))
         self[word] = size
         return size
 
@@ -91,7 +96,8 @@ class Encoder:
             self.names = [token.content for token in self.with_names.get_added_tokens_decoder().values()]
         self.first = _Words(self.tokenizer, "")
         self.later = _Words(self.tokenizer, " ", self.first)
-        self.sizes = _Sizes(self.tokenizer, self.later)
+        self.first_sizes = _Sizes(self.first)
+        self.sizes = _Sizes(self.later, self.first_sizes)
         self.by_word = (
             isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
             and not self.tokenizer.pre_tokenizer.add_prefix_space
@@ -118,6 +124,7 @@ class Encoder:
 
     def forget_sizes(self) -> None:
         """Frees their memory, which a worker's next task may need for other work."""
+        self.first_sizes.clear()
         self.sizes.clear()
 
     def token_counts(self, texts: pa.Array) -> np.ndarray:
@@ -125,8 +132,7 @@ class Encoder:
         whole = np.ones(len(texts), dtype=bool)
         if self.by_word and not self.names:
             whole = pc.match_substring(texts, "  ").fill_null(False).to_numpy(zero_copy_only=False)
-        self._make_room()
-        if len(self.sizes) > REMEMBERED_SIZES:
+        if len(self.sizes) + len(self.first_sizes) > REMEMBERED_SIZES:
             self.forget_sizes()
         words, which, starts = split_at_blanks(pc.if_else(pa.array(whole), "", texts))
         sizes = np.fromiter(map(self.sizes.__getitem__, words.tolist()), np.int64, len(words))
@@ -134,7 +140,7 @@ class Encoder:
         counts = totals[starts[1:]] - totals[starts[:-1] + 1]
         # No blank stands before the first word of a text.
         firsts, own = np.unique(which[starts[:-1]], return_inverse=True)
-        counts += np.fromiter((len(self.first[word]) // 4 if word else 0 for word in words[firsts]), np.int64, len(firsts))[own]
+        counts += np.fromiter(map(self.first_sizes.__getitem__, words[firsts]), np.int64, len(firsts))[own]
         for at in np.flatnonzero(whole):
             counts[at] = len(self.encode(texts[at].as_py()))
         return counts

@@ -62,6 +62,15 @@ def test_token_counts_look_up_each_word_once(vocabulary, monkeypatch):
     assert encoder.token_counts(pa.array(["one two, one", "two."])).tolist() == [4, 2]
 
 
+def test_token_counts_encode_words_without_their_marks(vocabulary):
+    """The letters of a word are encoded once, whatever marks follow; the counts are those of the library."""
+    texts = ["so word word, word. word!! word***\nword", "word's (word) word_1 é_ éa... 'word' '' word'.", "1, 2. _ a_b é\nword?"]
+    encoder = Encoder(vocabulary)
+    assert encoder.token_counts(pa.array(texts[:1])).tolist() == [len(encoder.tokenizer.encode(texts[0]).ids)]
+    assert {word for word in encoder.sizes if "word" in word} == {"word"}
+    assert encoder.token_counts(pa.array(texts)).tolist() == [len(encoder.tokenizer.encode(text).ids) for text in texts]
+
+
 def test_workers_forget_words_after_packing(spark, vocabulary):
     """A worker's next task may need the memory for other work."""
     docs = spark.range(40).selectExpr("id as doc_id", "concat('some words ', id) as text", "'a' as source").repartition(4)
